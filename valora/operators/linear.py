@@ -6,8 +6,9 @@ both ridge flavours) share one plan:
 1. a per-group aggregation of weighted means (partial aggregation makes it
    one small row per group and absorbs hot groups before the shuffle);
 2. the rows, centred on their group means, reduced to cross-products;
-3. the small normal equations solved as column expressions on the one-row-
-   per-group table (Gaussian elimination, symmetric positive systems).
+3. the small normal equations solved on the one-row-per-group table: in
+   closed form as column expressions for one or two unknowns (every
+   production fit), with NumPy in a pandas task for wider systems.
 
 Centring first keeps precision: raw power sums of large values cancel badly.
 """
@@ -16,8 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Relative pivot size below which a system counts as singular.
 _SINGULAR = 1e-11
@@ -74,39 +77,61 @@ def group_moments(
 
 
 def solve_symmetric(df: DataFrame, a: Sequence[Sequence[Column]], b: Sequence[Column], out: Sequence[str]) -> DataFrame:
-    """Solve a small linear system per row by Gaussian elimination in columns.
-
-    ``a`` and ``b`` are Column expressions over ``df`` (one system per row).
-    Adds the solution columns ``out`` and ``singular`` (a pivot vanished,
-    relative to the largest diagonal entry); solutions of singular rows are null.
+    """Solve a small linear system per row: ``a`` (p x p) and ``b`` (p) are Column expressions.
+
+    Adds the solution columns ``out`` and ``singular`` (the system has no
+    unique solution, judged relative to its largest singular value); the
+    solution of a singular row is null.  Systems of one or two unknowns are
+    solved in closed form as column expressions, so they stay inside code
+    generation; wider ones go through NumPy in a pandas task over the
+    one-row-per-group table, which keeps every expression small.
     """
     p = len(b)
+    if p == 1:
+        a00 = a[0][0]
+        sing = F.coalesce(F.abs(a00) <= F.lit(1e-300), F.lit(True))
+        return df.withColumn("singular", sing).withColumn(out[0], F.when(~F.col("singular"), b[0] / a00))
+    if p == 2:
+        det = a[0][0] * a[1][1] - a[0][1] * a[1][0]
+        scale = F.greatest(F.abs(a[0][0]), F.abs(a[1][1]), F.lit(1e-300))
+        sing = F.coalesce(F.abs(det) <= scale * scale * F.lit(_SINGULAR), F.lit(True))
+        df = df.withColumn("singular", sing)
+        return df.withColumns({
+            out[0]: F.when(~F.col("singular"), (b[0] * a[1][1] - a[0][1] * b[1]) / det),
+            out[1]: F.when(~F.col("singular"), (a[0][0] * b[1] - a[1][0] * b[0]) / det),
+        })
     tmp = "_ls"
-    df = df.select("*", *[a[i][j].alias(f"{tmp}a{i}_{j}") for i in range(p) for j in range(p)],
-                   *[b[i].alias(f"{tmp}b{i}") for i in range(p)])
-    scale = F.greatest(*[F.abs(F.col(f"{tmp}a{i}_{i}")) for i in range(p)], F.lit(1e-300)) if p > 1 else \
-        F.greatest(F.abs(F.col(f"{tmp}a0_0")), F.lit(1e-300))
-    df = df.withColumn(f"{tmp}scale", scale)
-    sing = F.lit(False)
-    for k in range(p):
-        piv = F.col(f"{tmp}a{k}_{k}")
-        sing = sing | (F.abs(piv) <= F.col(f"{tmp}scale") * _SINGULAR)
-        repl = {}
-        for i in range(k + 1, p):
-            f = F.col(f"{tmp}a{i}_{k}") / piv
-            for j in range(k + 1, p):
-                repl[f"{tmp}a{i}_{j}"] = F.col(f"{tmp}a{i}_{j}") - f * F.col(f"{tmp}a{k}_{j}")
-            repl[f"{tmp}b{i}"] = F.col(f"{tmp}b{i}") - f * F.col(f"{tmp}b{k}")
-        if repl:
-            df = df.withColumns(repl)
-    df = df.withColumn(f"{tmp}sing", sing)
-    for k in reversed(range(p)):
-        acc = F.col(f"{tmp}b{k}")
-        for j in range(k + 1, p):
-            acc = acc - F.col(f"{tmp}a{k}_{j}") * F.col(out[j])
-        df = df.withColumn(out[k], F.when(~F.col(f"{tmp}sing"), acc / F.col(f"{tmp}a{k}_{k}")))
-    df = df.withColumn("singular", F.col(f"{tmp}sing"))
-    return df.drop(*[c for c in df.columns if c.startswith(tmp)])
+    names_a = [f"{tmp}a{i}_{j}" for i in range(p) for j in range(p)]
+    names_b = [f"{tmp}b{i}" for i in range(p)]
+    staged = df.select("*", *[a[i][j].cast("double").alias(f"{tmp}a{i}_{j}") for i in range(p) for j in range(p)],
+                       *[b[i].cast("double").alias(f"{tmp}b{i}") for i in range(p)])
+    schema = T.StructType(list(df.schema.fields)
+                          + [T.StructField(o, T.DoubleType()) for o in out]
+                          + [T.StructField("singular", T.BooleanType())])
+    keep = list(df.columns)
+
+    def solve(batches):
+        for pdf in batches:
+            m = pdf[names_a].to_numpy(dtype=float).reshape(-1, p, p)
+            v = pdf[names_b].to_numpy(dtype=float)
+            sol = np.full((len(pdf), p), np.nan)
+            sing = np.ones(len(pdf), dtype=bool)
+            for r in range(len(pdf)):
+                if not (np.all(np.isfinite(m[r])) and np.all(np.isfinite(v[r]))):
+                    continue
+                sv = np.linalg.svd(m[r], compute_uv=False)
+                if sv[0] <= 0 or sv[-1] <= sv[0] * _SINGULAR:
+                    continue
+                sol[r] = np.linalg.solve(m[r], v[r])
+                sing[r] = False
+            res = pdf[keep].copy()
+            for k, o in enumerate(out):
+                res[o] = np.where(sing, None, sol[:, k]).astype(object)
+                res[o] = res[o].astype("float64")
+            res["singular"] = sing
+            yield res
+
+    return staged.mapInPandas(solve, schema)
 
 
 def fit_least_squares(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +41,21 @@ class Pipeline:
         self._given = dict(tables or {})
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Materialise a stage output reused downstream (see :func:`valora.session.cut_lineage`)."""
+        """Write a large stage output that many later steps read (see :func:`valora.session.cut_lineage`).
+
+        Used at the few stage boundaries whose inputs are the raw tables, so a
+        lost executor never sends a later job back to the raw parse.
+        """
         return cut_lineage(df) if self.materialize else df
 
+    def reuse(self, df: DataFrame) -> DataFrame:
+        """Keep a derived table that several branches of one job read.
+
+        Persisted lazily (memory, then disk): filled by the first job that
+        needs it; lost blocks are recomputed from the last written stage.
+        """
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.materialize else df
+
     def table(self, name: str) -> DataFrame:
         if name not in self._given:
             self._given[name] = read_table(self.spark, self.root, name)
@@ -59,11 +72,11 @@ class Pipeline:
 
     @cached_property
     def season_stats(self) -> DataFrame:
-        return self.keep(raw.ingest_season_stats(self.table("season_stats_rows")))
+        return self.reuse(raw.ingest_season_stats(self.table("season_stats_rows")))
 
     @cached_property
     def births(self) -> DataFrame:
-        return self.keep(raw.backfill_births(self.table("birth_dates")))
+        return self.reuse(raw.backfill_births(self.table("birth_dates")))
 
     @cached_property
     def purchases(self) -> DataFrame:
@@ -85,7 +98,7 @@ class Pipeline:
 
     @cached_property
     def players(self) -> DataFrame:
-        return self.keep(rt.prepare_players(self.roster, self.births, self.preset))
+        return self.reuse(rt.prepare_players(self.roster, self.births, self.preset))
 
     @cached_property
     def missing_births(self) -> DataFrame:
@@ -114,23 +127,23 @@ class Pipeline:
     # ---------------------------------------------------------------- rating
     @cached_property
     def training_pairs(self) -> DataFrame:
-        return self.keep(rt.training_pairs(self.panel, self.roster, self.preset))
+        return self.reuse(rt.training_pairs(self.panel, self.roster, self.preset))
 
     @cached_property
     def index_lines(self) -> DataFrame:
-        return self.keep(rt.fit_index_lines(self.training_pairs, self.candidates, self.preset))
+        return self.reuse(rt.fit_index_lines(self.training_pairs, self.candidates, self.preset))
 
     @cached_property
     def validation(self) -> DataFrame:
-        return self.keep(rt.validate_holdout(self.training_pairs, self.candidates, self.available_seasons, self.preset))
+        return self.reuse(rt.validate_holdout(self.training_pairs, self.candidates, self.available_seasons, self.preset))
 
     @cached_property
     def tuning(self) -> DataFrame:
-        return self.keep(rt.tune_index_model(self.validation, self.candidates, self.preset))
+        return self.reuse(rt.tune_index_model(self.validation, self.candidates, self.preset))
 
     @cached_property
     def age_points(self) -> DataFrame:
-        return self.keep(rt.age_points(self.panel, self.players, self.season_rank, self.preset))
+        return self.reuse(rt.age_points(self.panel, self.players, self.season_rank, self.preset))
 
     @cached_property
     def age_means(self) -> DataFrame:
@@ -138,7 +151,7 @@ class Pipeline:
 
     @cached_property
     def age_curves(self) -> DataFrame:
-        return self.keep(rt.fit_age_curves(self.age_means, self.preset))
+        return self.reuse(rt.fit_age_curves(self.age_means, self.preset))
 
     @cached_property
     def expected_scores(self) -> DataFrame:
@@ -151,33 +164,33 @@ class Pipeline:
 
     @cached_property
     def rated(self) -> DataFrame:
-        return self.keep(rt.rate_players(self.players, self.expected_scores, self.moments))
+        return self.reuse(rt.rate_players(self.players, self.expected_scores, self.moments))
 
     # ---------------------------------------------------------------- pricing
     @cached_property
     def price_points_all(self) -> DataFrame:
         """Price points before the role floor."""
-        return self.keep(pr.price_points(self.purchases, self.season_index, self.preset, apply_floor=False))
+        return self.reuse(pr.price_points(self.purchases, self.season_index, self.preset, apply_floor=False))
 
     @cached_property
     def price_points(self) -> DataFrame:
-        return self.keep(pr.price_points(self.purchases, self.season_index, self.preset))
+        return self.reuse(pr.price_points(self.purchases, self.season_index, self.preset))
 
     @cached_property
     def mean_prices(self) -> DataFrame:
-        return self.keep(pr.mean_prices(self.auctions))
+        return self.reuse(pr.mean_prices(self.auctions))
 
     @cached_property
     def std_bins(self) -> DataFrame:
-        return self.keep(pr.std_bins(self.price_points, self.preset))
+        return self.reuse(pr.std_bins(self.price_points, self.preset))
 
     @cached_property
     def mean_model(self) -> DataFrame:
-        return self.keep(pr.price_mean_model(self.price_points, self.preset))
+        return self.reuse(pr.price_mean_model(self.price_points, self.preset))
 
     @cached_property
     def std_model(self) -> DataFrame:
-        return self.keep(pr.price_std_model(self.std_bins, self.preset))
+        return self.reuse(pr.price_std_model(self.std_bins, self.preset))
 
     @cached_property
     def price_models(self) -> DataFrame:
@@ -190,7 +203,7 @@ class Pipeline:
     # ---------------------------------------------------------------- export
     @cached_property
     def export(self) -> DataFrame:
-        return self.keep(ex.price_players(self.rated, self.predicted_prices))
+        return self.reuse(ex.price_players(self.rated, self.predicted_prices))
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -207,7 +220,7 @@ class Pipeline:
 
     @cached_property
     def legacy_long(self) -> DataFrame:
-        return self.keep(lg.legacy_long(lg.legacy_rows(self.export, self.club_values, self.preset)))
+        return self.reuse(lg.legacy_long(lg.legacy_rows(self.export, self.club_values, self.preset)))
 
     @cached_property
     def lasso_models(self) -> DataFrame:
