@@ -23,8 +23,14 @@ def with_name_key(purchases: DataFrame) -> DataFrame:
 
 
 def pair_index(purchases: DataFrame, season_index: DataFrame) -> DataFrame:
-    """Each purchase with the index rows of its own season, role and name key."""
-    idx = season_index.select(F.col("season").alias("auction_season"), "role", "name_key", "fvm")
+    """Each purchase with the index rows of its own season, role and name key.
+
+    The season index holds one row per distinct (season, role, name_key,
+    fvm) with ``players``, the number of ids behind it; a purchase stands for
+    one pairing per such id, so that count travels along as ``pairs``.
+    """
+    idx = season_index.select(F.col("season").alias("auction_season"), "role", "name_key", "fvm",
+                              F.col("players").alias("pairs"))
     return with_name_key(purchases).join(idx, ["auction_season", "role", "name_key"])
 
 
@@ -42,14 +48,17 @@ def price_points(purchases: DataFrame, season_index: DataFrame, preset: Preset =
                  apply_floor: bool = True) -> DataFrame:
     """One weighted mean price per (role, name_key, auction_season, fvm).
 
-    ``purchases`` must carry source_file and row_no (file order for the display
-    name).  Keeps points with at least ``min_count`` purchases and, with
+    ``records`` counts pairings: a purchase whose name key matches several
+    players of the same index value counts once per player.  ``purchases``
+    must carry source_file and row_no (file order for the display name).  Keeps points with at least ``min_count`` purchases and, with
     ``apply_floor``, an index at or above the role floor.
     """
     newest = purchases.agg(F.max("auction_season")).scalar()
+    # Every pairing of a point has the same ``pairs`` count, so the plain mean
+    # of prices equals the mean over all pairings.
     pts = pair_index(purchases, season_index).groupBy(*POINT_KEYS).agg(
         F.avg("price").alias("price"),
-        F.count(F.lit(1)).alias("records"),
+        F.sum("pairs").alias("records"),
         F.min_by("name", F.struct("source_file", "row_no")).alias("name"),
     )
     pts = pts.where(F.col("records") >= preset.min_count)
