@@ -183,3 +183,12 @@ def hash_fraction(cols: Sequence, seed: int) -> Column:
     parts = [F.coalesce(_col(c).cast("string"), F.lit("\u0000")) for c in cols]
     digest = F.md5(F.concat_ws("\u0001", F.lit(str(seed)), *parts))
     return F.conv(F.substring(digest, 1, 12), 16, 10).cast("double") / float(16 ** 12)
+
+
+def pearson(x, y) -> Column:
+    """Aggregate Pearson correlation of two columns; null when either is constant or fewer than two rows.
+
+    Spark's ``corr`` divides by zero for a constant column, which ANSI mode turns into an error.
+    """
+    x, y = _col(x), _col(y)
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

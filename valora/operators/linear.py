@@ -55,8 +55,8 @@ def group_moments(
     means = base.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("w").alias("wsum"),
-        *[(F.sum(F.col("w") * F.col(x)) / F.sum("w")).alias(f"m{x}") for x in xs],
-        (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("my"),
+        *[F.try_divide(F.sum(F.col("w") * F.col(x)), F.sum("w")).alias(f"m{x}") for x in xs],
+        F.try_divide(F.sum(F.col("w") * F.col("y")), F.sum("w")).alias("my"),
         *[F.avg(x).alias(f"u{x}") for x in xs],
         *[F.var_pop(x).alias(f"v{x}") for x in xs],
         *[F.min(x).alias(f"{x}min") for x in xs],

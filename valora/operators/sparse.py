@@ -130,13 +130,14 @@ def _svr_aggregates(rows: DataFrame, params: DataFrame, by, p: int, c: float, ep
     d2 = F.when((m > 0) & (m <= delta), 1.0 / delta).otherwise(0.0)
     sgn = F.signum(r)
     feats = [F.col("x")[k] for k in range(p)] + [F.lit(1.0)]
-    j = j.select(*by, "trial", h.alias("h"), F.greatest(m, F.lit(0.0)).alias("loss"),
-                 (dh * sgn).alias("g"), d2.alias("d2"), *[v.alias(f"f{k}") for k, v in enumerate(feats)])
-    aggs = [F.sum("h").alias("h"), F.sum("loss").alias("loss")]
+    # Internal names start with "_" so they never clash with the caller's group keys.
+    j = j.select(*by, "trial", h.alias("_h"), F.greatest(m, F.lit(0.0)).alias("_loss"),
+                 (dh * sgn).alias("_grad"), d2.alias("_d2"), *[v.alias(f"_f{k}") for k, v in enumerate(feats)])
+    aggs = [F.sum("_h").alias("h"), F.sum("_loss").alias("loss")]
     for k in range(p + 1):
-        aggs.append(F.sum(F.col("g") * F.col(f"f{k}")).alias(f"g{k}"))
+        aggs.append(F.sum(F.col("_grad") * F.col(f"_f{k}")).alias(f"g{k}"))
         for l in range(k, p + 1):
-            aggs.append(F.sum(F.col("d2") * F.col(f"f{k}") * F.col(f"f{l}")).alias(f"h{k}_{l}"))
+            aggs.append(F.sum(F.col("_d2") * F.col(f"_f{k}") * F.col(f"_f{l}")).alias(f"h{k}_{l}"))
     return j.groupBy(*by, "trial").agg(*aggs)
 
 

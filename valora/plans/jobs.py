@@ -18,6 +18,7 @@ from valora.plans import profile as pf
 from valora.plans import rating as rt
 from valora.plans.pipeline import Pipeline
 from valora.sources import raw
+from valora.streaming.auctions import AuctionState, merge_deliveries, state_folder
 
 
 def _p(spark, root, preset=DEFAULT) -> Pipeline:
@@ -380,3 +381,23 @@ def predict_multi_feature(spark: SparkSession, root: str, preset: Preset = DEFAU
 
 def cross_validate(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:
     return lg.cross_validate(_p(spark, root, preset).legacy_long)
+
+
+# ---------------------------------------------------------------- incremental auction loads
+
+def auctions_redelivery_upsert(spark: SparkSession, root: str, preset: Preset = DEFAULT, cutoff=None) -> DataFrame:
+    """Build the purchase table from deliveries before ``cutoff``, then merge the later ones.
+
+    Deliveries at or after ``cutoff`` replace whole (source_file, row_no)
+    versions; the result equals a full ingest for any cutoff.  The default
+    cutoff is the approximate median delivery time.  State is written under
+    the session's shared checkpoint folder.
+    """
+    rows = _p(spark, root, preset).table("auction_rows")
+    if cutoff is None:
+        cutoff = rows.agg(F.percentile_approx("loaded_at", 0.5).alias("m")).first()["m"]
+    cutoff = F.lit(cutoff).cast(rows.schema["loaded_at"].dataType)
+    state = AuctionState(state_folder(spark, "auction-upsert"))
+    merge_deliveries(spark, rows.where(F.col("loaded_at") < cutoff), state, preset)
+    merge_deliveries(spark, rows.where(F.col("loaded_at") >= cutoff), state, preset)
+    return state.purchases(spark)

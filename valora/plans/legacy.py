@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from valora.config import DEFAULT, MAJOR_ROLES, Preset
-from valora.functions.columns import games_weight, lookup, poly_value, round_even, strip
+from valora.functions.columns import games_weight, lookup, pearson, poly_value, round_even, strip
 from valora.operators.linear import fit_least_squares, fit_polynomial, solve_symmetric
 from valora.operators.sparse import fit_lasso as lasso_fit
 from valora.operators.sparse import fit_linear_svr as svr_fit
@@ -251,7 +251,7 @@ def calibrate_blend(components: DataFrame, grid: DataFrame, missing_penalty: flo
 def _metrics(df: DataFrame, by, pred, y) -> DataFrame:
     e = pred - y
     return df.groupBy(*by).agg(
-        F.count(F.lit(1)).cast("long").alias("n"), F.corr(pred, y).alias("r"),
+        F.count(F.lit(1)).cast("long").alias("n"), pearson(pred, y).alias("r"),
         F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
     ).withColumn("r", F.when(~F.isnan("r"), F.col("r")))
 

@@ -17,6 +17,7 @@ from valora.functions.columns import (
     decay_weight,
     games_weight,
     lookup,
+    pearson,
     poly_value,
     round_even,
     strip,
@@ -240,7 +241,7 @@ def validate_holdout(pairs: DataFrame, candidates: DataFrame, avail: DataFrame,
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(e)).alias("mae"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
-        F.corr("pred", "mf").alias("r"),
+        pearson("pred", "mf").alias("r"),
         F.grouping("config").alias("_g"),
     )
     return out.where(F.col("_g") == 0).select(
@@ -448,9 +449,9 @@ def score_distribution(rated: DataFrame) -> DataFrame:
 
 
 def fvm_score_correlation(pairs: DataFrame) -> DataFrame:
-    out = pairs.groupBy("grp", "season").agg(F.count(F.lit(1)).alias("n"), F.corr("fvm", "mf").alias("r"))
+    out = pairs.groupBy("grp", "season").agg(F.count(F.lit(1)).alias("n"), pearson("fvm", "mf").alias("r"))
     return out.select("grp", "season", F.col("n").cast("long"),
-                      F.when((F.col("n") >= 2) & ~F.isnan("r"), F.col("r")).alias("r"))
+                      F.when(F.col("n") >= 2, F.col("r")).alias("r"))
 
 
 def mean_profile(df: DataFrame, x: str) -> DataFrame:
