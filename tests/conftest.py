@@ -25,6 +25,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -32,3 +33,11 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="valora-ckpt-"))
     yield session
     session.stop()
+
+
+@pytest.fixture(autouse=True)
+def _release_cached_tables(request):
+    """Jobs persist the tables they reuse; drop them after each test so one session serves the whole suite."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()

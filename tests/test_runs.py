@@ -33,9 +33,9 @@ def test_stage_runs_write_tables_and_reports(spark, small):
         exported = runs.run_export(spark, small, out)
     except runs.GateFailed:
         # A failed contract check must leave no export behind.
-        assert not os.path.exists(f"{out}/players")
+        assert not os.path.exists(f"{out}/export")
     else:
-        header = spark.read.csv(f"{out}/players", header=True).columns
+        header = spark.read.csv(f"{out}/export", header=True).columns
         assert len(header) == 14 and header[0] == "id"
         assert _report(spark, f"{out}/reports/export")["check_export"] == exported["check_export"]
 

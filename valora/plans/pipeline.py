@@ -129,13 +129,25 @@ class Pipeline:
     def training_pairs(self) -> DataFrame:
         return self.reuse(rt.training_pairs(self.panel, self.roster, self.preset))
 
+    @cached_property
+    def held_out_season(self):
+        return rt.holdout_season(self.available_seasons)
+
+    @cached_property
+    def scoped_lines(self) -> DataFrame:
+        """All-season and hold-out training lines, fitted in one pass."""
+        return self.reuse(rt.fit_scoped_lines(self.training_pairs, self.candidates, self.held_out_season, self.preset))
+
     @cached_property
     def index_lines(self) -> DataFrame:
-        return self.reuse(rt.fit_index_lines(self.training_pairs, self.candidates, self.preset))
+        spec = self.scoped_lines.where(F.col("scope") == "all").drop("scope")
+        return self.reuse(rt.lines_for_configs(spec, self.candidates, self.preset))
 
     @cached_property
     def validation(self) -> DataFrame:
-        return self.reuse(rt.validate_holdout(self.training_pairs, self.candidates, self.available_seasons, self.preset))
+        spec = self.scoped_lines.where(F.col("scope") == "train").drop("scope")
+        lines = rt.lines_for_configs(spec, self.candidates, self.preset)
+        return self.reuse(rt.score_holdout(self.training_pairs, lines, self.candidates, self.held_out_season, self.preset))
 
     @cached_property
     def tuning(self) -> DataFrame:

@@ -50,16 +50,28 @@ def price_points(purchases: DataFrame, season_index: DataFrame, preset: Preset =
 
     ``records`` counts pairings: a purchase whose name key matches several
     players of the same index value counts once per player.  ``purchases``
-    must carry source_file and row_no (file order for the display name).  Keeps points with at least ``min_count`` purchases and, with
+    must carry source_file and row_no (file order for the display name).
+    Keeps points with at least ``min_count`` pairings and, with
     ``apply_floor``, an index at or above the role floor.
+
+    Purchases are first reduced to one row per (auction_season, role,
+    name_key) (price sum, count, first purchase) with partial aggregation,
+    so the join with the index sees each key once, however many leagues
+    bought that player.
     """
     newest = purchases.agg(F.max("auction_season")).scalar()
-    # Every pairing of a point has the same ``pairs`` count, so the plain mean
-    # of prices equals the mean over all pairings.
-    pts = pair_index(purchases, season_index).groupBy(*POINT_KEYS).agg(
-        F.avg("price").alias("price"),
-        F.sum("pairs").alias("records"),
-        F.min_by("name", F.struct("source_file", "row_no")).alias("name"),
+    keys = with_name_key(purchases).groupBy("auction_season", "role", "name_key").agg(
+        F.sum("price").cast("double").alias("price_sum"),
+        F.count(F.lit(1)).alias("purchases"),
+        F.min(F.struct("source_file", "row_no", "name")).alias("first"),
+    )
+    idx = season_index.select(F.col("season").alias("auction_season"), "role", "name_key", "fvm",
+                              F.col("players").alias("pairs"))
+    pts = keys.join(idx, ["auction_season", "role", "name_key"]).select(
+        *POINT_KEYS,
+        (F.col("price_sum") / F.col("purchases")).alias("price"),
+        (F.col("purchases") * F.col("pairs")).alias("records"),
+        F.col("first.name").alias("name"),
     )
     pts = pts.where(F.col("records") >= preset.min_count)
     if apply_floor:

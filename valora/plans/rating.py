@@ -188,12 +188,18 @@ def _specs(candidates: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def fit_spec_lines(pairs: DataFrame, candidates: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
-    """One line per (fitting recipe, group): major, method, cap_key, transform, grp, n, slope, intercept."""
+def fit_spec_lines(pairs: DataFrame, candidates: DataFrame, preset: Preset = DEFAULT,
+                   extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """One line per (fitting recipe, group): major, method, cap_key, transform, grp, n, slope, intercept.
+
+    ``extra_keys`` are further columns of ``pairs`` that split the fits, such
+    as a scope telling all-season fits from hold-out training fits, so both
+    are fitted in one pass.
+    """
     specs = F.broadcast(_specs(candidates))
     data = pairs.withColumn("major", major_of(F.col("grp"))).join(specs, "major")
     data = data.withColumn("x", transform_index(F.col("fvm"), F.col("transform"), F.col("cap")))
-    keys = ["major", "method", "cap_key", "transform", "grp"]
+    keys = [*extra_keys, "major", "method", "cap_key", "transform", "grp"]
     lin = fit_line(data.where(F.col("method") == "linear"), keys, F.col("x"), F.col("mf"),
                    games_weight(F.col("pg"), preset.games_cap))
     ts = fit_theil_sen(data.where(F.col("method") == "theilsen"), keys, F.col("x"), F.col("mf"))
@@ -211,21 +217,17 @@ def lines_for_configs(spec_lines: DataFrame, candidates: DataFrame, preset: Pres
     )
 
 
-def fit_index_lines(pairs: DataFrame, candidates: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
-    return lines_for_configs(fit_spec_lines(pairs, candidates, preset), candidates, preset)
+def fit_scoped_lines(pairs: DataFrame, candidates: DataFrame, held_out, preset: Preset = DEFAULT) -> DataFrame:
+    """Recipe lines of scope ``all`` (every season) and ``train`` (without the held-out season) in one pass."""
+    both = pairs.withColumn("scope", F.lit("all")).unionByName(
+        pairs.where(F.col("season") != F.lit(held_out)).withColumn("scope", F.lit("train")))
+    return fit_spec_lines(both, candidates, preset, extra_keys=("scope",))
 
 
-def holdout_season(avail: DataFrame):
-    """Scalar subquery: the held-out season, null when there is none."""
-    return avail.where(F.col("held_out")).agg(F.max("season")).scalar()
-
-
-def validate_holdout(pairs: DataFrame, candidates: DataFrame, avail: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
-    """Season hold-out error per (config, grp) and pooled per config (grp null)."""
-    h = holdout_season(avail)
-    train = pairs.where(F.col("season") != h)
-    test = pairs.where(F.col("season") == h)
-    lines = fit_index_lines(train, candidates, preset)
+def score_holdout(pairs: DataFrame, lines: DataFrame, candidates: DataFrame, held_out,
+                  preset: Preset = DEFAULT) -> DataFrame:
+    """Hold-out errors of config lines fitted without the held-out season (see :func:`validate_holdout`)."""
+    test = pairs.where(F.col("season") == F.lit(held_out))
     tf = candidates.select("config", "major", "transform")
     scored = (
         test.withColumn("major", major_of(F.col("grp")))
@@ -250,6 +252,22 @@ def validate_holdout(pairs: DataFrame, candidates: DataFrame, avail: DataFrame,
     )
 
 
+def fit_index_lines(pairs: DataFrame, candidates: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
+    return lines_for_configs(fit_spec_lines(pairs, candidates, preset), candidates, preset)
+
+
+def holdout_season(avail: DataFrame):
+    """Scalar subquery: the held-out season, null when there is none."""
+    return avail.where(F.col("held_out")).agg(F.max("season")).scalar()
+
+
+def validate_holdout(pairs: DataFrame, candidates: DataFrame, avail: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
+    """Season hold-out error per (config, grp) and pooled per config (grp null)."""
+    h = holdout_season(avail)
+    lines = fit_index_lines(pairs.where(F.col("season") != F.lit(h)), candidates, preset)
+    return score_holdout(pairs, lines, candidates, h, preset)
+
+
 def tune_index_model(validation: DataFrame, candidates: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
     """Rank configs by pooled hold-out error; flag the automatic and the selected one.
 

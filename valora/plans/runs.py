@@ -122,7 +122,7 @@ def run_export(spark: SparkSession, root: str, out: str, preset: Preset = DEFAUL
     """The 14-column player table as CSV with a header, written only when its contract checks pass."""
     p = Pipeline(spark, root, preset)
     gate = require(ex.check_export(p.export), "check_export")
-    p.export.write.mode("overwrite").csv(f"{out}/players", header=True)
+    p.export.write.mode("overwrite").csv(f"{out}/export", header=True)
     report = {"check_export": gate, "top_fvm_players": _records(ex.top_fvm_players(p.export))}
     write_report(spark, report, f"{out}/reports/export")
     return report

@@ -365,12 +365,16 @@ def header_report(price_list_rows: DataFrame, auction_rows: DataFrame) -> DataFr
     )
 
 
-def team_rosters(auction_rows: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
+def team_rosters(auction_rows: DataFrame, preset: Preset = DEFAULT, block_rows: int = 4096) -> DataFrame:
     """Rebuild each team of stacked workbook exports: purchases, spend, credits left.
 
     A team-name row starts a team; its purchases follow until the next team
-    row; a ``Crediti Residui: N`` footer states the credits left.  The window
-    runs per workbook, whose size is bounded by one league's squads.
+    row; the first ``Crediti Residui: N`` footer after it states the credits
+    left.  Finding each row's team is a running "last team row so far" per
+    file.  It runs in two levels so no task holds a whole workbook: rows are
+    cut into blocks of ``block_rows`` row numbers, each block is scanned on
+    its own, and a block that starts inside a team takes that team from a
+    scan over the blocks' last team rows (one row per block).
     """
     from pyspark.sql import Window
 
@@ -384,14 +388,22 @@ def team_rosters(auction_rows: DataFrame, preset: Preset = DEFAULT) -> DataFrame
     is_footer = first_s.rlike(CREDITS_FOOTER)
     is_team = first_s.isNotNull() & (first_s != "") & ~first_s.isin(*preset.valid_roles) & ~is_footer
     marked = data.select(
-        "source_file", "row_no", "reason", "price",
+        "source_file", "row_no", "price",
+        F.floor(F.col("row_no") / F.lit(block_rows)).alias("block"),
         F.when(is_team, F.col("row_no")).alias("team_row"),
         F.when(is_team, first).alias("team_name"),
         F.when(is_footer, footer.cast("long")).alias("credits"),
         (F.col("reason").isNull()).alias("is_purchase"),
     )
-    w = Window.partitionBy("source_file").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
-    owned = marked.withColumn("owner", F.last("team_row", ignorenulls=True).over(w))
+    in_block = Window.partitionBy("source_file", "block").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        marked.groupBy("source_file", "block").agg(F.max("team_row").alias("last_team"))
+        .select("source_file", "block", F.last("last_team", ignorenulls=True).over(before).alias("carry"))
+    )
+    owned = marked.withColumn("own", F.last("team_row", ignorenulls=True).over(in_block)) \
+        .join(carry, ["source_file", "block"], "left") \
+        .withColumn("owner", F.coalesce("own", "carry"))
     teams = owned.where(F.col("team_row").isNotNull()).select("source_file", "team_row", "team_name")
     spend = (
         owned.where(F.col("is_purchase") & F.col("owner").isNotNull())
