@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -37,18 +38,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a stage output that many later steps reuse.
-
-    With a shared checkpoint folder configured (``spark.checkpoint.dir``), the
-    rows are written there (a reliable checkpoint that survives executor
-    loss) and later plans start from them, which keeps every plan small.
-    Without one, the rows are persisted to memory and disk; lost blocks are
-    recomputed from lineage.
+    """Materialise a stage output that many later steps reuse, and start later plans from it.
+
+    With a shared checkpoint folder configured (``spark.checkpoint.dir``),
+    the rows are written there as a Parquet table in a new sub-folder and read
+    back: the copy survives executor loss, later plans stay small, and the
+    planner sees the table's real size (small outputs can then be broadcast
+    without a guess).  Without one, the rows are persisted to memory and
+    disk; lost blocks are recomputed from lineage.
     """
     spark = df.sparkSession
     d = checkpoint_dir(spark)
     if not d:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
-    return df.checkpoint(eager=True)
+    path = f"{d.rstrip('/')}/valora-stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -70,8 +70,21 @@ def detect_headers(rows: DataFrame, tokens: Sequence[str], max_rows: int = 3) ->
     token_array = F.array(*[F.lit(t) for t in tokens])
     trimmed = F.transform("cells", lambda c: strip(c))
     hits = F.size(F.array_intersect(trimmed, token_array))
+    # Cheap substring probe first: a row with three distinct tokens holds at
+    # least one token other than the two shortest, so only rows containing
+    # one of those pay for trimming every cell.
+    probe_tokens = sorted(tokens, key=len)[2:]
+
+    def has_probe(c):
+        cond = None
+        for t in probe_tokens:
+            hit = c.contains(t)
+            cond = hit if cond is None else cond | hit
+        return F.coalesce(cond, F.lit(False))
+
+    maybe = F.exists("cells", has_probe)
     per_file = rows.groupBy("source_file").agg(
-        F.min(F.when(hits >= 3, F.struct(F.col("row_no"), trimmed.alias("columns")))).alias("cand"),
+        F.min(F.when(maybe, F.when(hits >= 3, F.struct(F.col("row_no"), trimmed.alias("columns"))))).alias("cand"),
         F.count(F.lit(1)).alias("n_rows"),
     ).select(
         "source_file",
