@@ -30,7 +30,17 @@ RAW_TABLES = (
 
 
 class Pipeline:
-    """All derived tables of one raw-table folder under one preset."""
+    """All derived tables of one raw-table folder under one preset.
+
+    Persisted tables of a run are released automatically once ``KEEP_RUNS``
+    newer runs exist in the process, so a long session that runs many jobs
+    one after another does not accumulate cached data.  Releasing only drops
+    the cache: a result built from a released run is recomputed from its
+    written stage tables if it is used again.
+    """
+
+    KEEP_RUNS = 2
+    _recent: list[Pipeline] = []
 
     def __init__(self, spark: SparkSession, root: str, preset: Preset = DEFAULT,
                  tables: dict[str, DataFrame] | None = None, materialize: bool = True):
@@ -39,6 +49,10 @@ class Pipeline:
         self.preset = preset
         self.materialize = materialize
         self._given = dict(tables or {})
+        self._persisted: list[DataFrame] = []
+        Pipeline._recent.append(self)
+        while len(Pipeline._recent) > self.KEEP_RUNS + 1:
+            Pipeline._recent.pop(0).release()
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write a large stage output that many later steps read (see :func:`valora.session.cut_lineage`).
@@ -54,7 +68,21 @@ class Pipeline:
         Persisted lazily (memory, then disk): filled by the first job that
         needs it; lost blocks are recomputed from the last written stage.
         """
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.materialize else df
+        if not self.materialize:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Unpersist every table this run kept; call once its results have been written or collected."""
+        for df in self._persisted:
+            try:
+                df.unpersist()
+            except Exception:
+                # The run's session was stopped: its cache went with it.
+                pass
+        self._persisted.clear()
 
     def table(self, name: str) -> DataFrame:
         if name not in self._given:

@@ -18,6 +18,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def read_csv_table(spark: SparkSession, paths, schema) -> DataFrame:
+    """Headed CSV files with a declared schema; a UTF-8 byte-order mark before the header is tolerated.
+
+    ``schema`` is a StructType or DDL string; cells that do not fit their type
+    become null instead of failing the read.
+    """
+    df = (spark.read.option("header", True).option("encoding", "UTF-8").option("mode", "PERMISSIVE")
+          .schema(schema).csv(paths))
+    first = df.columns[0]
+    if first.startswith("\ufeff"):
+        df = df.withColumnRenamed(first, first.lstrip("\ufeff"))
+    return df
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast a side table only after counting it; larger tables are shuffled.
 
