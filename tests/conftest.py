@@ -26,6 +26,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.ui.retainedExecutions", "100")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
