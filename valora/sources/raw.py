@@ -63,9 +63,10 @@ def detect_headers(rows: DataFrame, tokens: Sequence[str], max_rows: int = 3) ->
     """Find each file's header row.
 
     The header is the first of a file's ``max_rows`` lowest row_no rows whose
-    stripped cells hold at least three distinct known tokens.  ``rows`` must
-    hold one row per (source_file, row_no).  Returns ``source_file,
-    header_row, columns, data_rows``; header_row is null when no row qualifies.
+    stripped cells hold at least three distinct known tokens.  ``rows`` may
+    repeat a (source_file, row_no) as exact copies: positions and counts use
+    distinct row numbers.  Returns ``source_file, header_row, columns,
+    data_rows``; header_row is null when no row qualifies.
     """
     token_array = F.array(*[F.lit(t) for t in tokens])
     trimmed = F.transform("cells", lambda c: strip(c))
@@ -85,7 +86,7 @@ def detect_headers(rows: DataFrame, tokens: Sequence[str], max_rows: int = 3) ->
     maybe = F.exists("cells", has_probe)
     per_file = rows.groupBy("source_file").agg(
         F.min(F.when(maybe, F.when(hits >= 3, F.struct(F.col("row_no"), trimmed.alias("columns"))))).alias("cand"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("row_no").alias("n_rows"),
     ).select(
         "source_file",
         F.col("cand.row_no").alias("cand_row"),
@@ -98,7 +99,7 @@ def detect_headers(rows: DataFrame, tokens: Sequence[str], max_rows: int = 3) ->
         .join(per_file.select("source_file", "cand_row").where(F.col("cand_row").isNotNull()), "source_file")
         .where(F.col("row_no") < F.col("cand_row"))
         .groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("before"))
+        .agg(F.count_distinct("row_no").alias("before"))
     )
     found = F.coalesce(F.col("before"), F.lit(0)) < max_rows
     return per_file.join(before, "source_file", "left").select(
@@ -146,7 +147,9 @@ def price_list_records(price_list_rows: DataFrame) -> DataFrame:
     squad, price, fvm.  Roles outside P, D, C, A become null.
     """
     files = price_list_files(price_list_rows)
-    rows = distinct_rows(price_list_rows.join(F.broadcast(files.select("source_file")), "source_file", "left_semi"))
+    # Copies of a (source_file, row_no) stay until the per-(season, id)
+    # reduction, which keeps one of them; no shuffle of the raw rows is needed.
+    rows = price_list_rows.join(F.broadcast(files.select("source_file")), "source_file", "left_semi")
     headers = _require_header(detect_headers(rows, PRICE_LIST_TOKENS), "price list")
     pos = {t: F.array_position(F.col("columns"), t).cast("int") for t in PRICE_LIST_TOKENS}
     header_info = headers.join(files, "source_file").select(
@@ -194,10 +197,12 @@ def price_list_drop_report(price_list_rows: DataFrame) -> DataFrame:
         F.when(F.col("id").isNull(), "bad_id")
         .when(F.col("name").isNull(), "null_name")
     )
-    dropped = recs.where(reason.isNotNull()).groupBy("season", reason.alias("reason")).count()
+    # A season reads one file, so row_no identifies a sheet row; copies count once.
+    dropped = recs.where(reason.isNotNull()).groupBy("season", reason.alias("reason")).agg(
+        F.count_distinct("row_no").alias("count"))
     kept = recs.where(reason.isNull())
     dup = (
-        kept.groupBy("season", "id").count().where(F.col("count") > 1)
+        kept.groupBy("season", "id").agg(F.count_distinct("row_no").alias("count")).where(F.col("count") > 1)
         .groupBy("season").agg(F.sum(F.col("count") - 1).alias("count"))
         .select("season", F.lit("repeated_id").alias("reason"), "count")
     )
@@ -224,7 +229,9 @@ def load_season_index(price_lists: DataFrame) -> DataFrame:
 def ingest_season_stats(season_stats_rows: DataFrame) -> DataFrame:
     """Long per-(id, season) statistics: games, mean vote and mean fantasy score."""
     season = F.regexp_extract(_basename(), STATS_FILE, 1)
-    rows = distinct_rows(season_stats_rows).where(season != "").withColumn("season", season.cast("int"))
+    # Copies of a (source_file, row_no) are identical, so the per-(id, season)
+    # reduction below keeps one of them without a separate de-duplication.
+    rows = season_stats_rows.where(season != "").withColumn("season", season.cast("int"))
     first = F.min(F.struct("row_no", "pv", "mv", "fm")).alias("r")
     return rows.groupBy("id", "season").agg(first).select(
         F.col("id").cast("long").alias("id"),
