@@ -258,6 +258,11 @@ def price_points(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> Da
     return _p(spark, root, preset).price_points
 
 
+def price_pairing_report(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:
+    p = _p(spark, root, preset)
+    return pr.pairing_report(p.auctions, p.season_index)
+
+
 def mean_prices(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:
     return _p(spark, root, preset).mean_prices
 

@@ -35,13 +35,21 @@ def pair_index(purchases: DataFrame, season_index: DataFrame) -> DataFrame:
 
 
 def pairing_report(purchases: DataFrame, season_index: DataFrame) -> DataFrame:
-    """Share of purchases that find a same-season index value."""
-    keys = season_index.select(F.col("season").alias("auction_season"), "role", "name_key").distinct()
-    p = with_name_key(purchases)
-    matched = p.join(keys, ["auction_season", "role", "name_key"], "left_semi")
-    return p.agg(F.count(F.lit(1)).alias("purchases")).select(
-        "purchases", F.lit(matched.agg(F.count(F.lit(1))).scalar()).alias("matched"),
-    ).withColumn("share", F.col("matched") / F.col("purchases"))
+    """Share of purchases that find a same-season index value, per auction season and league.
+
+    Purchases are first counted per (season, league, role, name key), so the
+    semi-join with the index keys sees each key once per league.
+    """
+    keys = season_index.select(F.col("season").alias("auction_season"), "role", "name_key").distinct() \
+        .withColumn("matched", F.lit(True))
+    counts = with_name_key(purchases).groupBy("auction_season", "league", "role", "name_key").agg(
+        F.count(F.lit(1)).alias("n"))
+    rows = counts.join(keys, ["auction_season", "role", "name_key"], "left")
+    out = rows.groupBy("auction_season", "league").agg(
+        F.sum("n").cast("long").alias("purchases"),
+        F.sum(F.when(F.col("matched"), F.col("n")).otherwise(F.lit(0))).cast("long").alias("matched"),
+    )
+    return out.withColumn("share", F.col("matched") / F.col("purchases"))
 
 
 def price_points(purchases: DataFrame, season_index: DataFrame, preset: Preset = DEFAULT,
