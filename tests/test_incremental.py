@@ -55,6 +55,21 @@ def test_redelivered_file_replaces_its_rows(spark):
     assert [(r["name"], r["price"], r["auction_season"], r["format_tag"]) for r in got] == [("Keeper", 20, 2024, "500_25")]
 
 
+def test_redelivery_that_drops_every_purchase_empties_the_file(spark):
+    # Made-up rows for the test: the second delivery of the file has no valid price left.
+    def frame(price, t):
+        rows = [("raw/25-26/auction_gone_500_25.csv", 0, ["Role", "Player", "Team", "Cost"], t),
+                ("raw/25-26/auction_gone_500_25.csv", 1, ["A", "Striker", "Club", price], t)]
+        return spark.createDataFrame(rows, "source_file string, row_no bigint, cells array<string>, t string") \
+            .select("source_file", "row_no", "cells", F.to_timestamp_ntz("t").alias("loaded_at"))
+
+    state = AuctionState(tempfile.mkdtemp(prefix="valora-upsert-"))
+    merge_deliveries(spark, frame("30", "2024-08-01 10:00:00"), state)
+    assert state.purchases(spark).count() == 1
+    merge_deliveries(spark, frame("n/a", "2024-09-01 10:00:00"), state)
+    assert state.purchases(spark).count() == 0
+
+
 def test_points_from_partial_sums_equal_batch_points(spark, dirty):
     state = AuctionState(tempfile.mkdtemp(prefix="valora-points-"))
     merge_deliveries(spark, spark.read.parquet(f"{dirty}/auction_rows.parquet"), state)

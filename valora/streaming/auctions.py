@@ -16,7 +16,8 @@ own files:
 changes nothing (the latest version of a key wins either way), so a
 micro-batch replayed after a failure is harmless.  Every write goes first to
 a staging folder and then replaces whole bucket partitions (dynamic partition
-overwrite), so no job reads the files it overwrites.
+overwrite), so no job reads the files it overwrites; the staging folder of a
+merge is the only folder the module removes.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this module created in the same merge (staging or an emptied bucket)."""
+    """Remove the staging folder this module created in the same merge."""
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
@@ -76,7 +77,9 @@ class AuctionState:
 
     def read(self, spark: SparkSession, name: str) -> DataFrame | None:
         p = self.path(name)
-        return spark.read.parquet(p) if _exists(spark, p) else None
+        if not _exists(spark, p):
+            return None
+        return spark.read.parquet(p).where(~F.col("_placeholder")).drop("_placeholder")
 
     def purchases(self, spark: SparkSession) -> DataFrame:
         """The current purchase table, in the 9-column record."""
@@ -113,14 +116,20 @@ def price_point_schema() -> T.StructType:
 
 
 def _replace_buckets(spark: SparkSession, df: DataFrame, target: str, staging: str, touched: list[int]) -> None:
-    """Replace the touched bucket partitions of ``target`` with ``df`` (staged first)."""
-    df.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    """Replace the touched bucket partitions of ``target`` with ``df`` (staged first).
+
+    Every touched bucket gets one placeholder row, so a bucket whose rows all
+    disappeared is still overwritten (dynamic overwrite leaves partitions
+    without new rows alone); readers skip placeholders.
+    """
+    marks = spark.createDataFrame([(b,) for b in touched], "bucket int")
+    filler = marks.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != "bucket"],
+        F.col("bucket"), F.lit(True).alias("_placeholder"))
+    full = df.withColumn("_placeholder", F.lit(False)).unionByName(filler)
+    full.write.mode("overwrite").partitionBy("bucket").parquet(staging)
     staged = spark.read.parquet(staging)
-    present = {r["bucket"] for r in staged.select("bucket").distinct().collect()}
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target)
-    for b in touched:
-        if b not in present:
-            _delete_own(spark, f"{target}/bucket={b}")
 
 
 def point_parts(purchases: DataFrame) -> DataFrame:
