@@ -100,7 +100,7 @@ class Pipeline:
 
     @cached_property
     def season_stats(self) -> DataFrame:
-        return self.reuse(raw.ingest_season_stats(self.table("season_stats_rows")))
+        return raw.ingest_season_stats(self.table("season_stats_rows"))
 
     @cached_property
     def births(self) -> DataFrame:
@@ -142,7 +142,7 @@ class Pipeline:
 
     @cached_property
     def season_rank(self) -> DataFrame:
-        return rt.season_rank(self.season_stats)
+        return rt.season_rank(raw.stats_seasons(self.table("season_stats_rows")))
 
     @cached_property
     def season_delta(self) -> DataFrame:

@@ -242,6 +242,13 @@ def ingest_season_stats(season_stats_rows: DataFrame) -> DataFrame:
     )
 
 
+def stats_seasons(season_stats_rows: DataFrame) -> DataFrame:
+    """Distinct seasons of the statistics sheets, from file names alone (reads one column)."""
+    season = F.regexp_extract(_basename(), STATS_FILE, 1)
+    return season_stats_rows.select(season.alias("s")).where(F.col("s") != "").distinct() \
+        .select(F.col("s").cast("int").alias("season"))
+
+
 def backfill_births(birth_dates: DataFrame) -> DataFrame:
     """One birth date per id: a curated (null source) date wins over a looked-up one.
 
