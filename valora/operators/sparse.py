@@ -165,8 +165,8 @@ def fit_linear_svr(
                      target.cast("double").alias("y")).dropna()
     rows = cut_lineage(rows).cache()
     stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile(F.col("y"), 0.5).alias("y_med"))
-    keys = [tuple(r[k] for k in by) for r in stats.collect()]
     info = {tuple(r[k] for k in by): r for r in stats.collect()}
+    keys = list(info)
     theta = {k: np.concatenate([np.zeros(p), [float(info[k]["y_med"])]]) for k in keys}
     direction = {k: np.zeros(p + 1) for k in keys}
     steps = [1.0, 0.5, 0.25, 0.1, 0.03, 0.0]
