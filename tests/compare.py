@@ -30,6 +30,9 @@ def _norm(v, digits: int):
             return None
         if v == 0:
             return 0.0
+        if abs(v) < 1:
+            # Values near zero come from cancellations whose last bits depend on summation order.
+            return round(v, digits + 1) + 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         seq = v.tolist() if hasattr(v, "tolist") else v
