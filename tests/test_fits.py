@@ -153,3 +153,18 @@ def test_linear_svr_is_locally_optimal(spark):
     for step in (1e-2, 1e-3):
         for d in np.vstack([np.eye(3), -np.eye(3)]):
             assert base <= _svr_objective(x, y, beta + step * d[:2], b + step * d[2]) * (1 + 1e-3)
+
+
+def test_raw_ridge_matches_the_centred_closed_form(spark):
+    rng = np.random.default_rng(13)
+    n = 45
+    x = np.column_stack([rng.integers(1, 6, n), rng.normal(30, 10, n), rng.normal(3, 1, n),
+                         np.zeros(n), rng.normal(80, 40, n)])
+    y = 1 + x @ [0.5, 0.2, 1.0, 0.0, 0.3] + rng.normal(0, 0.5, n)
+    rows = [("r", *map(float, r), float(t)) for r, t in zip(x, y)]
+    df = spark.createDataFrame(rows, "g string, a double, b double, c double, d double, e double, y double")
+    got = fit_least_squares(df, ["g"], [F.col(c) for c in "abcde"], F.col("y"), penalty="ridge", alpha=1.0).first()
+    xc, yc = x - x.mean(0), y - y.mean()
+    beta = np.linalg.solve(xc.T @ xc + np.eye(5), xc.T @ yc)
+    assert [got[f"b{k}"] for k in range(5)] == pytest.approx(list(beta), rel=1e-8, abs=1e-10)
+    assert got["intercept"] == pytest.approx(y.mean() - beta @ x.mean(0), rel=1e-9)
