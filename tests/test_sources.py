@@ -45,3 +45,15 @@ def test_bad_auction_file_name_fails(spark):
     ).selectExpr("source_file", "row_no", "cells", "to_timestamp_ntz(t) AS loaded_at")
     with pytest.raises(Exception, match="bad auction file name"):
         raw.ingest_auctions(rows).collect()
+
+
+def test_auction_gate_counts_failures_and_passes_empty_input(spark):
+    from valora.plans import profile as pf
+
+    schema = "role string, name string, price int"
+    # Made-up purchases for the test: one bad role, one negative price, one blank name.
+    bad = spark.createDataFrame([("P", "Ok", 3), ("X", "Role", 2), ("D", "Neg", -1), ("C", "  ", 4)], schema)
+    got = {r["check"]: (r["failures"], r["passed"]) for r in pf.check_auctions(bad).collect()}
+    assert got == {"valid_roles": (1, False), "integer_price": (1, False), "named": (1, False)}
+    empty = spark.createDataFrame([], schema)
+    assert all(r["passed"] for r in pf.check_auctions(empty).collect())
