@@ -168,3 +168,16 @@ def test_raw_ridge_matches_the_centred_closed_form(spark):
     beta = np.linalg.solve(xc.T @ xc + np.eye(5), xc.T @ yc)
     assert [got[f"b{k}"] for k in range(5)] == pytest.approx(list(beta), rel=1e-8, abs=1e-10)
     assert got["intercept"] == pytest.approx(y.mean() - beta @ x.mean(0), rel=1e-9)
+
+
+def test_fits_do_not_depend_on_partitioning_or_row_order(spark):
+    rng = np.random.default_rng(21)
+    groups = {g: list(zip(rng.integers(1, 40, 30), rng.normal(6, 1, 30), rng.integers(0, 38, 30) ** 2)) for g in "xyz"}
+    df = _frame(spark, groups)
+    shuffled = df.orderBy(F.rand(3)).repartition(7)
+    for fit in (lambda d: fit_line(d, ["g"], F.col("x"), F.col("y"), F.col("w")),
+                lambda d: fit_theil_sen(d, ["g"], F.col("x"), F.col("y"))):
+        a = _by_group(fit(df), ["slope", "intercept"])
+        b = _by_group(fit(shuffled), ["slope", "intercept"])
+        for g in groups:
+            assert b[g] == pytest.approx(a[g], rel=1e-9, abs=1e-12)
