@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valora.llm.stages import settle
-from valora.llm.words import ALNUM, Words, gram_hashes, whole_grams, winnow, word_blocks
+from valora.llm.stages import equal_first, settle
+from valora.llm.words import ALNUM, around, gram_hashes, whole_grams, winnow, word_blocks
 
 _GRAM = 5
 _PLACES = 1 << 20
@@ -49,8 +49,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, i
     whole = F.col("words") == window
     hits = ours.join(theirs, ["seed", "words"]).select(
         "row", "item", "at", whole.alias("extended"), F.when(whole, _GRAM).otherwise(F.col("words")).alias("size"),
-        F.when(whole, _equal_first("before", "item_before")).otherwise(0).alias("left"),
-        F.when(whole, _equal_first("after", "item_after")).otherwise(0).alias("right"))
+        F.when(whole, equal_first("before", "item_before")).otherwise(0).alias("left"),
+        F.when(whole, equal_first("after", "item_after")).otherwise(0).alias("right"))
     hits = hits.where(~F.col("extended") | (F.col("left") + F.col("size") + F.col("right") >= window))
     span = F.struct((F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("size") + F.col("right")).alias("end"))
     hits = hits.groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("spans"), F.sort_array(F.collect_set("item")).alias("items"))
@@ -59,12 +59,6 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, i
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
-def _equal_first(a: str, b: str) -> Column:
-    """How many leading elements two arrays of the same length share."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: x == y), False)
-    return F.when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")
-
-
 def _covered(spans: str) -> Column:
     """Positions that lie in any of the spans, which are sorted by start."""
     start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("to"))
@@ -73,19 +67,6 @@ def _covered(spans: str) -> Column:
     return F.coalesce(total["n"], F.lit(0))
 
 
-def _around(words: Words, at: np.ndarray, reach: int, outside: int) -> tuple[pa.Array, pa.Array]:
-    """The `reach` words before and after each gram, nearest first; `outside` stands where the text has none."""
-    text = np.searchsorted(words.first, at, "right") - 1
-    low, high = words.first[text][:, None], words.first[text + 1][:, None]
-    steps = np.arange(reach)
-    sides = []
-    for place in (at[:, None] - 1 - steps, at[:, None] + _GRAM + steps):
-        inside = (place >= low) & (place < high)
-        near = np.where(inside, words.hashes[np.where(inside, place, 0)] if len(at) else 0, np.uint64(outside))
-        sides.append(pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * reach, pa.int32()), pa.array(near.astype(np.uint64).ravel().view(np.int64))))
-    return sides[0], sides[1]
-
-
 def _item_seeds(window: int):
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +77,7 @@ def _item_seeds(window: int):
                 at, grams, text = at[long_enough[text]], grams[long_enough[text]], text[long_enough[text]]
                 short = np.flatnonzero((words.counts > 0) & ~long_enough)
                 own = [gram_hashes(words.hashes[words.first[i] : words.first[i + 1]], int(words.counts[i]))[0] for i in short]
-                before, after = _around(words, np.concatenate([at, words.first[short]]), window - _GRAM, 1)
+                before, after = around(words, np.concatenate([at, words.first[short]]), _GRAM, window - _GRAM, 1)
                 yield pa.record_batch({
                     "item": batch["item"].take(pa.array(first + np.concatenate([text, short]))),
                     "seed": pa.array(np.concatenate([grams, np.array(own, np.uint64)]).view(np.int64)),
@@ -123,7 +104,7 @@ def _document_seeds(window: int, lengths: list[int], table: np.ndarray):
                 at, grams, length = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in range(3))
                 order = np.argsort(at, kind="stable")
                 at, grams, length = at[order], grams[order], length[order]
-                before, after = _around(words, at, window - _GRAM, 0)
+                before, after = around(words, at, _GRAM, window - _GRAM, 0)
                 texts = len(words.counts)
                 place = at - words.first[np.searchsorted(words.first, at, "right") - 1]
                 fields = {"seed": pa.array(grams.astype(np.uint64).view(np.int64)), "words": pa.array(length, pa.int32()),

@@ -9,6 +9,9 @@ from valora.llm.decontamination import benchmark_overlap
 from valora.llm.exact_duplicates import exact_duplicates
 from valora.llm.labelled import labelled_sample
 from valora.llm.near_duplicates import near_duplicates
+from valora.llm.mixing import mix_sources, tempered_shares
+from valora.llm.quality import train_quality, with_statistics
+from valora.llm.repeats import repeated_passages
 from valora.llm.toxicity import score_toxicity, train_toxicity
 from valora.session import read_table
 
@@ -28,6 +31,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), (_remainder("id", 5) == 0).alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"), "language")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality, learning from labelled rows outside the held-out third."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = train_quality(*labelled_sample(docs, labels, "quality", _remainder("doc_id", 3) != 1, SAMPLE_PER_CLASS))
+    scored = with_statistics(docs, keep=["doc_id"]).select("doc_id", (_remainder("doc_id", 3) == 1).alias("held_out"), model.score("statistics").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def decontamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in a ten-word window of a benchmark item, and a digest of the items found."""
     found = benchmark_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -44,3 +55,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with identical texts; the largest id of each is kept."""
     return exact_duplicates(read_table(spark, folder, "documents"), keep="largest").withColumnRenamed("id", "doc_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """A training order of all documents in which small sources weigh more than their size."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source")
+    return mix_sources(docs, tempered_shares(docs))
+
+
+def repeated_passage_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share, by word position."""
+    return repeated_passages(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")

@@ -1,10 +1,11 @@
-"""Helpers shared by the corpus operators: intermediate tables that survive lost executors, and Arrow passes."""
+"""Helpers shared by the corpus operators: intermediate tables that survive lost executors, array comparison."""
 
 from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -16,3 +17,9 @@ def settle(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp())
     return df.checkpoint()
+
+
+def equal_first(a: str, b: str) -> Column:
+    """How many leading elements two arrays of the same length share."""
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: x == y), False)
+    return F.when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")

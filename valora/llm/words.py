@@ -34,7 +34,7 @@ _BLOCK_BYTES = 4 << 20
 @dataclass
 class Words:
     """Words of a block of texts. `first[i]:first[i + 1]` are the words of text i; `starts` and `ends` are byte
-    positions in `data`, and `offsets[i]` is where text i begins there."""
+    positions in `data`, and `offsets[i]` is where text i begins there. `raw` is `data` before lower-casing."""
 
     hashes: np.ndarray
     first: np.ndarray
@@ -42,6 +42,7 @@ class Words:
     ends: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    raw: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -74,12 +75,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = VISIBLE) -> Words:
     """Words of the texts in `data`, with A-Z in lower case."""
-    data, inside = LOWER[data], word_bytes[data]
+    raw, data, inside = data, LOWER[data], word_bytes[data]
     begins = np.zeros(len(data) + 1, bool)
     begins[offsets] = True
     starts = np.flatnonzero(inside & np.concatenate([[True], ~inside[:-1]])[: len(data)] | inside & begins[:-1])
     ends = np.flatnonzero(inside & np.concatenate([~inside[1:], [True]])[-len(data) or 1 :] | inside & begins[1:]) + 1
-    return Words(_hash_words(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data, offsets)
+    return Words(_hash_words(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data, offsets, raw)
 
 
 def word_blocks(column: pa.Array, word_bytes: np.ndarray = VISIBLE) -> Iterator[tuple[int, Words]]:
@@ -181,3 +182,18 @@ def _same_text(words: Words, ahead: int, n: int) -> np.ndarray:
     """Whether the word `ahead` places on is of the same text."""
     last = np.repeat(words.first[1:], words.counts)[:n]
     return np.arange(n) + ahead < last
+
+
+def around(words: Words, at: np.ndarray, size: int | np.ndarray, reach: int, outside: int | np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The `reach` words before the spans of `size` words that start `at`, and those after them, nearest first, as lists
+    of hashes. `outside`, one value or one a span, stands where the text has no more words."""
+    text = np.searchsorted(words.first, at, "right") - 1
+    low, high = words.first[text][:, None], words.first[text + 1][:, None]
+    size, steps = np.broadcast_to(size, at.shape)[:, None], np.arange(reach)
+    sides = []
+    for place in (at[:, None] - 1 - steps, at[:, None] + size + steps):
+        inside = (place >= low) & (place < high)
+        near = np.broadcast_to(np.asarray(outside, np.uint64).reshape(-1, 1), inside.shape).copy()
+        near[inside] = words.hashes[place[inside]]
+        sides.append(pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * reach, pa.int32()), pa.array(near.ravel().view(np.int64))))
+    return sides[0], sides[1]
