@@ -4,8 +4,11 @@
    signature. Documents with equal sets collapse to one representative before anything is compared.
 2. Representatives that share a band key are candidates. Each is first compared with the closest of its buckets'
    pivots, which joins nearly all members of a group of copies at the cost of one comparison each.
-3. What is still apart within a bucket is compared across the components found so far, so no pairs are listed
-   inside a component. Every link is confirmed on the full shingle sets.
+3. What is still apart within a bucket is described by its difference from the pivot. Two sets of which one isn't
+   similar to the pivot can only be similar to each other if they share additions to it, or if one lacks much of it
+   (see `_candidates`), so a group of copies with outliers doesn't have to be compared pair by pair.
+
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -53,7 +56,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     links = settle(_confirmed(_closest_pivots(members, sets, percent), sets, percent))
     found = connected_components(links)
-    more = _confirmed(_across(members, sets, found, percent), sets, percent)
+    stars = settle(_differences(_open_stars(members, found), sets, percent))
+    more = stars.where((F.col("excess") <= 0) & (F.col("node") != F.col("pivot"))).select("node", "pivot")
+    more = more.union(_confirmed(_candidates(stars, percent), sets, percent))
     found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     classes = nodes.select("digest", "node").join(found, F.col("node") == F.col("id"), "left")
@@ -78,22 +83,68 @@ def _closest_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     return pairs.where(F.col("apart") <= _most_apart(percent)).groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
 
 
-def _across(members: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket whose nodes are in different components. One of the two is always outside the bucket's
-    largest component, so a group of copies that is already joined adds no pairs of its own."""
-    known = sets.select("node", "sketch").join(found, F.col("node") == F.col("id"), "left")
-    known = known.select("node", "sketch", F.coalesce("component", "node").alias("component"))
-    rows = members.select("bucket", "node").join(known, "node")
-    parts = rows.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    mixed = (parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-             .where("parts > 1").drop("parts"))
-    rows = settle(rows.join(mixed, "bucket"))
-    outside = rows.where("component <> main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("node", "sketch", "component")))
-    pairs = rows.join(outside, "bucket").where(
-        (F.col("component") != F.col("component_a"))
-        & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("node_a")))
-        & (_apart("sketch", "sketch_a") <= _most_apart(percent)))
-    return pairs.select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b")).distinct()
+def _open_stars(members: DataFrame, found: DataFrame) -> DataFrame:
+    """(pivot, node, component, main) for buckets of three nodes or more that are in different components; `main` is
+    the component with the most nodes around that pivot."""
+    rows = members.join(found, F.col("node") == F.col("id"), "left").select("bucket", "pivot", "node", F.coalesce("component", "node").alias("component"))
+    mixed = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+    rows = settle(rows.join(mixed.where("n > 2 and least < most").select("bucket"), "bucket").select("pivot", "node", "component").distinct())
+    sizes = rows.groupBy("pivot", "component").agg(F.count("*").alias("n"))
+    return rows.join(sizes.groupBy("pivot").agg(F.max_by("component", F.struct("n", "component")).alias("main")), "pivot")
+
+
+def _differences(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How each node's set differs from its pivot's: the numbers of shingles `removed` and `added`, and `excess`, which
+    is over 0 if the two aren't similar. `additions` are the least hashes among those added, as many as are needed for
+    any two similar sets that share an addition to share one of these."""
+    rows = stars.join(sets.select("node", F.col("shingles").alias("own")), "node")
+    rows = rows.join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("center")), "pivot")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            removed, added, excess, additions = [], [], [], []
+            for own, center in zip(batch["own"], batch["center"], strict=True):
+                own, center = np.frombuffer(own.as_buffer(), np.uint64), np.frombuffer(center.as_buffer(), np.uint64)
+                at = np.minimum(np.searchsorted(center, own), len(center) - 1)
+                new = own[center[at] != own]
+                lost = len(center) - (len(own) - len(new))
+                shared = max(1, len(new) - (100 - percent) * len(own) // 100)
+                removed.append(lost)
+                added.append(len(new))
+                excess.append(100 * lost + percent * len(new) - (100 - percent) * len(center))
+                additions.append(new[: max(0, len(new) - shared + 1)].view(np.int64))
+            yield pa.record_batch({
+                **{c: batch[c] for c in ("pivot", "node", "component", "main")}, "removed": pa.array(removed, pa.int64()),
+                "added": pa.array(added, pa.int64()), "excess": pa.array(excess, pa.int64()), "additions": pa.array(additions, pa.list_(pa.int64()))})
+
+    return rows.select("pivot", "node", "component", "main", "own", "center").mapInArrow(
+        compare, "pivot long, node long, component long, main long, removed long, added long, excess long, additions array<long>")
+
+
+def _candidates(stars: DataFrame, percent: int) -> DataFrame:
+    """Pairs around one pivot that are in different components and may be similar to each other.
+
+    Let x not be similar to the pivot c. If x and y share no shingle outside c, then y can only be similar to x by
+    lacking what x lacks of c: with t the least similarity, r shingles removed from c and a added to it, similarity
+    needs (1 + t) * min(r_x, r_y) >= excess_x + r_y + t * a_y, and so r_y - a_y >= excess_x / t. All other similar
+    pairs share an addition."""
+    node = lambda s: [F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "removed", "added", "excess")]
+    apart = F.col("component_x") != F.col("component_y")
+
+    x = stars.where("component <> main").select("pivot", *node("x"), F.explode("additions").alias("addition"))
+    y = stars.select("pivot", *node("y"), "main", F.explode("additions").alias("addition"))
+    sharing = x.join(y, ["pivot", "addition"]).where(apart & ((F.col("component_y") == F.col("main")) | (F.col("node_x") < F.col("node_y"))))
+
+    # Matched by powers of two of r_y - a_y, so that only nodes that lack enough meet.
+    power = lambda c: F.floor(F.log2(F.greatest(c, F.lit(1)))).cast("int")
+    least = F.ceil(F.col("excess") / percent)
+    x = stars.where("excess > 0").withColumn("least", least).where("least <= removed").select(
+        "pivot", *node("x"), "least", F.explode(F.sequence(power(F.col("least")), power(F.col("removed")))).alias("power"))
+    y = stars.where("removed > added").select("pivot", *node("y"), power(F.col("removed") - F.col("added")).alias("power"))
+    lacking = x.join(y, ["pivot", "power"]).where(apart & (
+        (100 + percent) * F.least("removed_x", "removed_y") >= F.col("excess_x") + 100 * F.col("removed_y") + percent * F.col("added_y")))
+    pairs = sharing.select("node_x", "node_y").union(lacking.select("node_x", "node_y"))
+    return pairs.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
 
 
 def _apart(a: str, b: str) -> Column:
