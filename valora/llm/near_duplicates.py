@@ -69,10 +69,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """(bucket, node, pivot) for every bucket of two nodes or more; its pivot is the least node."""
+    """(bucket, node, pivot) for every bucket of two nodes or more. Its pivot is the node that shares the most buckets
+    with others: in a group of edited copies, the one nearest to the original."""
     keys = nodes.select("node", F.explode("s.bands").alias("bucket"))
-    shared = keys.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("most")).where("pivot < most")
-    return settle(keys.join(shared.drop("most"), "bucket"))
+    members = settle(keys.join(keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
+    central = members.join(members.groupBy("node").agg(F.sum("n").alias("met")), "node")
+    return settle(members.drop("n").join(central.groupBy("bucket").agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("pivot")), "bucket"))
 
 
 def _closest_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -97,7 +99,7 @@ def _differences(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """How each node's set differs from its pivot's: the numbers of shingles `removed` and `added`, and `excess`, which
     is over 0 if the two aren't similar. `additions` are the least hashes among those added, as many as are needed for
     any two similar sets that share an addition to share one of these."""
-    rows = stars.join(sets.select("node", F.col("shingles").alias("own")), "node")
+    rows = stars.join(sets.select("node", "sketch", F.col("shingles").alias("own")), "node")
     rows = rows.join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("center")), "pivot")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,11 +116,11 @@ def _differences(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 excess.append(100 * lost + percent * len(new) - (100 - percent) * len(center))
                 additions.append(new[: max(0, len(new) - shared + 1)].view(np.int64))
             yield pa.record_batch({
-                **{c: batch[c] for c in ("pivot", "node", "component", "main")}, "removed": pa.array(removed, pa.int64()),
+                **{c: batch[c] for c in ("pivot", "node", "component", "main", "sketch")}, "removed": pa.array(removed, pa.int64()),
                 "added": pa.array(added, pa.int64()), "excess": pa.array(excess, pa.int64()), "additions": pa.array(additions, pa.list_(pa.int64()))})
 
-    return rows.select("pivot", "node", "component", "main", "own", "center").mapInArrow(
-        compare, "pivot long, node long, component long, main long, removed long, added long, excess long, additions array<long>")
+    return rows.select("pivot", "node", "component", "main", "sketch", "own", "center").mapInArrow(
+        compare, "pivot long, node long, component long, main long, sketch array<long>, removed long, added long, excess long, additions array<long>")
 
 
 def _candidates(stars: DataFrame, percent: int) -> DataFrame:
@@ -128,8 +130,8 @@ def _candidates(stars: DataFrame, percent: int) -> DataFrame:
     lacking what x lacks of c: with t the least similarity, r shingles removed from c and a added to it, similarity
     needs (1 + t) * min(r_x, r_y) >= excess_x + r_y + t * a_y, and so r_y - a_y >= excess_x / t. All other similar
     pairs share an addition."""
-    node = lambda s: [F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "removed", "added", "excess")]
-    apart = F.col("component_x") != F.col("component_y")
+    node = lambda s: [F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "sketch", "removed", "added", "excess")]
+    apart = (F.col("component_x") != F.col("component_y")) & (_apart("sketch_x", "sketch_y") <= _most_apart(percent))
 
     x = stars.where("component <> main").select("pivot", *node("x"), F.explode("additions").alias("addition"))
     y = stars.select("pivot", *node("y"), "main", F.explode("additions").alias("addition"))
