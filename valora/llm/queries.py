@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from valora.llm.decontamination import benchmark_overlap
 from valora.llm.exact_duplicates import exact_duplicates
 from valora.llm.labelled import labelled_sample
-from valora.llm.near_duplicates import near_duplicates
+from valora.llm.licenses import license_notices
 from valora.llm.mixing import mix_sources, tempered_shares
+from valora.llm.near_duplicates import near_duplicates
+from valora.llm.pseudonyms import pseudonymize
 from valora.llm.quality import train_quality, with_statistics
 from valora.llm.repeats import repeated_passages
 from valora.llm.toxicity import score_toxicity, train_toxicity
@@ -66,3 +68,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that several documents share, by word position."""
     return repeated_passages(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def pseudonymous_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All texts with personal values replaced by pseudonyms. The session's `spark.valora.pseudonymKey` is the key."""
+    key = spark.conf.get("spark.valora.pseudonymKey", "public example key")
+    return pseudonymize(read_table(spark, folder, "documents"), key).withColumnRenamed("id", "doc_id")
+
+
+def documents_with_license(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a licence notice, with the licence."""
+    return license_notices(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
