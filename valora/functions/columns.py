@@ -22,6 +22,10 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A cast alone would also read Java literals such as 5d, 12f and 0x1p3.
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def strip(c) -> Column:
     """Remove leading and trailing whitespace, Unicode spaces included."""
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
@@ -38,8 +42,9 @@ def clean_name(c) -> Column:
 
 
 def safe_number(c) -> Column:
-    """A cell as a double; non-numeric text, NaN and infinities become null."""
-    d = strip(c).try_cast("double")
+    """A cell as a double; text that is no decimal number, NaN and infinities become null."""
+    text = strip(c)
+    d = F.when(text.rlike(_DECIMAL), text).try_cast("double")
     return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
 
 

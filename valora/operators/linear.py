@@ -93,8 +93,7 @@ def solve_symmetric(df: DataFrame, a: Sequence[Sequence[Column]], b: Sequence[Co
         return df.withColumn("singular", sing).withColumn(out[0], F.when(~F.col("singular"), b[0] / a00))
     if p == 2:
         det = a[0][0] * a[1][1] - a[0][1] * a[1][0]
-        scale = F.greatest(F.abs(a[0][0]), F.abs(a[1][1]), F.lit(1e-300))
-        sing = F.coalesce(F.abs(det) <= scale * scale * F.lit(_SINGULAR), F.lit(True))
+        sing = F.coalesce(F.abs(det) <= F.abs(a[0][0] * a[1][1]) * F.lit(_SINGULAR), F.lit(True))
         df = df.withColumn("singular", sing)
         return df.withColumns({
             out[0]: F.when(~F.col("singular"), (b[0] * a[1][1] - a[0][1] * b[1]) / det),
@@ -119,10 +118,15 @@ def solve_symmetric(df: DataFrame, a: Sequence[Sequence[Column]], b: Sequence[Co
             for r in range(len(pdf)):
                 if not (np.all(np.isfinite(m[r])) and np.all(np.isfinite(v[r]))):
                     continue
-                sv = np.linalg.svd(m[r], compute_uv=False)
-                if sv[0] <= 0 or sv[-1] <= sv[0] * _SINGULAR:
+                # Scaled to a unit diagonal, so neither units nor row counts decide whether a system is singular.
+                scale = np.sqrt(np.maximum(np.diag(m[r]), 0))
+                if not scale.all():
                     continue
-                sol[r] = np.linalg.solve(m[r], v[r])
+                unit = m[r] / np.outer(scale, scale)
+                sv = np.linalg.svd(unit, compute_uv=False)
+                if sv[-1] <= sv[0] * _SINGULAR:
+                    continue
+                sol[r] = np.linalg.solve(unit, v[r] / scale) / scale
                 sing[r] = False
             res = pdf[keep].copy()
             for k, o in enumerate(out):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from valora.operators.linear import group_moments
-from valora.session import broadcast_if_small, cut_lineage
+from valora.session import BROADCAST_ROW_LIMIT, broadcast_if_small, cut_lineage
 
 
 def lasso_from_moments(sxx: np.ndarray, sxy: np.ndarray, syy: float, n: int, alpha: float):
@@ -116,9 +116,10 @@ def fit_lasso(
 # linear SVR
 
 
-def _svr_aggregates(rows: DataFrame, params: DataFrame, by, p: int, c: float, eps: float, delta: float):
-    """Per (group, trial): smoothed and exact objective, gradient and Hessian."""
+def _svr_aggregates(rows: DataFrame, params: DataFrame, by, p: int, eps: float):
+    """Per (group, trial): smoothed loss, its gradient and its Hessian, for the group's smoothing width."""
     j = rows.join(params, by)
+    delta = F.col("delta")
     f = F.col("b")
     for k in range(p):
         f = f + F.col("x")[k] * F.col("beta")[k]
@@ -131,8 +132,8 @@ def _svr_aggregates(rows: DataFrame, params: DataFrame, by, p: int, c: float, ep
     sgn = F.signum(r)
     feats = [F.col("x")[k] for k in range(p)] + [F.lit(1.0)]
     # Internal names start with "_" so they never clash with the caller's group keys.
-    j = j.select(*by, "trial", h.alias("_h"), F.greatest(m, F.lit(0.0)).alias("_loss"),
-                 (dh * sgn).alias("_grad"), d2.alias("_d2"), *[v.alias(f"_f{k}") for k, v in enumerate(feats)])
+    j = j.select(*by, "trial", h.alias("_h"), F.greatest(m, F.lit(0.0)).alias("_loss"), (dh * sgn).alias("_grad"),
+                 d2.alias("_d2"), *[v.alias(f"_f{k}") for k, v in enumerate(feats)])
     aggs = [F.sum("_h").alias("h"), F.sum("_loss").alias("loss")]
     for k in range(p + 1):
         aggs.append(F.sum(F.col("_grad") * F.col(f"_f{k}")).alias(f"g{k}"))
@@ -148,83 +149,100 @@ def fit_linear_svr(
     target: Column,
     c: float = 1.0,
     epsilon: float = 0.1,
-    deltas: Sequence[float] = (1.0, 0.1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6),
-    newton_steps: int = 12,
+    tolerance: float = 2e-4,
+    max_passes: int = 600,
 ) -> DataFrame:
     """Linear epsilon-insensitive regression per group, intercept unpenalised.
 
     Minimises 0.5 |beta|^2 + C sum max(0, |y - x.beta - b| - epsilon).  The
-    hinge is smoothed quadratically over a width delta that shrinks step by
-    step; each Newton step evaluates several step lengths in the same
-    aggregation.  Returns by, n, intercept, coefs, objective (exact loss).
+    hinge is smoothed quadratically over a width that shrinks once a group is
+    at the smoothed optimum.  Smoothing lowers the loss by at most half the
+    width a row, so a group is done when that bound is below ``tolerance`` of
+    its objective.  Steps are damped Newton steps on standardised features;
+    one aggregation a pass tries several lengths for all groups.  Raises
+    RuntimeError if a group isn't done after ``max_passes``.  Returns by, n,
+    intercept, coefs, objective (exact loss).
     """
     spark = df.sparkSession
     by = list(by)
     p = len(features)
-    rows = df.select(*by, F.array(*[f.cast("double") for f in features]).alias("x"),
+    rows = df.select(*by, *[f.cast("double").alias(f"_x{k}") for k, f in enumerate(features)],
                      target.cast("double").alias("y")).dropna()
-    rows = cut_lineage(rows).cache()
-    stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile(F.col("y"), 0.5).alias("y_med"))
-    info = {tuple(r[k] for k in by): r for r in stats.collect()}
-    keys = list(info)
-    theta = {k: np.concatenate([np.zeros(p), [float(info[k]["y_med"])]]) for k in keys}
-    direction = {k: np.zeros(p + 1) for k in keys}
-    steps = [1.0, 0.5, 0.25, 0.1, 0.03, 0.0]
+    aggs = [a for k in range(p) for a in (F.avg(f"_x{k}").alias(f"m{k}"), F.stddev_pop(f"_x{k}").alias(f"s{k}"))]
+    stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile(F.col("y"), 0.5).alias("y_med"),
+                                  F.stddev_pop("y").alias("y_std"), *aggs)
+    groups = {tuple(r[k] for k in by): _SvrGroup(r, p, c, epsilon, tolerance) for r in stats.collect()}
     key_schema = rows.select(*by).schema
-    pschema = T.StructType(list(key_schema.fields) + [
-        T.StructField("trial", T.IntegerType()),
-        T.StructField("beta", T.ArrayType(T.DoubleType())),
-        T.StructField("b", T.DoubleType()),
-    ])
-    last = None
-    for delta in deltas:
-        for _ in range(newton_steps):
-            recs = []
-            for k in keys:
-                for t, s in enumerate(steps):
-                    th = theta[k] + s * direction[k]
-                    recs.append((*k, t, [float(v) for v in th[:p]], float(th[p])))
-            params = broadcast_if_small(spark.createDataFrame(recs, pschema))
-            agg = {(*[r[b] for b in by], r["trial"]): r for r in _svr_aggregates(rows, params, by, p, c, epsilon, delta).collect()}
-            moved = False
-            last = {}
-            for k in keys:
-                best_t, best_obj = None, None
-                for t, s in enumerate(steps):
-                    a = agg.get((*k, t))
-                    th = theta[k] + s * direction[k]
-                    obj = 0.5 * float(th[:p] @ th[:p]) + c * (a["h"] if a else 0.0)
-                    if best_obj is None or obj < best_obj - 1e-15 * abs(best_obj):
-                        best_t, best_obj = t, obj
-                th = theta[k] + steps[best_t] * direction[k]
-                a = agg.get((*k, best_t))
-                if steps[best_t] != 0.0 and np.linalg.norm(steps[best_t] * direction[k]) > 1e-12 * (1 + np.linalg.norm(th)):
-                    moved = True
-                theta[k] = th
-                g = np.zeros(p + 1)
-                hess = np.zeros((p + 1, p + 1))
-                if a is not None:
-                    for i in range(p + 1):
-                        g[i] = -c * a[f"g{i}"]
-                        for l in range(i, p + 1):
-                            hess[i, l] = hess[l, i] = c * a[f"h{i}_{l}"]
-                    last[k] = 0.5 * float(th[:p] @ th[:p]) + c * a["loss"]
-                g[:p] += th[:p]
-                hess[:p, :p] += np.eye(p)
-                hess[p, p] += 1e-9 * (1.0 + hess[p, p])
-                try:
-                    direction[k] = -np.linalg.solve(hess, g)
-                except np.linalg.LinAlgError:
-                    direction[k] = -g
-            if not moved:
-                break
+    scale_schema = T.StructType([*key_schema.fields, T.StructField("mean", T.ArrayType(T.DoubleType())),
+                                 T.StructField("std", T.ArrayType(T.DoubleType()))])
+    scales = spark.createDataFrame([(*k, g.mean.tolist(), g.std.tolist()) for k, g in groups.items()], scale_schema)
+    rows = rows.join(broadcast_if_small(scales), by).select(
+        *by, F.array(*[(F.col(f"_x{k}") - F.col("mean")[k]) / F.col("std")[k] for k in range(p)]).alias("x"), "y")
+    rows = cut_lineage(rows).cache()
+    pschema = T.StructType([*key_schema.fields, T.StructField("trial", T.IntegerType()),
+                            T.StructField("beta", T.ArrayType(T.DoubleType())), T.StructField("b", T.DoubleType()),
+                            T.StructField("delta", T.DoubleType())])
+    passes = 0
+    while left := {k: g for k, g in groups.items() if not g.done}:
+        passes += 1
+        if passes > max_passes:
+            raise RuntimeError(f"no optimum after {max_passes} passes for {sorted(map(str, left))}")
+        recs = [(*k, t, th[:p].tolist(), float(th[p]), g.delta) for k, g in left.items() for t, th in enumerate(g.trials())]
+        params = spark.createDataFrame(recs, pschema)
+        params = F.broadcast(params) if len(recs) <= BROADCAST_ROW_LIMIT else params
+        found: dict = {k: {} for k in left}
+        for r in _svr_aggregates(rows, params, by, p, epsilon).collect():
+            found[tuple(r[b] for b in by)][r["trial"]] = r
+        for k, g in left.items():
+            g.advance(found[k])
     rows.unpersist()
-    out = [(*k, int(info[k]["n"]), float(theta[k][p]), [float(v) for v in theta[k][:p]], float(last.get(k, np.nan)))
-           for k in keys]
-    schema = T.StructType(list(key_schema.fields) + [
-        T.StructField("n", T.LongType()),
-        T.StructField("intercept", T.DoubleType()),
-        T.StructField("coefs", T.ArrayType(T.DoubleType())),
-        T.StructField("objective", T.DoubleType()),
-    ])
-    return spark.createDataFrame(out, schema)
+    schema = T.StructType([*key_schema.fields, T.StructField("n", T.LongType()), T.StructField("intercept", T.DoubleType()),
+                           T.StructField("coefs", T.ArrayType(T.DoubleType())), T.StructField("objective", T.DoubleType())])
+    return spark.createDataFrame([(*k, *g.result()) for k, g in groups.items()], schema)
+
+
+class _SvrGroup:
+    """Newton iteration of one group: the current point, the next direction and the smoothing width."""
+
+    STEPS = (1.0, 0.5, 0.2, 0.05, 0.01, 1e-3, 0.0)
+
+    def __init__(self, stats, p: int, c: float, epsilon: float, tolerance: float):
+        self.n, self.p, self.c, self.tolerance = int(stats["n"]), p, c, tolerance
+        self.mean = np.array([stats[f"m{k}"] for k in range(p)])
+        std = np.array([stats[f"s{k}"] for k in range(p)])
+        self.std = np.where(std > 1e-12 * (1 + np.abs(self.mean)), std, 1.0)
+        self.point = np.append(np.zeros(p), float(stats["y_med"]))
+        self.direction = np.zeros(p + 1)
+        self.delta = max(float(stats["y_std"]), epsilon, 1e-6)
+        self.damping, self.done, self.objective = 1e-6, False, float("nan")
+
+    def trials(self) -> list[np.ndarray]:
+        return [self.point + s * self.direction for s in (self.STEPS if self.direction.any() else (0.0,))]
+
+    def _penalty(self, point: np.ndarray) -> float:
+        return 0.5 * float(np.sum((point[: self.p] / self.std) ** 2))
+
+    def advance(self, sums: dict) -> None:
+        """Take the best trial, then plan the next step, narrow the smoothing, or finish."""
+        points = self.trials()
+        values = [self._penalty(t) + self.c * sums[i]["h"] for i, t in enumerate(points)]
+        best = int(np.argmin(values))
+        gain = values[-1] - values[best]
+        self.damping = min(self.damping * 10, 1e6) if len(points) > 1 and best == len(points) - 1 else max(self.damping / 5, 1e-9)
+        self.point, a = points[best], sums[best]
+        self.objective = self._penalty(self.point) + self.c * a["loss"]
+        grad = np.array([-self.c * a[f"g{i}"] for i in range(self.p + 1)])
+        hess = np.array([[self.c * a[f"h{min(i, j)}_{max(i, j)}"] for j in range(self.p + 1)] for i in range(self.p + 1)])
+        grad[: self.p] += self.point[: self.p] / self.std**2
+        hess[range(self.p), range(self.p)] += 1 / self.std**2
+        hess += np.eye(self.p + 1) * self.damping * max(1.0, self.c * self.n / self.delta * 1e-3)
+        self.direction = -np.linalg.solve(hess, grad)
+        last = self.c * self.n * self.delta / 2 <= self.tolerance * max(self.objective, 1e-9) or self.delta < 1e-12
+        small = (0.1 * self.tolerance if last else 0.01) * max(values[best], 1e-12)
+        if -grad @ self.direction <= small and gain <= small and self.damping <= 1e-3:
+            self.done = last
+            self.delta /= 8
+
+    def result(self) -> tuple:
+        beta = self.point[: self.p] / self.std
+        return self.n, float(self.point[self.p] - beta @ self.mean), beta.tolist(), self.objective

@@ -35,13 +35,13 @@ def legacy_rows(export: DataFrame, clubs: DataFrame, preset: Preset = DEFAULT) -
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in LEGACY_FEATURES[1:]],
         F.col("fvm").alias("raw_fvm"), "expprice", "expstd",
     )
-    return rows.where((F.col("role") != "A") | (F.col("raw_fvm") >= preset.legacy_attacker_min_fvm))
+    return rows.where(F.col("role").isNull() | (F.col("role") != "A") | (F.col("raw_fvm") >= preset.legacy_attacker_min_fvm))
 
 
 def legacy_long(rows: DataFrame) -> DataFrame:
-    """One row per (legacy row, target) with the target value in ``y``."""
+    """One row per (legacy row with a role, target) with the target value in ``y``."""
     t = F.array(*[F.struct(F.lit(n).alias("target"), F.col(n).cast("double").alias("y")) for n in TARGETS])
-    return rows.select("id", "role", *LEGACY_FEATURES, F.inline(t)).where(F.col("y").isNotNull())
+    return rows.select("id", "role", *LEGACY_FEATURES, F.inline(t)).where(F.col("role").isNotNull() & F.col("y").isNotNull())
 
 
 def _coef_table(fit: DataFrame, p: int) -> DataFrame:

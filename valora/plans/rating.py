@@ -380,17 +380,21 @@ def expected_score(players, panel, lines, curves, candidates, tuning, preset: Pr
 def expected_score_detail(players, panel, lines, curves, candidates, preset: Preset = DEFAULT) -> DataFrame:
     """Expected score of every config with both components; history needs the group's games threshold."""
     params = candidates.select("config", "major", "transform", "w_fvm", "age_mod", "scale")
-    rows = _score_inputs(players, panel, lines, curves, candidates, F.broadcast(params))
-    rows = rows.where(F.col("config").isNotNull())
+    rows = _score_inputs(players, panel, lines, curves, candidates, F.broadcast(params)).where(F.col("config").isNotNull())
     ok = F.col("age").isNotNull() & F.col("grp").isNotNull()
     idx = _index_pred(preset)
     hist = _history(lookup(preset.age_games, F.col("grp")), preset)
-    return rows.select(
+    # A player without a known sub-role has no parameters and no score, but a row in every config.
+    configs = candidates.agg(F.collect_set("config").alias("configs"))
+    unknown = players.where(scoring_group(F.col("role_m")).isNull()).select("id")
+    missing = unknown.join(F.broadcast(configs), F.size("configs") > 0).select(F.explode("configs").alias("config"), "id")
+    none = F.lit(None).cast("double")
+    return missing.select("config", "id", none.alias("index_pred"), none.alias("history"), none.alias("expmf")).unionByName(rows.select(
         "config", "id",
         F.when(ok, idx).alias("index_pred"),
         F.when(ok, hist).alias("history"),
         F.when(ok, round_even(F.col("w_fvm") * idx + (1 - F.col("w_fvm")) * hist, 2)).alias("expmf"),
-    )
+    ))
 
 
 def expected_score_additive(players, panel, lines, curves, candidates, tuning, preset: Preset = DEFAULT) -> DataFrame:
@@ -456,7 +460,7 @@ def check_scores(rated: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
 
 
 def score_distribution(rated: DataFrame) -> DataFrame:
-    rows = rated.where(F.col("expmf").isNotNull())
+    rows = rated.where(F.col("expmf").isNotNull() & F.col("role").isNotNull())
     return rows.groupBy("role").agg(
         F.count(F.lit(1)).cast("long").alias("n"),
         F.avg("expmf").alias("mean"),

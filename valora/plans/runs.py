@@ -83,7 +83,7 @@ def run_prepare(spark: SparkSession, root: str, out: str, preset: Preset = DEFAU
 def run_rating(spark: SparkSession, root: str, out: str, preset: Preset = DEFAULT) -> dict:
     """Tuning report, the selected config's lines refitted on all seasons, age curves and the rated table."""
     p = Pipeline(spark, root, preset)
-    selected = rt.selected_config(p.tuning)
+    selected = p.tuning.select(rt.selected_config(p.tuning).alias("config")).first()[0]
     p.index_lines.where(F.col("config") == selected).write.mode("overwrite").parquet(f"{out}/index_lines")
     p.age_curves.write.mode("overwrite").parquet(f"{out}/age_curves")
     p.rated.write.mode("overwrite").parquet(f"{out}/rated")

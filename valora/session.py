@@ -8,6 +8,7 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest row count a parameter table may have to be broadcast without a shuffle.
 BROADCAST_ROW_LIMIT = 100_000
@@ -21,15 +22,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_csv_table(spark: SparkSession, paths, schema) -> DataFrame:
     """Headed CSV files with a declared schema; a UTF-8 byte-order mark before the header is tolerated.
 
-    ``schema`` is a StructType or DDL string; cells that do not fit their type
-    become null instead of failing the read.
+    ``schema`` is a StructType or DDL string. Columns are taken by their name
+    in the header, in any order; one that is missing is null, and so are cells
+    that do not fit their type.
     """
-    df = (spark.read.option("header", True).option("encoding", "UTF-8").option("mode", "PERMISSIVE")
-          .schema(schema).csv(paths))
-    first = df.columns[0]
-    if first.startswith("\ufeff"):
-        df = df.withColumnRenamed(first, first.lstrip("\ufeff"))
-    return df
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    df = spark.read.option("header", True).option("encoding", "UTF-8").csv(paths)
+    df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
+    return df.select(*[(F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                       for f in fields])
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
