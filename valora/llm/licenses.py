@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,13 +47,15 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, id_c
     known = spark.createDataFrame([(name, text, steps[name]) for name, text in notices.items()], "license string, text string, step int")
     known = known.withColumn("shingles", _shingles(_words("text"))).drop("text")
 
-    # Whoever contains a notice contains its longest word, which leaves few texts to cut into windows.
+    # Whoever contains a notice contains its longest word, which leaves few texts and windows to hash.
     rare = sorted({max(re.findall(r"[^\W_]+", text.lower()), key=len) for text in notices.values()})
-    texts = docs.select(F.col(id_column).alias("id"), F.lower(text_column).alias("text")).where(F.col("text").rlike("|".join(rare)))
+    texts = docs.select(F.col(id_column).alias("id"), F.lower(text_column).alias("text"))
+    texts = texts.where(reduce(lambda a, b: a | b, [F.contains("text", F.lit(word)) for word in rare], F.lit(False)))
     texts = texts.select("id", _words("text").alias("words"), F.explode(F.array(*map(F.lit, sorted(set(steps.values()))))).alias("step"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.col("step"))
     windows = texts.select("id", "step", "words", F.explode(starts).alias("at"))
-    windows = windows.select("id", "step", (F.col("at") - 1).alias("at_word"), _shingles(F.slice("words", F.col("at"), 2 * F.col("step"))).alias("shingles"))
+    windows = windows.select("id", "step", (F.col("at") - 1).alias("at_word"), F.slice("words", F.col("at"), 2 * F.col("step")).alias("words"))
+    windows = windows.where(F.arrays_overlap("words", F.array(*map(F.lit, rare)))).withColumn("shingles", _shingles("words"))
 
     least = min(((sizes[n] - _SHINGLE + 1) / (2 * steps[n] - _SHINGLE + 1) for n in notices), default=1.0)
     bands = math.ceil(math.log(1e-9) / math.log(1 - min(least, 0.999)))
@@ -69,8 +72,9 @@ def _words(text: str) -> Column:
 
 def _shingles(words: Column) -> Column:
     """Hashes of each three words in a row."""
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words) - 2, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
-    return F.zip_with(pairs, F.slice(words, 3, F.greatest(F.size(words) - 2, F.lit(0))), lambda a, b: F.xxhash64(a, b))
+    n = F.greatest(F.size(words) - 2, F.lit(0))
+    pairs = F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.concat_ws(" ", a, b))
+    return F.zip_with(pairs, F.slice(words, 3, n), lambda a, b: F.xxhash64(a, b))
 
 
 def _bands(shingles: str, n: int) -> Column:
