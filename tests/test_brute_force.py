@@ -32,8 +32,9 @@ def test_team_rosters_match_a_row_by_row_walk(spark, data_root):
                 team = {"source_file": f, "team": first, "purchases": 0, "spent": 0, "credits_left": None}
                 want.append(team)
             elif s and FOOTER.match(s):
-                if team is not None and team["credits_left"] is None:
-                    team["credits_left"] = int(FOOTER.match(s).group(1))
+                for above in want:
+                    if above["source_file"] == f and above["credits_left"] is None:
+                        above["credits_left"] = int(FOOTER.match(s).group(1))
             elif reason is None and team is not None:
                 team["purchases"] += 1
                 team["spent"] += price

@@ -70,6 +70,30 @@ def test_redelivery_that_drops_every_purchase_empties_the_file(spark):
     assert state.purchases(spark).count() == 0
 
 
+def test_rows_wait_for_their_header_and_a_stopped_merge_changes_nothing(spark, monkeypatch):
+    # Made-up rows for the test: the header of the file arrives after its data rows.
+    file = "raw/25-26/auction_late_500_25.csv"
+
+    def frame(*rows):
+        return spark.createDataFrame([(file, *r, "2024-08-01 10:00:00") for r in rows], "source_file string, row_no bigint, cells array<string>, t string") \
+            .select("source_file", "row_no", "cells", F.to_timestamp_ntz("t").alias("loaded_at"))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    state = AuctionState(tempfile.mkdtemp(prefix="valora-upsert-"))
+    header = frame((0, ["Role", "Player", "Team", "Cost"]))
+    merge_deliveries(spark, frame((1, ["A", "Striker", "Club", "30"]), (2, ["P", "Keeper", "Club", "4"])), state)
+    assert state.purchases(spark).count() == 0
+    with monkeypatch.context() as patched:
+        patched.setattr(AuctionState, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_deliveries(spark, header, state)
+    assert state.purchases(spark).count() == 0 and state.read(spark, "rows").count() == 2
+    merge_deliveries(spark, header, state)
+    assert sorted((r["name"], r["price"]) for r in state.purchases(spark).collect()) == [("Keeper", 4), ("Striker", 30)]
+
+
 def test_points_from_partial_sums_equal_batch_points(spark, dirty):
     state = AuctionState(tempfile.mkdtemp(prefix="valora-points-"))
     merge_deliveries(spark, spark.read.parquet(f"{dirty}/auction_rows.parquet"), state)

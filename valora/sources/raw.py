@@ -304,13 +304,16 @@ def auction_files(rows: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
     )
 
 
-def auction_layout(rows: DataFrame) -> DataFrame:
+def auction_layout(rows: DataFrame, await_headers: bool = False) -> DataFrame:
     """Per auction file: header row and the position of each purchase field.
 
     ``rows`` holds one row per (source_file, row_no).  A missing header or a
-    header without one of the four fields fails the job when it runs.
+    header without one of the four fields fails the job when it runs.  With
+    ``await_headers``, files without a header are left out: theirs is still
+    to arrive.
     """
-    headers = _require_header(detect_headers(rows, AUCTION_TOKENS), "auction")
+    headers = detect_headers(rows, AUCTION_TOKENS)
+    headers = headers.where(F.col("header_row").isNotNull()) if await_headers else _require_header(headers, "auction")
     cols = []
     for fld, names in AUCTION_FIELDS.items():
         p = F.greatest(*[F.array_position(F.col("columns"), n) for n in names]).cast("int")
@@ -322,7 +325,7 @@ def auction_layout(rows: DataFrame) -> DataFrame:
     return headers.select("source_file", "header_row", "columns", *cols)
 
 
-def auction_data_rows(auction_rows: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
+def auction_data_rows(auction_rows: DataFrame, preset: Preset = DEFAULT, await_headers: bool = False) -> DataFrame:
     """Latest-version rows after each file's header, with raw and cleaned fields.
 
     Columns: source_file, row_no, cells, loaded_at, lineage columns, and
@@ -330,7 +333,7 @@ def auction_data_rows(auction_rows: DataFrame, preset: Preset = DEFAULT) -> Data
     purchase, else null_name, bad_role or bad_price, the first that applies).
     """
     rows = latest_rows(auction_rows)
-    return clean_auction_rows(rows, auction_files(rows, preset), auction_layout(rows), preset)
+    return clean_auction_rows(rows, auction_files(rows, preset), auction_layout(rows, await_headers), preset)
 
 
 def clean_auction_rows(rows: DataFrame, files: DataFrame, layout: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
@@ -357,10 +360,10 @@ def clean_auction_rows(rows: DataFrame, files: DataFrame, layout: DataFrame, pre
     )
 
 
-def purchases_with_order(auction_rows: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
-    """Cleaned purchases keeping ``row_no`` for file-order tie-breaks."""
+def purchases_with_order(auction_rows: DataFrame, preset: Preset = DEFAULT, await_headers: bool = False) -> DataFrame:
+    """Cleaned purchases keeping ``row_no`` for file-order tie-breaks (``await_headers``: see :func:`auction_layout`)."""
     return (
-        auction_data_rows(auction_rows, preset)
+        auction_data_rows(auction_rows, preset, await_headers)
         .where(F.col("reason").isNull())
         .select(*PURCHASE_COLUMNS, "row_no")
     )
@@ -396,12 +399,13 @@ def team_rosters(auction_rows: DataFrame, preset: Preset = DEFAULT, block_rows:
     """Rebuild each team of stacked workbook exports: purchases, spend, credits left.
 
     A team-name row starts a team; its purchases follow until the next team
-    row; the first ``Crediti Residui: N`` footer after it states the credits
-    left.  Finding each row's team is a running "last team row so far" per
-    file.  It runs in two levels so no task holds a whole workbook: rows are
-    cut into blocks of ``block_rows`` row numbers, each block is scanned on
-    its own, and a block that starts inside a team takes that team from a
-    scan over the blocks' last team rows (one row per block).
+    row; the next ``Crediti Residui: N`` footer below it states the credits
+    left, also when another team row comes first.  Finding each row's team is
+    a running "last team row so far" per file, and finding its footer a
+    running "next footer".  Both run in two levels so no task holds a whole
+    workbook: rows are cut into blocks of ``block_rows`` row numbers, each
+    block is scanned on its own, and what a block lacks comes from a scan over
+    the blocks' last team rows and first footers (one row per block).
     """
     from pyspark.sql import Window
 
@@ -422,29 +426,31 @@ def team_rosters(auction_rows: DataFrame, preset: Preset = DEFAULT, block_rows:
         F.when(is_footer, footer.cast("long")).alias("credits"),
         (F.col("reason").isNull()).alias("is_purchase"),
     )
-    in_block = Window.partitionBy("source_file", "block").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        marked.groupBy("source_file", "block").agg(F.max("team_row").alias("last_team"))
-        .select("source_file", "block", F.last("last_team", ignorenulls=True).over(before).alias("carry"))
+    in_block = Window.partitionBy("source_file", "block").orderBy("row_no")
+    blocks = Window.partitionBy("source_file").orderBy("block")
+    ends = marked.groupBy("source_file", "block").agg(
+        F.max("team_row").alias("last_team"),
+        F.min(F.when(F.col("credits").isNotNull(), F.struct("row_no", "credits"))).alias("first_footer"),
+    )
+    carry = ends.select(
+        "source_file", "block",
+        F.last("last_team", ignorenulls=True).over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("team_before"),
+        F.first("first_footer.credits", ignorenulls=True).over(blocks.rowsBetween(1, Window.unboundedFollowing)).alias("credits_after"),
     )
-    owned = marked.withColumn("own", F.last("team_row", ignorenulls=True).over(in_block)) \
-        .join(carry, ["source_file", "block"], "left") \
-        .withColumn("owner", F.coalesce("own", "carry"))
-    teams = owned.where(F.col("team_row").isNotNull()).select("source_file", "team_row", "team_name")
+    owned = marked.select(
+        "*",
+        F.last("team_row", ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("own_team"),
+        F.first("credits", ignorenulls=True).over(in_block.rowsBetween(0, Window.unboundedFollowing)).alias("own_credits"),
+    ).join(carry, ["source_file", "block"], "left").withColumn("owner", F.coalesce("own_team", "team_before"))
+    teams = owned.where(F.col("team_row").isNotNull()).select(
+        "source_file", "team_row", "team_name", F.coalesce("own_credits", "credits_after").alias("credits_left"))
     spend = (
         owned.where(F.col("is_purchase") & F.col("owner").isNotNull())
         .groupBy("source_file", F.col("owner").alias("team_row"))
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("spent"))
     )
-    footers = (
-        owned.where(F.col("credits").isNotNull() & F.col("owner").isNotNull())
-        .groupBy("source_file", F.col("owner").alias("team_row"))
-        .agg(F.min_by("credits", "row_no").alias("credits_left"))
-    )
     return (
         teams.join(spend, ["source_file", "team_row"], "left")
-        .join(footers, ["source_file", "team_row"], "left")
         .select(
             "source_file",
             F.col("team_name").alias("team"),

@@ -1,29 +1,34 @@
 """Incremental auction ingest: an idempotent upsert keyed by (source_file, row_no).
 
-State lives in three Parquet tables under one folder, each partitioned by a
-hash bucket of ``source_file`` so a delivery rewrites only the buckets of its
-own files:
+State lives in three Parquet tables under one folder, each partitioned by
+version and by a hash bucket of ``source_file``, so a delivery writes only the
+buckets of its own files:
 
 * ``rows``: every raw (source_file, row_no) once, in its latest delivery;
 * ``purchases``: the cleaned 9-column purchase record of those rows (plus
-  ``row_no``), recomputed per touched file, since a file's header may arrive
-  in an earlier delivery than its data rows;
+  ``row_no``), recomputed per touched file. A file whose header has not arrived
+  yet has no purchases; its rows wait in ``rows``;
 * ``point_parts``: per file and (role, name_key, auction_season) the price
   sum, purchase count and first purchase, from which the weighted price
   points are rebuilt without rereading purchases.
 
 :func:`merge_deliveries` applies one batch of raw rows.  Re-applying a batch
 changes nothing (the latest version of a key wins either way), so a
-micro-batch replayed after a failure is harmless.  Every write goes first to
-a staging folder and then replaces whole bucket partitions (dynamic partition
-overwrite), so no job reads the files it overwrites; the staging folder of a
-merge is the only folder the module removes.
+micro-batch replayed after a failure is harmless.  A merge never changes or
+deletes files: it writes its buckets as a new version and then names the
+current version of every bucket in one new file under ``commits``.  A stop at
+any point leaves the state as it was before the merge.  Versions that the
+newest commit does not name can be deleted once nothing reads them.  One merge
+may run at a time.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,82 +59,65 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return fs.exists(p)
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove the staging folder this module created in the same merge."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 class AuctionState:
     """The three state tables of one incremental ingest, under ``root``."""
 
+    SCHEMAS = {
+        "rows": "source_file string, row_no bigint, cells array<string>, loaded_at timestamp_ntz",
+        "purchases": "role string, name string, team string, price int, source_file string, source string, "
+                     "league string, auction_season int, format_tag string, row_no bigint",
+        "point_parts": "source_file string, role string, name_key string, auction_season int, price_sum double, "
+                       "purchases bigint, first struct<source_file: string, row_no: bigint, name: string>",
+    }
+
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame | None:
-        p = self.path(name)
-        if not _exists(spark, p):
-            return None
-        return spark.read.parquet(p).where(~F.col("_placeholder")).drop("_placeholder")
+    def versions(self, spark: SparkSession) -> dict[str, str]:
+        """The current version of each bucket, from the newest commit."""
+        fs, folder = _fs_path(spark, self.path("commits"))
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        names = [n for n in names if n.endswith(".json") and not n.startswith(".")]
+        return json.loads(spark.read.text(f"{folder}/{max(names)}", wholetext=True).first()[0]) if names else {}
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """The current rows of one table, with their ``bucket``."""
+        schema = f"{self.SCHEMAS[name]}, version string, bucket int"
+        buckets: dict[str, list[int]] = {}
+        for bucket, version in self.versions(spark).items():
+            buckets.setdefault(version, []).append(int(bucket))
+        if not buckets:
+            return spark.createDataFrame([], schema).drop("version")
+        current = reduce(or_, [(F.col("version") == v) & F.col("bucket").isin(b) for v, b in buckets.items()])
+        paths = [f"{self.path(name)}/version={v}" for v in buckets]
+        return spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths).where(current).drop("version")
+
+    def write(self, df: DataFrame, name: str, version: str) -> DataFrame:
+        """Write one table's buckets of a new version; returns the written rows."""
+        path = f"{self.path(name)}/version={version}"
+        df.write.partitionBy("bucket").parquet(path)
+        return df.sparkSession.read.schema(f"{self.SCHEMAS[name]}, bucket int").parquet(path)
+
+    def commit(self, spark: SparkSession, version: str, touched: list[int]) -> None:
+        """Make ``version`` the current one of the touched buckets, in one step."""
+        text = json.dumps(self.versions(spark) | {str(b): version for b in touched})
+        fs, draft = _fs_path(spark, self.path(f"commits/.{version}"))
+        out = fs.create(draft, False)
+        out.write(bytearray(text.encode()))
+        out.close()
+        if not fs.rename(draft, _fs_path(spark, self.path(f"commits/{version}.json"))[1]):
+            raise OSError(f"cannot commit version {version} under {self.root}")
 
     def purchases(self, spark: SparkSession) -> DataFrame:
         """The current purchase table, in the 9-column record."""
-        df = self.read(spark, "purchases")
-        if df is None:
-            return spark.createDataFrame([], purchase_schema())
-        return df.select(*raw.PURCHASE_COLUMNS)
+        return self.read(spark, "purchases").select(*raw.PURCHASE_COLUMNS)
 
     def price_points(self, spark: SparkSession, season_index: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
         """Weighted price points rebuilt from the per-file partial sums."""
-        parts = self.read(spark, "point_parts")
-        if parts is None:
-            return spark.createDataFrame([], price_point_schema())
-        return points_from_parts(parts, season_index, preset)
-
-
-def purchase_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("role", T.StringType()), T.StructField("name", T.StringType()),
-        T.StructField("team", T.StringType()), T.StructField("price", T.IntegerType()),
-        T.StructField("source_file", T.StringType()), T.StructField("source", T.StringType()),
-        T.StructField("league", T.StringType()), T.StructField("auction_season", T.IntegerType()),
-        T.StructField("format_tag", T.StringType()),
-    ])
-
-
-def price_point_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("role", T.StringType()), T.StructField("name_key", T.StringType()),
-        T.StructField("auction_season", T.IntegerType()), T.StructField("fvm", T.IntegerType()),
-        T.StructField("price", T.DoubleType()), T.StructField("records", T.LongType()),
-        T.StructField("weight", T.DoubleType()), T.StructField("name", T.StringType()),
-    ])
-
-
-def _replace_buckets(spark: SparkSession, df: DataFrame, target: str, staging: str, touched: list[int]) -> None:
-    """Replace the touched bucket partitions of ``target`` with ``df`` (staged first).
-
-    Every touched bucket gets one placeholder row, so a bucket whose rows all
-    disappeared is still overwritten (dynamic overwrite leaves partitions
-    without new rows alone); readers skip placeholders.
-    """
-    marks = spark.createDataFrame([(b,) for b in touched], "bucket int")
-    filler = marks.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != "bucket"],
-        F.col("bucket"), F.lit(True).alias("_placeholder"))
-    full = df.withColumn("_placeholder", F.lit(False)).unionByName(filler)
-    full.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    staged = spark.read.parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target)
+        return points_from_parts(self.read(spark, "point_parts"), season_index, preset)
 
 
 def point_parts(purchases: DataFrame) -> DataFrame:
@@ -172,18 +160,15 @@ def merge_deliveries(spark: SparkSession, batch: DataFrame, state: AuctionState,
     touched = sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
     if not touched:
         return
-    staging = state.path(f"_staging/{uuid.uuid4().hex}")
-    old = state.read(spark, "rows")
-    if old is not None:
-        rows = old.where(F.col("bucket").isin(touched)).unionByName(rows)
-    merged = raw.latest_rows(rows.drop("bucket")).withColumn("bucket", _bucket())
-    _replace_buckets(spark, merged, state.path("rows"), f"{staging}/rows", touched)
-    stored = state.read(spark, "rows").where(F.col("bucket").isin(touched)).drop("bucket")
-    purchases = raw.purchases_with_order(stored, preset).withColumn("bucket", _bucket())
-    _replace_buckets(spark, purchases, state.path("purchases"), f"{staging}/purchases", touched)
-    fresh = state.read(spark, "purchases").where(F.col("bucket").isin(touched))
-    _replace_buckets(spark, point_parts(fresh), state.path("point_parts"), f"{staging}/point_parts", touched)
-    _delete_own(spark, staging)
+    last = max(state.versions(spark).values(), default="0")
+    version = f"{int(last.split('-')[0]) + 1:012d}-{uuid.uuid4().hex[:8]}"
+    stored = state.read(spark, "rows").where(F.col("bucket").isin(touched))
+    merged = raw.latest_rows(stored.unionByName(rows)).withColumn("bucket", _bucket())
+    merged = state.write(merged, "rows", version).drop("bucket")
+    purchases = raw.purchases_with_order(merged, preset, await_headers=True).withColumn("bucket", _bucket())
+    purchases = state.write(purchases, "purchases", version)
+    state.write(point_parts(purchases), "point_parts", version)
+    state.commit(spark, version, touched)
 
 
 def start_ingest(spark: SparkSession, landing: str, state: AuctionState, checkpoint: str,
