@@ -133,9 +133,11 @@ def _candidates(stars: DataFrame, percent: int) -> DataFrame:
     node = lambda s: [F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "sketch", "removed", "added", "excess")]
     apart = (F.col("component_x") != F.col("component_y")) & (_apart("sketch_x", "sketch_y") <= _most_apart(percent))
 
-    x = stars.where("component <> main").select("pivot", *node("x"), F.col("additions").alias("additions_x"), F.explode("additions").alias("addition"))
-    y = stars.select("pivot", *node("y"), "main", F.col("additions").alias("additions_y"), F.explode("additions").alias("addition"))
-    once = F.col("addition") == F.array_min(F.array_intersect("additions_x", "additions_y"))  # a pair meets at each addition it shares
+    # A pair meets at each addition it shares. If one of them is among the first of both nodes, only that one counts.
+    first = lambda s: F.slice("additions", 1, 4).alias(f"first_{s}")
+    x = stars.where("component <> main").select("pivot", *node("x"), first("x"), F.explode("additions").alias("addition"))
+    y = stars.select("pivot", *node("y"), "main", first("y"), F.explode("additions").alias("addition"))
+    once = F.col("addition") == F.coalesce(F.array_min(F.array_intersect("first_x", "first_y")), "addition")
     sharing = x.join(y, ["pivot", "addition"]).where(apart & once & ((F.col("component_y") == F.col("main")) | (F.col("node_x") < F.col("node_y"))))
 
     # Matched by powers of two of r_y - a_y, so that only nodes that lack enough meet.
