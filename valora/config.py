@@ -78,6 +78,7 @@ class Preset:
     age_games: dict = field(default_factory=lambda: dict(AGE_GAMES))
     score_bounds: dict = field(default_factory=lambda: dict(SCORE_BOUNDS))
     # pricing
+    auction_seasons: tuple[int, ...] | None = None  # the auctions to load; all if None
     recency_weight: float = 0.7
     min_count: int = 8
     fvm_floor: dict = field(default_factory=lambda: dict(FVM_FLOOR))

@@ -7,6 +7,8 @@ results and reports of the end-to-end stages.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from valora.plans import legacy as lg
 from valora.plans import pricing as pr
 from valora.plans import profile as pf
 from valora.plans import rating as rt
+from valora.plans import reports
+from valora.plans.names import name_match_report as missing_names
 from valora.plans.pipeline import Pipeline
 from valora.sources import raw
 from valora.streaming.auctions import AuctionState, merge_deliveries, state_folder
@@ -470,6 +474,83 @@ def cross_validate(spark: SparkSession, root: str, preset: Preset = DEFAULT) ->
     return lg.cross_validate(_p(spark, root, preset).legacy_long)
 
 
+def cross_validate_lasso(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:
+    """Repeated ten-fold error of the archived L1 price model on players it wasn't fitted to."""
+    return lg.cross_validate_lasso(_p(spark, root, preset).legacy_long, preset=preset)
+
+
+# ---------------------------------------------------------------- reviews and reports
+
+def league_sanity_report(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:
+    """Leagues whose prices don't follow what others pay, to look at before their purchases train a model."""
+    return pr.league_sanity_report(_p(spark, root, preset).auctions)
+
+
+def name_match_report(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:
+    """Bought players missing from their season's price list, with the most similar listed names."""
+    p = _p(spark, root, preset)
+    return missing_names(p.auctions, p.price_lists)
+
+
+def price_models_by_auction(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:
+    """Price models trained on the newest auction, the one before it, or both."""
+    return pr.models_by_auction(_p(spark, root, preset).price_points, preset)
+
+
+def price_from_stored_models(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:
+    """Train and store the price models, then price the season's revised list with the stored ones."""
+    p = _p(spark, root, preset)
+    path = state_folder(spark, "price-models")
+    pr.store_price_models(p.price_models, preset.current_season, path)
+    revised = raw.ingest_price_lists(raw.revised_list_rows(p.table("price_list_rows"), preset.current_season))
+    return pr.price_revised_list(revised, p.roster, *pr.load_price_models(spark, preset.current_season, path), preset)
+
+
+def replay_season(spark: SparkSession, root: str, preset: Preset = DEFAULT, season: int | None = None) -> DataFrame:
+    """Rate and price the players of a past season (by default the last) from earlier data only, next to what happened."""
+    season = preset.current_season - 1 if season is None else season
+    now = _p(spark, root, preset)
+    then = Pipeline(spark, root, replace(preset, current_season=season), {
+        "season_stats_rows": raw.stats_before(now.table("season_stats_rows"), season),
+        "auction_rows": raw.auctions_before(now.table("auction_rows"), season)})
+    happened = now.season_stats.where(F.col("season") == season).select("id", "pg", "mf")
+    paid = now.mean_prices.where(F.col("auction_season") == season).select("role", "name_key", F.col("price").alias("obs_price"))
+    predicted = then.export.select("id", "expmf", "myrating", "expprice", "expstd")
+    return then.roster.select("id", "role", "name", "name_key", "fvm").join(predicted, "id").join(happened, "id", "left") \
+        .join(paid, ["role", "name_key"], "left").select(
+            "id", "role", "name", "fvm", "expmf", "myrating", "expprice", "expstd", "pg", "mf", "obs_price")
+
+
+def tuning_report(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:
+    """The tuning stage's report as one nested JSON document."""
+    p = _p(spark, root, preset)
+    detail = rt.expected_score_detail(p.players, p.panel, p.index_lines, p.age_curves, p.candidates, preset)
+    scores = detail.where(F.col("config") == rt.selected_config(p.tuning)).join(p.players.select("id", "role"), "id")
+    return reports.tuning_report(spark, p.season_rank, p.available_seasons, p.candidates, p.tuning, p.validation, p.index_lines,
+                                 rt.score_distribution(scores))
+
+
+def stage_reports(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:
+    """The reports of the prepare, rate, train and export stages as one table of figures."""
+    p = _p(spark, root, preset)
+    bounds = [f(c).alias(f"{c}_{f.__name__}") for c in ("expprice", "expstd") for f in (F.min, F.max)]
+    parts = [
+        reports.figures("prepare", "check_roster", rt.check_roster(p.players)),
+        reports.figures("rate", "check_scores", rt.check_scores(p.rated, preset), "role"),
+        reports.figures("train", "compare_to_baseline", pr.compare_to_baseline(p.price_points, p.mean_model), "role"),
+        reports.figures("train", "season_drift", pr.season_drift(p.mean_prices, p.price_lists, preset), "role"),
+        reports.figures("train", "std_fit_error", pr.std_fit_error(p.std_bins, p.std_model), "role"),
+        reports.figures("train", "check_prediction_range", pr.check_prediction_range(p.price_points, p.mean_model, p.std_model, preset), "role"),
+        reports.figures("train", "price_points", p.price_points.agg(F.count("*").alias("rows"))),
+        reports.figures("export", "check_export", ex.check_export(p.export), "check"),
+        reports.figures("export", "price_players", p.export.agg(F.count("*").alias("rows"), *bounds)),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # ---------------------------------------------------------------- incremental auction loads
 
 def auctions_redelivery_upsert(spark: SparkSession, root: str, preset: Preset = DEFAULT, cutoff=None) -> DataFrame:

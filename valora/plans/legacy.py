@@ -10,6 +10,8 @@ calibration reduces the target players to per-role sums of products, so the
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ from valora.functions.columns import games_weight, lookup, pearson, poly_value,
 from valora.operators.linear import fit_least_squares, fit_polynomial, solve_symmetric
 from valora.operators.sparse import fit_lasso as lasso_fit
 from valora.operators.sparse import fit_linear_svr as svr_fit
+from valora.operators.sparse import lasso_from_moments
 from valora.plans.rating import major_of, scoring_group
 
 LEGACY_FEATURES = ("squad", "price", "myrating", "regularness", "fvm")
@@ -152,6 +155,56 @@ def cross_validate(long: DataFrame, folds: int = 10, repeats: int = 8, seed: int
     return out[0].unionByName(out[1])
 
 
+def cross_validate_lasso(long: DataFrame, folds: int = 10, repeats: int = 8, preset: Preset = DEFAULT, block_ids: int = 4096) -> DataFrame:
+    """Repeated k-fold error of the L1 price model: role, target, n, mse_mean and mse_std over all folds.
+
+    Groups with fewer rows than folds are left out.
+    Player i of a group, by id, is in fold (i + r * (i // folds)) % folds of
+    repeat r, which depends on i modulo folds**2 only.  Rows are therefore
+    reduced once to sums for each such remainder; each fold's training sums
+    and error follow from these.  Positions are counted in blocks of ids, so
+    no task sorts a whole group.
+    """
+    by, cells, p = ["role", "target"], folds * folds, len(LEGACY_FEATURES)
+    rows = long.withColumn("block", F.floor(F.col("id") / block_ids))
+    blocks = rows.groupBy(*by, "block").agg(F.count(F.lit(1)).alias("size"))
+    earlier = Window.partitionBy(*by).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*by, "block", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy(*by, "block").orderBy("id")) - 1
+    means = long.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), *[F.avg(c).alias(f"m{k}") for k, c in enumerate([*LEGACY_FEATURES, "y"])])
+    means = means.where(F.col("rows") >= folds).drop("rows")
+    rows = rows.withColumn("place", place).join(blocks, [*by, "block"]).join(F.broadcast(means), by)  # two means a role
+    z = [F.col(c) - F.col(f"m{k}") for k, c in enumerate([*LEGACY_FEATURES, "y"])] + [F.lit(1.0)]
+    sums = rows.groupBy(*by, ((F.col("place") + F.col("before")) % cells).cast("int").alias("cell")).agg(
+        *[F.sum(z[j] * z[k]).alias(f"s{j}_{k}") for j in range(p + 2) for k in range(j, p + 2)])
+    alpha = preset.legacy_alpha
+
+    def errors(pdf: pd.DataFrame) -> pd.DataFrame:
+        role, target = pdf["role"].iloc[0], pdf["target"].iloc[0]
+        used = [LEGACY_FEATURES.index(c) for c in LASSO_FEATURES.get(role, SHORT_FEATURES)]
+        moments = np.zeros((cells, p + 2, p + 2))
+        for j in range(p + 2):
+            for k in range(j, p + 2):
+                moments[pdf["cell"], j, k] = moments[pdf["cell"], k, j] = pdf[f"s{j}_{k}"]
+        total, found, cell = moments.sum(0), [], np.arange(cells)
+        for r in range(repeats):
+            for fold in range(folds):
+                test = moments[(cell + r * (cell // folds)) % folds == fold].sum(0)
+                train = total - test
+                n = train[-1, -1]
+                mean = train[-1] / n
+                centred = train - n * np.outer(mean, mean)
+                beta, _ = lasso_from_moments(centred[np.ix_(used, used)], centred[used, p], centred[p, p], int(n), alpha)
+                residual = np.zeros(p + 2)  # y - x.beta - intercept, as weights of the columns
+                residual[used], residual[p] = -beta, 1.0
+                residual[-1] = -(mean[p] - beta @ mean[used])
+                found.append(max(residual @ test @ residual, 0.0) / test[-1, -1])
+        return pd.DataFrame({"role": [role], "target": [target], "n": [round(total[-1, -1])], "mse_mean": [np.mean(found)], "mse_std": [np.std(found)]})
+
+    # A group has one row for each remainder, whatever its size.
+    return sums.groupBy(*by).applyInPandas(errors, "role string, target string, n long, mse_mean double, mse_std double")
+
+
 # ----------------------------------------------------------------------------------------------
 # calibration
 

@@ -108,8 +108,11 @@ class Pipeline:
 
     @cached_property
     def purchases(self) -> DataFrame:
-        """Cleaned purchases with row_no (file order)."""
-        return self.keep(raw.purchases_with_order(self.table("auction_rows"), self.preset))
+        """Cleaned purchases of the auctions to load, with row_no (file order)."""
+        rows = raw.purchases_with_order(self.table("auction_rows"), self.preset)
+        if self.preset.auction_seasons is not None:
+            rows = rows.where(F.col("auction_season").isin(*self.preset.auction_seasons))
+        return self.keep(rows)
 
     @cached_property
     def auctions(self) -> DataFrame:

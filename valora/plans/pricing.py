@@ -8,7 +8,7 @@ moments-based ridge of :mod:`valora.operators.linear`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valora.config import DEFAULT, ERROR_BAND_EDGES, ERROR_BAND_LABELS, Preset
@@ -349,3 +349,65 @@ def standardize_features(points: DataFrame) -> DataFrame:
         *POINT_KEYS, ((sq - F.col("ms")) / one("ss")).alias("z_sqrt"),
         ((F.col("fvm") - F.col("ml")) / one("sl")).alias("z_lin"),
     )
+
+
+def models_by_auction(points: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
+    """Price models of the newest auction (``current``), of the one before (``prior``) and of ``both``.
+
+    A point weighs by its season alone, also where one season is fitted on its own.
+    """
+    newest = preset.current_season - 1
+    points = points.withColumn("weight", F.when(F.col("auction_season") == newest, F.lit(1.0)).otherwise(F.lit(preset.recency_weight)))
+    out = None
+    for choice, seasons in (("current", (newest,)), ("prior", (newest - 1,)), ("both", (newest, newest - 1))):
+        own = points.where(F.col("auction_season").isin(*seasons))
+        models = train_price_models(price_mean_model(own, preset), price_std_model(std_bins(own, preset), preset))
+        models = models.select(F.lit(choice).alias("choice"), "*")
+        out = models if out is None else out.unionByName(models)
+    return out
+
+
+def store_price_models(models: DataFrame, season: int, path: str) -> None:
+    """Write a coefficient table under its target season, one folder a season and role."""
+    models.withColumn("season", F.lit(season)).write.mode("overwrite").partitionBy("season", "role").parquet(path)
+
+
+def load_price_models(spark: SparkSession, season: int, path: str) -> tuple[DataFrame, DataFrame]:
+    """The stored mean and spread models of a season; an error if it has none."""
+    stored = spark.read.parquet(path).where(F.col("season") == season).drop("season")
+    if stored.isEmpty():
+        raise LookupError(f"no price models of season {season} in {path}")
+    return models_from_table(stored)
+
+
+def price_revised_list(revised: DataFrame, own: DataFrame, mean_m: DataFrame, std_m: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
+    """Prices of a revised price list, next to the index and price from the season's own list."""
+    before = own.select("id", F.col("fvm").alias("fvm_before")).join(
+        predict_price(own, mean_m, std_m, preset).select("id", F.col("expprice").alias("expprice_before")), "id")
+    return revised.select("id", "role", "name", "fvm").join(predict_price(revised, mean_m, std_m, preset), "id").join(before, "id", "left")
+
+
+def league_sanity_report(purchases: DataFrame, least_purchases: int = 8) -> DataFrame:
+    """How each league's prices follow those that other leagues pay for the same players.
+
+    Prices count as shares of a team's credits.  Purchases are reduced to one
+    row per player and league first; ratio and correlation follow from sums.
+    """
+    player = ["auction_season", "role", "name_key"]
+    share = F.try_divide(F.col("price").cast("double"), F.split("format_tag", "_")[0].try_cast("double"))
+    sums = with_name_key(purchases).withColumn("share", share).groupBy(*player, "league").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("share").alias("s"), F.sum(F.col("share") * F.col("share")).alias("ss"),
+        F.min("share").alias("low"), F.max("share").alias("high"))
+    total = sums.groupBy(*player).agg(F.sum("n").alias("all_n"), F.sum("s").alias("all_s"))
+    others = F.col("all_n") - F.col("n")
+    rows = sums.join(total, player).withColumn("m", F.when(others >= least_purchases, (F.col("all_s") - F.col("s")) / others))
+    known = lambda c: F.sum(F.when(F.col("m").isNotNull(), c))
+    n, m = F.col("n"), F.col("m")
+    out = rows.groupBy("auction_season", "league").agg(
+        F.sum("n").cast("long").alias("purchases"), F.coalesce(known(n), F.lit(0)).cast("long").alias("compared"),
+        known(F.col("s")).alias("x"), known(F.col("ss")).alias("xx"), F.sum(n * m).alias("y"), F.sum(n * m * m).alias("yy"), F.sum(F.col("s") * m).alias("xy"),
+        (F.max(F.when(m.isNotNull(), F.col("high"))) > F.min(F.when(m.isNotNull(), F.col("low")))).alias("x_varies"), (F.max("m") > F.min("m")).alias("y_varies"))
+    k = F.col("compared")
+    corr = (k * F.col("xy") - F.col("x") * F.col("y")) / F.sqrt((k * F.col("xx") - F.col("x") * F.col("x")) * (k * F.col("yy") - F.col("y") * F.col("y")))
+    return out.select("auction_season", "league", "purchases", "compared", F.try_divide("x", "y").alias("spend_ratio"),
+                      F.when(F.col("x_varies") & F.col("y_varies"), corr).alias("price_corr"))

@@ -99,12 +99,10 @@ def run_rating(spark: SparkSession, root: str, out: str, preset: Preset = DEFAUL
 
 
 def run_price_models(spark: SparkSession, root: str, out: str, preset: Preset = DEFAULT) -> dict:
-    """Per-role price mean and spread models, stored by training season, with the validation report."""
+    """Per-role price mean and spread models, stored by target season and role, with the validation report."""
     p = Pipeline(spark, root, preset)
     gate = require(pf.check_auctions(p.auctions, preset), "check_auctions")
-    season = p.purchases.agg(F.max("auction_season")).scalar()
-    (p.price_models.withColumn("season", F.lit(season).cast("int"))
-     .write.mode("overwrite").partitionBy("season").parquet(f"{out}/price_models"))
+    pr.store_price_models(p.price_models, preset.current_season, f"{out}/price_models")
     report = {
         "check_auctions": gate,
         "pairing": _records(pr.pairing_report(p.purchases, p.season_index)),
@@ -119,8 +117,13 @@ def run_price_models(spark: SparkSession, root: str, out: str, preset: Preset =
 
 
 def run_export(spark: SparkSession, root: str, out: str, preset: Preset = DEFAULT) -> dict:
-    """The 14-column player table as CSV with a header, written only when its contract checks pass."""
+    """The 14-column player table as CSV with a header, written only when its contract checks pass.
+
+    Prices come from the models that :func:`run_price_models` stored under
+    ``out`` for the current season; without them the run fails.
+    """
     p = Pipeline(spark, root, preset)
+    p.mean_model, p.std_model = pr.load_price_models(spark, preset.current_season, f"{out}/price_models")
     gate = require(ex.check_export(p.export), "check_export")
     p.export.write.mode("overwrite").csv(f"{out}/export", header=True)
     report = {"check_export": gate, "top_fvm_players": _records(ex.top_fvm_players(p.export))}

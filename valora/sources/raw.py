@@ -209,6 +209,22 @@ def price_list_drop_report(price_list_rows: DataFrame) -> DataFrame:
     return dropped.unionByName(dup)
 
 
+def revised_list_rows(price_list_rows: DataFrame, season: int) -> DataFrame:
+    """The sheet rows of a season's revised price list."""
+    return price_list_rows.where(_basename().rlike(rf"^price_list_rev_{season}_\d{{2}}\.xlsx$"))
+
+
+def stats_before(season_stats_rows: DataFrame, season: int) -> DataFrame:
+    """The statistics rows of the seasons before one."""
+    return season_stats_rows.where(F.regexp_extract(_basename(), STATS_FILE, 1).try_cast("int") < season)
+
+
+def auctions_before(auction_rows: DataFrame, season: int) -> DataFrame:
+    """The rows of the auctions before a season's own; their folder is named for the season after the auction."""
+    folder = F.regexp_extract("source_file", SEASON_FOLDER, 1).try_cast("int")
+    return auction_rows.where(F.lit(2000) + folder - 1 < season)
+
+
 def load_season_index(price_lists: DataFrame) -> DataFrame:
     """Season-by-name market index: one row per (season, role, name_key, fvm).
 
