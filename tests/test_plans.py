@@ -25,3 +25,13 @@ def test_statistics_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(jobs.season_rank(spark, os.path.join(data_root, "sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("ReadSchema: struct<source_file:string>" in s for s in scans), scans
+
+
+def test_fits_do_not_shuffle_rows_by_group(spark):
+    from pyspark.sql import functions as F
+
+    from valora.operators.linear import fit_least_squares
+
+    rows = spark.range(100).select((F.col("id") % 4).alias("role"), F.col("id").alias("x"), (F.col("id") * 2).alias("y"))
+    plan = fit_least_squares(rows, ["role"], [F.col("x")], F.col("y"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Aggregate [role") == 1

@@ -3,9 +3,10 @@
 All linear fits (weighted lines, polynomials, multi-feature least squares and
 both ridge flavours) share one plan:
 
-1. a per-group aggregation of weighted means (partial aggregation makes it
-   one small row per group and absorbs hot groups before the shuffle);
-2. the rows, centred on their group means, reduced to cross-products;
+1. one mean per column over all rows, as a common centre;
+2. a per-group aggregation of sums and cross-products around that centre
+   (partial aggregation makes it one small row per group, so neither rows nor
+   hot groups are shuffled), moved to each group's own means by algebra;
 3. the small normal equations solved on the one-row-per-group table: in
    closed form as column expressions for one or two unknowns (every
    production fit), with NumPy in a pandas task for wider systems.
@@ -52,28 +53,32 @@ def group_moments(
         *by, *[f.cast("double").alias(n) for f, n in zip(features, xs)],
         target.cast("double").alias("y"), w.cast("double").alias("w"),
     ).dropna(subset=[*xs, "y", "w"])
-    means = base.groupBy(*by).agg(
+    names = [*xs, "y"]
+    centre = base.agg(F.struct(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in names])).scalar()
+    z = {c: f"z{c}" for c in names}
+    rows = base.select("*", *[(F.col(c) - centre[c]).alias(z[c]) for c in names])
+    pairs = [(names[j], names[k]) for j in range(p + 1) for k in range(j, p + 1)]
+    sums = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("w").alias("wsum"),
-        *[F.try_divide(F.sum(F.col("w") * F.col(x)), F.sum("w")).alias(f"m{x}") for x in xs],
-        F.try_divide(F.sum(F.col("w") * F.col("y")), F.sum("w")).alias("my"),
+        *[F.try_divide(F.sum(F.col("w") * F.col(z[c])), F.sum("w")).alias(f"d{c}") for c in names],
         *[F.avg(x).alias(f"u{x}") for x in xs],
         *[F.var_pop(x).alias(f"v{x}") for x in xs],
-        *[F.min(x).alias(f"{x}min") for x in xs],
-        *[F.max(x).alias(f"{x}max") for x in xs],
+        *[F.min(c).alias(f"{c}min") for c in names],
+        *[F.max(c).alias(f"{c}max") for c in names],
+        *[F.sum(F.col("w") * F.col(z[i]) * F.col(z[j])).alias(f"p{i}_{j}") for i, j in pairs],
     )
-    centred = base.join(means.select(*by, *[f"m{x}" for x in xs], "my"), by).select(
-        *by, "w", *[(F.col(x) - F.col(f"m{x}")).alias(f"z{k}") for k, x in enumerate(xs)],
-        (F.col("y") - F.col("my")).alias("e"),
-    )
-    prods = []
-    for j in range(p):
-        for k in range(j, p):
-            prods.append(F.sum(F.col("w") * F.col(f"z{j}") * F.col(f"z{k}")).alias(f"sxx{j}_{k}"))
-        prods.append(F.sum(F.col("w") * F.col(f"z{j}") * F.col("e")).alias(f"sxy{j}"))
-    prods.append(F.sum(F.col("w") * F.col("e") * F.col("e")).alias("syy"))
-    cross = centred.groupBy(*by).agg(*prods)
-    return means.join(cross, by)
+
+    def product(i: str, j: str) -> Column:
+        """Cross-product around the group's own means; exactly 0 where one of the two is constant."""
+        varies = (F.col(f"{i}min") < F.col(f"{i}max")) & (F.col(f"{j}min") < F.col(f"{j}max"))
+        own = F.col(f"p{i}_{j}") - F.col("wsum") * F.col(f"d{i}") * F.col(f"d{j}")
+        return F.when(varies, F.greatest(own, F.lit(0.0)) if i == j else own).otherwise(F.lit(0.0))
+
+    label = {**{(xs[j], xs[k]): f"sxx{j}_{k}" for j in range(p) for k in range(j, p)}, **{(x, "y"): f"sxy{k}" for k, x in enumerate(xs)}, ("y", "y"): "syy"}
+    return sums.select(
+        *by, "n", "wsum", *[(centre[c] + F.col(f"d{c}")).alias(f"m{c}") for c in names], *[f"{m}{x}" for m in "uv" for x in xs],
+        *[f"{x}{end}" for end in ("min", "max") for x in xs], *[product(*pair).alias(label[pair]) for pair in pairs])
 
 
 def solve_symmetric(df: DataFrame, a: Sequence[Sequence[Column]], b: Sequence[Column], out: Sequence[str]) -> DataFrame:
@@ -201,7 +206,7 @@ def fit_polynomial(
 ) -> DataFrame:
     """Least-squares polynomial per group: by, n, singular, c0..c{degree} in powers of raw x.
 
-    Powers are taken of x minus its group mean and converted back, which
+    Powers are taken of x minus its overall mean and converted back, which
     keeps the normal equations well conditioned.  Groups with fewer than
     degree + 1 distinct x are ``singular`` with null coefficients.
     """
@@ -211,14 +216,12 @@ def fit_polynomial(
     data = df.select(*by, x.cast("double").alias("_x"), y.cast("double").alias("_y"),
                      (weight if weight is not None else F.lit(1.0)).cast("double").alias("_w"))
     data = data.dropna(subset=["_x", "_y", "_w"])
-    centre = data.groupBy(*by).agg(F.avg("_x").alias("_shift"))
-    data = data.join(centre, by)
-    z = F.col("_x") - F.col("_shift")
+    s = data.agg(F.coalesce(F.avg("_x"), F.lit(0.0))).scalar()
+    z = F.col("_x") - s
     feats = [z if k == 1 else F.pow(z, float(k)) for k in range(1, degree + 1)]
-    fit = fit_least_squares(data, by, feats, F.col("_y"), F.col("_w")).join(centre, by)
+    fit = fit_least_squares(data, by, feats, F.col("_y"), F.col("_w"))
     # p(x) = sum_k a_k (x - s)^k, expanded with binomial coefficients.
     a = [F.col("intercept")] + [F.col(f"b{k - 1}") for k in range(1, degree + 1)]
-    s = F.col("_shift")
     coefs = []
     for j in range(degree + 1):
         acc = None
