@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 from helpers import components, lower_ascii
 
-from valora.llm.near_duplicates import near_duplicates
+from valora.llm.near_duplicates import _other_pivots, near_duplicates
 from valora.llm.signatures import super_minhash
 from valora.llm.words import mix
 
@@ -42,6 +42,22 @@ def test_components_equal_those_of_all_pairs(spark):
         assert got == brute_force(rows, shingle, 80)
 
 
+def test_cut_copies_meet_copies_with_another_ending(spark):
+    rows = []
+    for f in range(40):
+        base = [f"b{f}.{i}" for i in range(1001)]
+        rows += [base, *(base[:-1] + [f"end{i}"] for i in range(3)), base[:816], base[:881] + [f"n{f}.{i}" for i in range(120)]]
+    rows = [(i, " ".join(words)) for i, words in enumerate(rows)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), shingle=2).collect()
+    assert {r.id: r.component_id for r in got} == {i: i - i % 6 for i, _ in rows}
+
+
+def test_nodes_meet_all_pivots_in_other_components(spark):
+    near = spark.createDataFrame([(1, [(3, 5), (4, 6), (9, 7)]), (2, [(3, 5)])], "a long, pivots array<struct<apart:long,b:long>>")
+    found = spark.createDataFrame([(1, 1), (5, 1), (7, 1)], "id long, component long")
+    assert [tuple(r) for r in _other_pivots(near, found).collect()] == [(1, 6)]
+
+
 def test_empty_table_and_rows_without_id(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (9, "a b c d e f")], "doc_id long, text string")

@@ -4,7 +4,8 @@
    signature. Documents with equal sets collapse to one representative before anything is compared.
 2. Representatives that share a band key are candidates. Each is first compared with the closest of its buckets'
    pivots, which joins nearly all members of a group of copies at the cost of one comparison each.
-3. What is still apart within a bucket is described by its difference from the pivot. Two sets of which one isn't
+3. Nodes that are still apart from another pivot of their buckets are compared with it too. What is apart within a
+   bucket of three or more is described by its difference from the pivot. Two sets of which one isn't
    similar to the pivot can only be similar to each other if they share additions to it, or if one lacks much of it
    (see `_candidates`), so a group of copies with outliers doesn't have to be compared pair by pair.
 
@@ -54,11 +55,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = settle(texts.join(sketches, texts.id == sketches.node).select("node", "sketch", "text")
                   .mapInArrow(_sets(shingle), "node long, sketch array<long>, shingles binary"))
 
-    links = settle(_confirmed(_closest_pivots(members, sets, percent), sets, percent))
+    near = settle(_near_pivots(members, sets, percent))
+    links = settle(_confirmed(near.select("a", F.col("pivots")[0]["b"].alias("b")), sets, percent))
     found = connected_components(links)
     stars = settle(_differences(_open_stars(members, found), sets, percent))
     more = stars.where((F.col("excess") <= 0) & (F.col("node") != F.col("pivot"))).select("node", "pivot")
-    more = more.union(_confirmed(_candidates(stars, percent), sets, percent))
+    more = more.union(_confirmed(_candidates(stars, percent).union(_other_pivots(near, found)), sets, percent))
     found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     classes = nodes.select("digest", "node").join(found, F.col("node") == F.col("id"), "left")
@@ -77,12 +79,20 @@ def _members(nodes: DataFrame) -> DataFrame:
     return settle(members.drop("n").join(central.groupBy("bucket").agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("pivot")), "bucket"))
 
 
-def _closest_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Each node with the pivot, among those of its buckets, that its sketch is closest to."""
+def _near_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each node `a` with those `pivots` (apart, b) of its buckets that its sketch allows to be similar, closest first."""
     a, b = sets.select(F.col("node").alias("a"), F.col("sketch").alias("sa")), sets.select(F.col("node").alias("b"), F.col("sketch").alias("sb"))
     pairs = members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     pairs = pairs.join(a, "a").join(b, "b").withColumn("apart", _apart("sa", "sb"))
-    return pairs.where(F.col("apart") <= _most_apart(percent)).groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    return pairs.where(F.col("apart") <= _most_apart(percent)).groupBy("a").agg(F.sort_array(F.collect_list(F.struct("apart", "b"))).alias("pivots"))
+
+
+def _other_pivots(near: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs of a node and a pivot other than its closest that are in different components."""
+    pairs = near.where(F.size("pivots") > 1).select("a", F.explode(F.slice("pivots", 2, BANDS)["b"]).alias("b"))
+    for side in ("a", "b"):
+        pairs = pairs.join(found.select(F.col("id").alias(side), F.col("component").alias(f"component_{side}")), side, "left")
+    return pairs.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
 
 
 def _open_stars(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -128,8 +138,8 @@ def _candidates(stars: DataFrame, percent: int) -> DataFrame:
 
     Let x not be similar to the pivot c. If x and y share no shingle outside c, then y can only be similar to x by
     lacking what x lacks of c: with t the least similarity, r shingles removed from c and a added to it, similarity
-    needs (1 + t) * min(r_x, r_y) >= excess_x + r_y + t * a_y, and so r_y - a_y >= excess_x / t. All other similar
-    pairs share an addition."""
+    needs (1 + t) * min(r_x, r_y) >= excess_x + r_y + t * a_y, and so excess_x / t <= r_y - a_y <= (1 + t) * r_x -
+    excess_x. All other similar pairs share an addition."""
     node = lambda s: [F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "sketch", "removed", "added", "excess")]
     apart = (F.col("component_x") != F.col("component_y")) & (_apart("sketch_x", "sketch_y") <= _most_apart(percent))
 
@@ -142,9 +152,9 @@ def _candidates(stars: DataFrame, percent: int) -> DataFrame:
 
     # Matched by powers of two of r_y - a_y, so that only nodes that lack enough meet.
     power = lambda c: F.floor(F.log2(F.greatest(c, F.lit(1)))).cast("int")
-    least = F.ceil(F.col("excess") / percent)
-    x = stars.where("excess > 0").withColumn("least", least).where("least <= removed").select(
-        "pivot", *node("x"), "least", F.explode(F.sequence(power(F.col("least")), power(F.col("removed")))).alias("power"))
+    least, most = F.ceil(F.col("excess") / percent), F.floor(((100 + percent) * F.col("removed") - F.col("excess")) / 100)
+    x = stars.where("excess > 0").withColumns({"least": least, "most": most}).where("least <= removed").select(
+        "pivot", *node("x"), F.explode(F.sequence(power(F.col("least")), power(F.col("most")))).alias("power"))
     y = stars.where("removed > added").select("pivot", *node("y"), power(F.col("removed") - F.col("added")).alias("power"))
     lacking = x.join(y, ["pivot", "power"]).where(apart & (
         (100 + percent) * F.least("removed_x", "removed_y") >= F.col("excess_x") + 100 * F.col("removed_y") + percent * F.col("added_y")))
