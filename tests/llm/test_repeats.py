@@ -49,6 +49,23 @@ def test_passages_equal_those_of_a_search_for_all_windows(spark):
     assert got == brute_force(docs, 50)
 
 
+def test_longer_passages_around_a_frequent_phrase_are_found(spark):
+    rng, docs = random.Random(5), {}
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    phrases = [words(n) for n in (33, 40, 48)]
+    longer = [words(a) + p + words(b) for p in phrases for a, b in ((10, 10), (17, 3), (0, 18), (25, 40))]
+    for i in range(150):
+        docs[i] = words(20)
+        for p in rng.sample(phrases, 2) + rng.sample(longer, rng.randrange(3)):
+            docs[i] += p + words(rng.randrange(1, 30))
+    alone = words(40)  # twice in two texts, with the same surroundings only once
+    around = words(10) + alone + words(10)
+    docs[200], docs[201] = alone + words(30) + around, words(5) + alone + words(40) + around
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string").repartition(6)
+    got = {r.id: [covered(r.spans), covered(r.later_spans)] for r in repeated_passages(frame).collect()}
+    assert got == brute_force(docs, 50)
+
+
 def test_all_copies_of_a_frequent_passage_are_found(spark):
     rng = random.Random(8)
     passage = " ".join(f"p{i}" for i in range(70))
