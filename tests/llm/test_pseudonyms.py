@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from valora.llm.pseudonyms import Pseudonymizer, _luhn, _mod97, pseudonymize
+from valora.llm.pseudonyms import _FOUND, Pseudonymizer, _luhn, _mod97, pseudonymize
 
 # Made-up personal data: documentation addresses, test card numbers and the IBAN registry's examples.
 TEXT = ("Call +1 (274) 555-9629 or 274-555-9629 on 2021-02-28, 31.12.1999 or 01/02/2003. Card 4111 1111 1111 1111, 4495114827612972. "
@@ -29,3 +29,19 @@ def test_permutation_is_one_to_one_and_check_digits_are_valid():
     names = Pseudonymizer("k")
     assert sorted(names.permute(i, 1000, "x") for i in range(1000)) == list(range(1000))
     assert _luhn(names._card("4111111111111111")) == 0 and _mod97(names._iban("GB82WEST12345698765432")) == 1
+
+
+def test_values_next_to_other_digits_and_in_other_formats():
+    # Made-up values: test card numbers, a social security number from an old advertisement, invented phone numbers.
+    values = {
+        "4111 1111 1111 1111 12/27": "12/27", "4111111111111111 123": " 123", "77 4111 1111 1111 1111": "77 ", "3782 822463 10005 1234": " 1234",
+        "12/31/1999": "/", "02.28.2021": ".", "078-05-1120": "-", "+49 30 1234567": "+49 3", "+33 1 23 45 67 89": "+33 1 ", "+44 (0)20 7946 0958": "+44 (0)",
+        "0044 20 7946 0958": "004", "020 7946 0958": "020 ", "01 23 45 67 89": "01 ", "(030) 1234567": "(030) ", "030/1234567": "030/"}
+    for i in range(40):
+        hide, back = Pseudonymizer(f"k{i}"), Pseudonymizer(f"k{i}", restore=True)
+        for value, kept in values.items():
+            new = _FOUND.sub(hide.replace, f"a {value}, b")
+            assert value not in new and kept in new and len(new) == len(value) + 5
+            assert _FOUND.sub(back.replace, new) == f"a {value}, b"
+    for other in ("000-12-3456", "666-12-3456", "12/32/1999", "13/13/2001", "1.02.345", "0.123456789", "05 apples", "2001-02"):
+        assert _FOUND.sub(hide.replace, other) == other

@@ -23,9 +23,14 @@ _FOUND = re.compile(r"""
   | (?P<day>(?<![\w./-])\d\d[./]\d\d[./]\d{4}(?![\w/]))
   | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
   | (?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w))
+  | (?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
+  | (?P<abroad>(?<![\w+])(?:\+[1-9]\d{0,2}|00[1-9]\d{0,2}[ ./-])(?:[ ]?\(\d{1,4}\))?(?:[ ./-]?\d){6,12}(?!\w)
+      | (?<![\w.+/-])(?=\(?0[1-9](?:[ ()./-]{0,2}\d){7,9}(?![ ./-]?\w))(?:\(0\d{1,4}\)[ ]?|0\d{1,4}[ ./-])\d{2,8}(?:[ .-]\d{2,5}){0,3}(?!\w))
   | (?P<iban>(?<!\w)[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
   | (?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))
 """, re.VERBOSE | re.ASCII)
+# How card numbers are usually written. Digits next to one, such as its expiry date, aren't part of it.
+_CARD = re.compile(r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5})(?!\d)", re.ASCII)
 _EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)(?=@[\w-]+(?:\.[\w-]+)+)", re.ASCII)
 
 
@@ -69,19 +74,25 @@ class Pseudonymizer:
         kind, text = found.lastgroup, found[0]
         return getattr(self, f"_{kind}")(text)
 
-    def _date(self, text: str, year: str, month: str, day: str, form: str) -> str:
+    def _date(self, text: str, year: str, month: str, day: str, form: str, least_day: int = 1) -> str:
         try:
             ordinal = date(int(year), int(month), int(day)).toordinal()
         except ValueError:
             return text
         if not _DAYS[0] <= ordinal < _DAYS[1]:
             return text
-        return date.fromordinal(_DAYS[0] + self.permute(ordinal - _DAYS[0], _DAYS[1] - _DAYS[0], "date")).strftime(form)
+        while True:
+            ordinal = _DAYS[0] + self.permute(ordinal - _DAYS[0], _DAYS[1] - _DAYS[0], "date")
+            if date.fromordinal(ordinal).day >= least_day:
+                return date.fromordinal(ordinal).strftime(form)
 
     def _iso(self, text: str) -> str:
         return self._date(text, *text.split("-"), "%Y-%m-%d")
 
     def _day(self, text: str) -> str:
+        """Day before month, or after it if only that is possible. The pseudonym can be read in the same way only."""
+        if int(text[3:5]) > 12:
+            return self._date(text, text[6:], text[:2], text[3:5], f"%m{text[2]}%d{text[5]}%Y", 13)
         return self._date(text, text[6:], text[3:5], text[:2], f"%d{text[2]}%m{text[5]}%Y")
 
     def _ip(self, text: str) -> str:
@@ -94,12 +105,28 @@ class Pseudonymizer:
     def _phone(self, text: str) -> str:
         return _digits_into(text, self.characters("".join(re.findall(r"\d", text))[-10:], "phone"))
 
+    def _abroad(self, text: str) -> str:
+        return _digits_into(text, self.characters("".join(re.findall(r"\d", text))[3:], "phone"))
+
+    def _ssn(self, text: str) -> str:
+        area, group, serial = map(int, text.split("-"))
+        if area in (0, 666) or area > 899 or not group or not serial:
+            return text
+        value = self.permute(((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1, 898 * 99 * 9999, "ssn")
+        value, serial = divmod(value, 9999)
+        area, group = divmod(value, 99)
+        return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
+
     def _card(self, text: str) -> str:
-        digits = "".join(re.findall(r"\d", text))
-        if _luhn(digits):
+        place = _card_place(text)
+        if place is None:
             return text
-        body = self.characters(digits[:-1], "card")
-        return _digits_into(text, body + str(-_luhn(body + "0") % 10))
+        start, end = place
+        while True:  # until the number is found at the same place again
+            body = self.characters("".join(re.findall(r"\d", text[start:end]))[:-1], "card")
+            text = text[:start] + _digits_into(text[start:end], body + str(-_luhn(body + "0") % 10)) + text[end:]
+            if _card_place(text) == place:
+                return text
 
     def _iban(self, text: str) -> str:
         plain = text.replace(" ", "")
@@ -111,7 +138,8 @@ class Pseudonymizer:
 
 
 def pseudonymize(docs: DataFrame, key: str, id_column: str = "doc_id", text_column: str = "text", restore: bool = False) -> DataFrame:
-    """Replace dates, IPv4 addresses, phone, card and bank account numbers, and the names in e-mail addresses.
+    """Replace dates, IPv4 addresses, phone, card, bank account and US social security numbers, and the names in e-mail
+    addresses.
 
     Returns, for each input row: id, text and replaced (how many values were). Numbers with a wrong check digit and
     impossible dates aren't values of their format and stay, as does all other text; a null text stays null. With
@@ -150,6 +178,13 @@ def _digits_into(text: str, digits: str) -> str:
     return "".join(out)
 
 
+def _card_place(text: str) -> tuple[int, int] | None:
+    """Where a valid card number stands in a run of digits: one written as usual, or else the whole run."""
+    starts = [m.start() for m in re.finditer(r"(?<!\d)\d", text)]
+    places = [m.span() for m in (_CARD.match(text, start) for start in starts) if m] + [(0, len(text))]
+    return next((p for p in places if not _luhn("".join(re.findall(r"\d", text[slice(*p)])))), None)
+
+
 def _luhn(digits: str) -> int:
     """Remainder that is 0 for a valid card number."""
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10
