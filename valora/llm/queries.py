@@ -9,6 +9,7 @@ from valora.llm.decontamination import benchmark_overlap
 from valora.llm.exact_duplicates import exact_duplicates
 from valora.llm.labelled import labelled_sample
 from valora.llm.licenses import license_notices
+from valora.llm.line_cleaning import clean_lines
 from valora.llm.mixing import mix_sources, tempered_shares
 from valora.llm.near_duplicates import near_duplicates
 from valora.llm.pseudonyms import pseudonymize
@@ -79,3 +80,8 @@ def pseudonymous_texts(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_license(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a licence notice, with the licence."""
     return license_notices(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def line_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents keep enough text once lines of navigation, boilerplate and stray marks are gone, and why."""
+    return clean_lines(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id").drop("text")
