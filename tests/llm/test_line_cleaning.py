@@ -39,7 +39,7 @@ def test_statistics_equal_a_plain_count(spark):
 
 
 def test_lines_that_fail_a_rule_go_and_the_others_stay_as_they_are(spark):
-    prose = " ".join(f"The {i}th sentence says something new." for i in range(20))
+    prose = " ".join(f"Number{i} comes before number{i + 1}." for i in range(20))
     menu, notice, marks = "Home | News | Sport | About us", "Read our Privacy Policy.", "$$$ *** buy!!! now!!! ###"
     endless = " ".join(f"word{i}" for i in range(30))
     text = "\n".join(["A heading", "", menu, f"  {prose}", notice, marks, endless, "«Fin.»"])

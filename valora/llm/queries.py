@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valora.llm.collocations import collocations
 from valora.llm.decontamination import benchmark_overlap
 from valora.llm.exact_duplicates import exact_duplicates
 from valora.llm.labelled import labelled_sample
@@ -85,3 +86,10 @@ def documents_with_license(spark: SparkSession, folder: str) -> DataFrame:
 def line_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents keep enough text once lines of navigation, boilerplate and stray marks are gone, and why."""
     return clean_lines(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id").drop("text")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together the most."""
+    found = collocations(read_table(spark, folder, "documents"))
+    return found.select(F.col("language").alias("lang"), "rank", "phrase", F.col("count").alias("a"), F.col("first_count").alias("l"),
+                        F.col("rest_count").alias("r"), F.col("words").alias("n"), "score")
