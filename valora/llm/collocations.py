@@ -22,7 +22,7 @@ from valora.llm.words import Words, mix, word_blocks
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _WORD_BYTES = ~(_BREAKS | np.isin(np.arange(256), list(b" \t")))
 _BASE = 0x9E3779B97F4A7C15
-_HELD = 4_000_000
+_HELD = 1_000_000
 _SPREAD = 32
 
 
@@ -42,8 +42,9 @@ def collocations(docs: DataFrame, least: int = 30, most_words: int = 4, top: int
     `filter_bits` sets the size of the one table that each task gets, 2**filter_bits bits. A corpus that fills it costs
     more shuffling, and gives the same result."""
     texts = docs.select(F.coalesce(F.col(language_column).cast("string"), F.lit("und")).alias("language"), F.col(text_column).alias("text"))
-    short = _frequent(texts, (1, 2), least, None, filter_bits)
-    known = short | _frequent(texts, range(3, most_words + 1), least, short, filter_bits) if most_words > 2 else short
+    known = _frequent(texts, (1, 2), least, None, filter_bits)
+    for size in range(3, most_words + 1):
+        known |= _frequent(texts, (size,), least, known, filter_bits)
     sent = docs.sparkSession.sparkContext.broadcast(known)
     phrases = texts.mapInArrow(_phrases(most_words, sent), "language string, phrase string, count long").groupBy("language", "phrase").agg(F.sum("count").alias("count"))
     phrases = settle(phrases.where((F.col("count") >= least) | (F.col("phrase") == "")))
@@ -52,9 +53,9 @@ def collocations(docs: DataFrame, least: int = 30, most_words: int = 4, top: int
     return ranked.join(words, "language").select("language", "rank", "phrase", "count", "first_count", "rest_count", "words", "score")
 
 
-def _frequent(texts: DataFrame, sizes: range | tuple[int, ...], least: int, known: np.ndarray | None, bits: int) -> np.ndarray:
-    """A table of bits, set for the fingerprints of all phrases of `sizes` words with `least` occurrences. Longer phrases
-    count only where `known` has all their pairs of words."""
+def _frequent(texts: DataFrame, sizes: tuple[int, ...], least: int, known: np.ndarray | None, bits: int) -> np.ndarray:
+    """A table of bits, set for the fingerprints of all phrases of `sizes` words with `least` occurrences. With `known`,
+    only phrases count that are in it without their first and without their last word."""
     sent = None if known is None else texts.sparkSession.sparkContext.broadcast(known)
     counted = texts.mapInArrow(_fingerprints(sizes, sent), "mark long, count long").groupBy("mark").agg(F.sum("count").alias("count"))
     place = F.shiftrightunsigned("mark", 64 - bits) + 1
@@ -99,21 +100,19 @@ def hash_text(text: str) -> int:
     return value
 
 
-def _fingerprints(sizes, sent):
+def _fingerprints(sizes: tuple[int, ...], sent):
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, counts, held = [], [], 0
         for batch in batches:
             for first, words in word_blocks(batch["text"], _WORD_BYTES):
                 grams = _Grams(words, batch["language"].slice(first, len(words.counts)))
-                pairs = None
-                if sent is not None:
-                    at, found = grams.of(2)
-                    pairs = np.zeros(len(words.hashes) + 1, bool)
-                    pairs[at] = _has(sent.value, found)
                 for size in sizes:
                     at, found = grams.of(size)
-                    if pairs is not None:
-                        found = found[np.logical_and.reduce([pairs[at + i] for i in range(size - 1)])]
+                    if sent is not None:
+                        inner, shorter = grams.of(size - 1)
+                        frequent = np.zeros(len(words.hashes) + 1, bool)
+                        frequent[inner] = _has(sent.value, shorter)
+                        found = found[frequent[at] & frequent[at + 1]]
                     found, count = np.unique(found, return_counts=True)
                     marks.append(found)
                     counts.append(count)
