@@ -24,6 +24,9 @@ _WORD_BYTES = ~(_BREAKS | np.isin(np.arange(256), list(b" \t")))
 _BASE = 0x9E3779B97F4A7C15
 _HELD = 1_000_000
 _SPREAD = 32
+#: The bits of a fingerprint that are shuffled to be counted. Phrases that agree in them may pass as frequent together, and
+#: are told apart in the texts; the zeros behind take no room once compressed.
+_LEADING = ~np.uint64(2**24 - 1)
 
 
 def collocations(docs: DataFrame, least: int = 30, most_words: int = 4, top: int = 2000, text_column: str = "text", language_column: str = "lang",
@@ -113,7 +116,7 @@ def _fingerprints(sizes: tuple[int, ...], sent):
                         frequent = np.zeros(len(words.hashes) + 1, bool)
                         frequent[inner] = _has(sent.value, shorter)
                         found = found[frequent[at] & frequent[at + 1]]
-                    found, count = np.unique(found, return_counts=True)
+                    found, count = np.unique(found & _LEADING, return_counts=True)
                     marks.append(found)
                     counts.append(count)
                     held += len(found)
