@@ -22,7 +22,8 @@ from valora.llm.words import Words, mix, word_blocks
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _WORD_BYTES = ~(_BREAKS | np.isin(np.arange(256), list(b" \t")))
 _BASE = 0x9E3779B97F4A7C15
-_HELD = 1_000_000
+_HELD = 500_000
+_BLOCK_BYTES = 2 << 20
 _SPREAD = 32
 #: The bits of a fingerprint that are shuffled to be counted. Phrases that agree in them may pass as frequent together, and
 #: are told apart in the texts; the zeros behind take no room once compressed.
@@ -107,7 +108,7 @@ def _fingerprints(sizes: tuple[int, ...], sent):
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, counts, held = [], [], 0
         for batch in batches:
-            for first, words in word_blocks(batch["text"], _WORD_BYTES):
+            for first, words in word_blocks(batch["text"], _WORD_BYTES, _BLOCK_BYTES):
                 grams = _Grams(words, batch["language"].slice(first, len(words.counts)))
                 for size in sizes:
                     at, found = grams.of(size)
@@ -148,7 +149,7 @@ def _counted(marks: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 def _phrases(most_words: int, sent):
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, words in word_blocks(batch["text"], _WORD_BYTES):
+            for first, words in word_blocks(batch["text"], _WORD_BYTES, _BLOCK_BYTES):
                 grams = _Grams(words, batch["language"].slice(first, len(words.counts)))
                 names, number = _spelled(words)
                 total = np.bincount(grams.language, minlength=len(grams.languages))

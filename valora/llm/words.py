@@ -83,12 +83,12 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = V
     return Words(_hash_words(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data, offsets, raw)
 
 
-def word_blocks(column: pa.Array, word_bytes: np.ndarray = VISIBLE) -> Iterator[tuple[int, Words]]:
-    """Blocks of texts of a few megabytes each (or one longer text), as the index of the first text and its words."""
+def word_blocks(column: pa.Array, word_bytes: np.ndarray = VISIBLE, block_bytes: int = _BLOCK_BYTES) -> Iterator[tuple[int, Words]]:
+    """Blocks of texts of `block_bytes` at most each (or one longer text), as the index of the first text and its words."""
     data, offsets = text_bytes(column)
     at, n = 0, len(offsets) - 1
     while at < n:
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _BLOCK_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + block_bytes, "right")) - 1)
         yield at, find_words(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], word_bytes)
         at = to
 
