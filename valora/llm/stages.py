@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valora.session import checkpoint_dir
+
 
 def settle(df: DataFrame) -> DataFrame:
     """Write the rows to the checkpoint folder and go on from that copy.
 
-    The folder is the one `spark.checkpoint.dir` names, which all executors share; a temporary folder is used only
-    in a session that names none."""
+    The folder is the one that `valora.session.checkpoint_dir` finds, which all executors share."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp())
+        context.setCheckpointDir(checkpoint_dir(df.sparkSession))
     return df.checkpoint()
 
 
