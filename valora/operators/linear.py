@@ -54,7 +54,8 @@ def group_moments(
         target.cast("double").alias("y"), w.cast("double").alias("w"),
     ).dropna(subset=[*xs, "y", "w"])
     names = [*xs, "y"]
-    centre = base.agg(F.struct(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in names])).scalar()
+    # Read as one small row: as part of the plan it would repeat the plan of all rows at each use.
+    centre = {c: F.lit(v or 0.0) for c, v in base.agg(*[F.avg(c).alias(c) for c in names]).first().asDict().items()}
     z = {c: f"z{c}" for c in names}
     rows = base.select("*", *[(F.col(c) - centre[c]).alias(z[c]) for c in names])
     pairs = [(names[j], names[k]) for j in range(p + 1) for k in range(j, p + 1)]
@@ -216,7 +217,7 @@ def fit_polynomial(
     data = df.select(*by, x.cast("double").alias("_x"), y.cast("double").alias("_y"),
                      (weight if weight is not None else F.lit(1.0)).cast("double").alias("_w"))
     data = data.dropna(subset=["_x", "_y", "_w"])
-    s = data.agg(F.coalesce(F.avg("_x"), F.lit(0.0))).scalar()
+    s = F.lit(data.agg(F.avg("_x")).first()[0] or 0.0)
     z = F.col("_x") - s
     feats = [z if k == 1 else F.pow(z, float(k)) for k in range(1, degree + 1)]
     fit = fit_least_squares(data, by, feats, F.col("_y"), F.col("_w"))

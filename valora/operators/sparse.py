@@ -2,8 +2,8 @@
 
 Lasso needs only each group's centred cross-products, so the rows are reduced
 by :func:`valora.operators.linear.group_moments` and each group's small
-problem is solved exactly by enumerating sign patterns (KKT conditions) in a
-pandas task over the one-row-per-group moments table.
+problem is solved by coordinate descent in a pandas task over the
+one-row-per-group moments table.
 
 The linear SVR loss does not reduce to moments.  It is fitted like MLlib fits
 its models: each Newton step on a smoothed loss is one distributed
@@ -13,7 +13,6 @@ driver only solves one (p+1)x(p+1) system per group.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -26,47 +25,41 @@ from valora.operators.linear import group_moments
 from valora.session import BROADCAST_ROW_LIMIT, broadcast_if_small, cut_lineage
 
 
-def lasso_from_moments(sxx: np.ndarray, sxy: np.ndarray, syy: float, n: int, alpha: float):
-    """Exact minimiser of RSS / (2n) + alpha * |beta|_1 on centred moments.
+def lasso_from_moments(sxx: np.ndarray, sxy: np.ndarray, syy: float, n: int, alpha: float, tolerance: float = 1e-14, max_sweeps: int = 20_000):
+    """Minimiser of RSS / (2n) + alpha * |beta|_1 on centred moments, and its objective.
 
-    Returns (beta, objective).  Enumerates the 3^p sign patterns; a pattern is
-    the optimum when its solution has the assumed signs and every zero
-    coefficient satisfies the subgradient condition.
+    Coordinate descent with soft thresholds.  Once a sweep leaves all signs as
+    they are, the equations of the coefficients in use are solved at once; if
+    the result has the same signs and no other coefficient would enter, it is
+    the optimum.  Where features depend on each other, the sweeps go on until
+    none lowers the objective by more than ``tolerance`` of it.
     """
-    p = len(sxy)
-    lam = n * alpha
-    best, best_obj = np.zeros(p), None
-
-    def objective(beta):
-        rss = syy - 2.0 * beta @ sxy + beta @ sxx @ beta
-        return max(rss, 0.0) / (2.0 * n) + alpha * np.abs(beta).sum()
-
-    scale = max(1.0, float(np.abs(sxy).max()) if p else 1.0)
-    for signs in itertools.product((0, 1, -1), repeat=p):
-        s = np.array(signs, dtype=float)
-        act = np.flatnonzero(s)
-        beta = np.zeros(p)
-        if len(act):
-            a = sxx[np.ix_(act, act)]
-            try:
-                if np.linalg.cond(a) > 1e12:
-                    continue
-                sol = np.linalg.solve(a, sxy[act] - lam * s[act])
-            except np.linalg.LinAlgError:
-                continue
-            if np.any(sol * s[act] <= 0):
-                continue
-            beta[act] = sol
-        grad = sxy - sxx @ beta
-        inact = np.flatnonzero(s == 0)
-        if len(inact) and np.any(np.abs(grad[inact]) > lam + 1e-9 * scale):
-            continue
-        obj = objective(beta)
-        if best_obj is None or obj < best_obj:
-            best, best_obj = beta, obj
-    if best_obj is None:
-        best_obj = objective(best)
-    return best, float(best_obj)
+    lam, size = n * alpha, np.diag(sxx)
+    beta, rest = np.zeros(len(sxy)), np.array(sxy, dtype=float)  # rest: sxy - sxx @ beta
+    signs = None
+    for _ in range(max_sweeps):
+        gain = 0.0
+        for k in np.flatnonzero(size > 0):
+            own = rest[k] + size[k] * beta[k]
+            step = np.sign(own) * max(abs(own) - lam, 0.0) / size[k] - beta[k]
+            if step:
+                rest -= sxx[:, k] * step
+                beta[k] += step
+                gain += size[k] * step * step
+        if signs is not None and np.array_equal(signs, np.sign(beta)):
+            used = np.flatnonzero(signs)
+            exact, rank = np.zeros(len(beta)), len(used)
+            if len(used):
+                exact[used], _, rank, _ = np.linalg.lstsq(sxx[np.ix_(used, used)], sxy[used] - lam * signs[used], rcond=1e-12)
+            slope = np.abs(sxy - sxx @ exact)
+            if rank == len(used) and np.array_equal(np.sign(exact), signs) and np.all(slope[signs == 0] <= lam + 1e-9 * max(1.0, np.abs(sxy).max(initial=0.0))):
+                beta = exact
+                break
+        if gain <= tolerance * max(syy, 1e-300):
+            break
+        signs = np.sign(beta)
+    rss = syy - 2.0 * beta @ sxy + beta @ sxx @ beta
+    return beta, float(max(rss, 0.0) / (2.0 * n) + alpha * np.abs(beta).sum())
 
 
 def fit_lasso(

@@ -20,7 +20,7 @@ from valora.plans import legacy as lg
 from valora.plans import pricing as pr
 from valora.plans import profile as pf
 from valora.plans import rating as rt
-from valora.session import cut_lineage, read_table
+from valora.session import cut_lineage, read_table, settle_small
 from valora.sources import raw
 
 RAW_TABLES = (
@@ -74,6 +74,10 @@ class Pipeline:
         self._persisted.append(kept)
         return kept
 
+    def small(self, df: DataFrame) -> DataFrame:
+        """Work out a table of models or metrics now (see :func:`valora.session.settle_small`)."""
+        return settle_small(df) if self.materialize else df
+
     def release(self) -> None:
         """Unpersist every table this run kept; call once its results have been written or collected."""
         for df in self._persisted:
@@ -167,22 +171,22 @@ class Pipeline:
     @cached_property
     def scoped_lines(self) -> DataFrame:
         """All-season and hold-out training lines, fitted in one pass."""
-        return self.reuse(rt.fit_scoped_lines(self.training_pairs, self.candidates, self.held_out_season, self.preset))
+        return self.small(rt.fit_scoped_lines(self.training_pairs, self.candidates, self.held_out_season, self.preset))
 
     @cached_property
     def index_lines(self) -> DataFrame:
         spec = self.scoped_lines.where(F.col("scope") == "all").drop("scope")
-        return self.reuse(rt.lines_for_configs(spec, self.candidates, self.preset))
+        return self.small(rt.lines_for_configs(spec, self.candidates, self.preset))
 
     @cached_property
     def validation(self) -> DataFrame:
         spec = self.scoped_lines.where(F.col("scope") == "train").drop("scope")
         lines = rt.lines_for_configs(spec, self.candidates, self.preset)
-        return self.reuse(rt.score_holdout(self.training_pairs, lines, self.candidates, self.held_out_season, self.preset))
+        return self.small(rt.score_holdout(self.training_pairs, lines, self.candidates, self.held_out_season, self.preset))
 
     @cached_property
     def tuning(self) -> DataFrame:
-        return self.reuse(rt.tune_index_model(self.validation, self.candidates, self.preset))
+        return self.small(rt.tune_index_model(self.validation, self.candidates, self.preset))
 
     @cached_property
     def age_points(self) -> DataFrame:
@@ -194,7 +198,7 @@ class Pipeline:
 
     @cached_property
     def age_curves(self) -> DataFrame:
-        return self.reuse(rt.fit_age_curves(self.age_means, self.preset))
+        return self.small(rt.fit_age_curves(self.age_means, self.preset))
 
     @cached_property
     def expected_scores(self) -> DataFrame:
@@ -229,11 +233,11 @@ class Pipeline:
 
     @cached_property
     def mean_model(self) -> DataFrame:
-        return self.reuse(pr.price_mean_model(self.price_points, self.preset))
+        return self.small(pr.price_mean_model(self.price_points, self.preset))
 
     @cached_property
     def std_model(self) -> DataFrame:
-        return self.reuse(pr.price_std_model(self.std_bins, self.preset))
+        return self.small(pr.price_std_model(self.std_bins, self.preset))
 
     @cached_property
     def price_models(self) -> DataFrame:
@@ -246,7 +250,7 @@ class Pipeline:
     # ---------------------------------------------------------------- export
     @cached_property
     def export(self) -> DataFrame:
-        return self.reuse(ex.price_players(self.rated, self.predicted_prices))
+        return self.keep(ex.price_players(self.rated, self.predicted_prices))
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -267,7 +271,7 @@ class Pipeline:
 
     @cached_property
     def lasso_models(self) -> DataFrame:
-        return lg.fit_lasso(self.legacy_long, self.preset)
+        return self.small(lg.fit_lasso(self.legacy_long, self.preset))
 
     def calibration(self) -> DataFrame:
         cal_candidates = self.spark.createDataFrame(

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,28 +44,40 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if n <= limit else df
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, if the session names one."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        return d
-    return spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder for intermediate tables, which all executors must reach.
+
+    It is the one that ``spark.checkpoint.dir`` or the context names.  Only a
+    session that runs on one machine gets a temporary folder instead; on a
+    cluster a missing setting is an error.
+    """
+    context = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not d:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="valora-"))
+        d = context.getCheckpointDir()
+    return d
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a stage output that many later steps reuse, and start later plans from it.
-
-    With a shared checkpoint folder configured (``spark.checkpoint.dir``),
-    the rows are written there as a Parquet table in a new sub-folder and read
-    back: the copy survives executor loss, later plans stay small, and the
-    planner sees the table's real size (small outputs can then be broadcast
-    without a guess).  Without one, the rows are persisted to memory and
-    disk; lost blocks are recomputed from lineage.
+    """Write a stage output that many later steps read, and start later plans from the copy.
+
+    The rows go to a new sub-folder of :func:`checkpoint_dir` as a Parquet
+    table.  The copy survives executor loss, later plans stay small, and the
+    planner sees the table's real size.
     """
-    spark = df.sparkSession
-    d = checkpoint_dir(spark)
-    if not d:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{d.rstrip('/')}/valora-stage-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/valora-stage-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def settle_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Work out a table of models or reports now, so that later plans hold its rows and not its history.
+
+    Up to ``limit`` rows pass through the driver; a larger table is written
+    instead.
+    """
+    rows = df.limit(limit + 1).toArrow()
+    return df.sparkSession.createDataFrame(rows, df.schema) if rows.num_rows <= limit else cut_lineage(df)
