@@ -8,11 +8,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duckdb_over
 from valora.plans import legacy as lg
 from valora.plans import jobs
 from valora.reference_sql import reference_sql
+from valora.sources.raw import team_rosters
 
 FOOTER = re.compile(r"^Crediti Residui:\s*(\d+)$")
 
@@ -28,13 +30,12 @@ def test_team_rosters_match_a_row_by_row_walk(spark, data_root):
         for _, _, cells, reason, price in group:
             first = cells[0] if cells else None
             s = first.strip() if first is not None else None
-            if s and s not in ("P", "D", "C", "A") and not FOOTER.match(s):
+            if s and s not in ("P", "D", "C", "A") and not FOOTER.match(s) and not any(c is not None for c in cells[1:]):
                 team = {"source_file": f, "team": first, "purchases": 0, "spent": 0, "credits_left": None}
                 want.append(team)
             elif s and FOOTER.match(s):
-                for above in want:
-                    if above["source_file"] == f and above["credits_left"] is None:
-                        above["credits_left"] = int(FOOTER.match(s).group(1))
+                if team is not None and team["credits_left"] is None:
+                    team["credits_left"] = int(FOOTER.match(s).group(1))
             elif reason is None and team is not None:
                 team["purchases"] += 1
                 team["spent"] += price
@@ -43,6 +44,18 @@ def test_team_rosters_match_a_row_by_row_walk(spark, data_root):
     assert got == sorted(tuple(t[k] for k in key) for t in want)
 
 
+def test_team_rosters_by_hand(spark):
+    # A made-up sheet: a purchase with a wrong role starts no team, and Beta has no footer of its own.
+    cells = [["Role", "Player", "Team", "Cost"], ["Alfa", None, None, None], ["P", "One", "X", "10"], ["d", "Two", "X", "5"], ["D", "Three", "X", "7"],
+             ["Crediti Residui: 30", None, None, None], ["Beta", None, None, None], ["C", "Four", "X", "1"], ["Gamma", None, None, None],
+             ["Crediti Residui: 4", None, None, None], ["Crediti Residui: 9", None, None, None]]
+    rows = spark.createDataFrame([("raw/25-26/Rose_mine.xlsx", i, c) for i, c in enumerate(cells)], "source_file string, row_no long, cells array<string>")
+    rows = rows.withColumn("loaded_at", F.lit("2025-01-01").cast("timestamp"))
+    for block in (1, 2, 4096):
+        got = sorted(tuple(r)[1:] for r in team_rosters(rows, block_rows=block).collect())
+        assert got == [("Alfa", 2, 17, 30), ("Beta", 1, 1, None), ("Gamma", 0, 0, 4)]
+
+
 def test_calibration_closed_form_equals_direct_grid_search(spark):
     # Made-up score components for the test: index prediction f, history base hb and age step hd per target.
     rng = np.random.default_rng(1)

@@ -181,3 +181,33 @@ def test_fits_do_not_depend_on_partitioning_or_row_order(spark):
         b = _by_group(fit(shuffled), ["slope", "intercept"])
         for g in groups:
             assert b[g] == pytest.approx(a[g], rel=1e-9, abs=1e-12)
+
+
+def test_theil_sen_of_parts_equals_that_of_whole_groups(spark):
+    rng = np.random.default_rng(5)
+    rows = [("single", 3.0, float(v)) for v in range(40)] + [(None, float(v), 2.0 * v) for v in range(30)] + [("few", 1.0, 2.0), ("few", 2.0, 5.0)]
+    for name, n, digits in (("a", 301, 0), ("b", 150, 2), ("c", 90, 9)):
+        x = rng.integers(0, 25, n)
+        rows += [(name, float(i), float(round(v, digits))) for i, v in zip(x, rng.normal(0, 1e3, n) - 7 * x, strict=True)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    fit = lambda most: {r.g: tuple(r)[1:] for r in fit_theil_sen(df, ["g"], F.col("x"), F.col("y"), most_points=most).collect()}
+    whole, parts = fit(10_000), fit(25)
+    assert whole.keys() == parts.keys() == {"single", None, "few", "a", "b", "c"}
+    for g, line in whole.items():
+        assert parts[g] == pytest.approx(line, rel=1e-12, abs=1e-12)
+
+
+def test_lasso_with_many_and_with_dependent_features():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(200, 30)) @ rng.normal(size=(30, 30))
+    x[:, 7] = x[:, 3]
+    y = x[:, :5] @ np.array([3.0, -2, 0, 1, 0.5]) + rng.normal(size=200)
+    x, y = x - x.mean(0), y - y.mean()
+    for alpha in (0.01, 1.0, 1e6):
+        beta, objective = lasso_from_moments(x.T @ x, x.T @ y, y @ y, 200, alpha)
+        slope = x.T @ (y - x @ beta)
+        # The duality gap bounds how far the objective is from the optimum.
+        scale = min(1.0, 200 * alpha / np.abs(slope).max())
+        rest = (y - x @ beta) * scale
+        gap = objective - (y @ y - (y - rest) @ (y - rest)) / 400
+        assert gap <= 1e-6 * (y @ y) / 400

@@ -395,7 +395,9 @@ def league_sanity_report(purchases: DataFrame, least_purchases: int = 8) -> Data
     """
     player = ["auction_season", "role", "name_key"]
     share = F.try_divide(F.col("price").cast("double"), F.split("format_tag", "_")[0].try_cast("double"))
-    sums = with_name_key(purchases).withColumn("share", share).groupBy(*player, "league").agg(
+    shares = with_name_key(purchases).withColumn("share", share)
+    usual = shares.agg(F.avg("share")).first()[0] or 0.0  # sums are taken around it, which keeps their precision
+    sums = shares.withColumn("share", F.col("share") - usual).groupBy(*player, "league").agg(
         F.count(F.lit(1)).alias("n"), F.sum("share").alias("s"), F.sum(F.col("share") * F.col("share")).alias("ss"),
         F.min("share").alias("low"), F.max("share").alias("high"))
     total = sums.groupBy(*player).agg(F.sum("n").alias("all_n"), F.sum("s").alias("all_s"))
@@ -403,11 +405,14 @@ def league_sanity_report(purchases: DataFrame, least_purchases: int = 8) -> Data
     rows = sums.join(total, player).withColumn("m", F.when(others >= least_purchases, (F.col("all_s") - F.col("s")) / others))
     known = lambda c: F.sum(F.when(F.col("m").isNotNull(), c))
     n, m = F.col("n"), F.col("m")
+    # Equal shares may differ in their last digits.
+    varies = lambda high, low: F.max(high) - F.min(low) > 1e-12 * (F.lit(abs(usual)) + F.max(F.abs(high)))
     out = rows.groupBy("auction_season", "league").agg(
         F.sum("n").cast("long").alias("purchases"), F.coalesce(known(n), F.lit(0)).cast("long").alias("compared"),
         known(F.col("s")).alias("x"), known(F.col("ss")).alias("xx"), F.sum(n * m).alias("y"), F.sum(n * m * m).alias("yy"), F.sum(F.col("s") * m).alias("xy"),
-        (F.max(F.when(m.isNotNull(), F.col("high"))) > F.min(F.when(m.isNotNull(), F.col("low")))).alias("x_varies"), (F.max("m") > F.min("m")).alias("y_varies"))
+        varies(F.when(m.isNotNull(), F.col("high")), F.when(m.isNotNull(), F.col("low"))).alias("x_varies"), varies(m, m).alias("y_varies"))
     k = F.col("compared")
     corr = (k * F.col("xy") - F.col("x") * F.col("y")) / F.sqrt((k * F.col("xx") - F.col("x") * F.col("x")) * (k * F.col("yy") - F.col("y") * F.col("y")))
-    return out.select("auction_season", "league", "purchases", "compared", F.try_divide("x", "y").alias("spend_ratio"),
+    ratio = F.try_divide(F.col("x") + k * usual, F.col("y") + k * usual)
+    return out.select("auction_season", "league", "purchases", "compared", ratio.alias("spend_ratio"),
                       F.when(F.col("x_varies") & F.col("y_varies"), corr).alias("price_corr"))

@@ -6,8 +6,8 @@ landed.  Every reader here is a chain of DataFrame operations:
 
 * copies are removed with one aggregation keyed by ``(source_file, row_no)``,
   which spreads even the largest file over many tasks;
-* headers are found with a per-file aggregation (partial aggregation keeps it
-  to one small row per file) and joined back, so no step sorts a whole file;
+* headers are found among the lowest rows of each file and joined back, so no
+  step sends a whole file to one task;
 * cells are typed with safe casts, so dirty values become nulls, never errors.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valora.config import AUCTION_FIELDS, AUCTION_TOKENS, DEFAULT, PRICE_LIST_TOKENS, Preset
@@ -64,50 +64,19 @@ def detect_headers(rows: DataFrame, tokens: Sequence[str], max_rows: int = 3) ->
 
     The header is the first of a file's ``max_rows`` lowest row_no rows whose
     stripped cells hold at least three distinct known tokens.  ``rows`` may
-    repeat a (source_file, row_no) as exact copies: positions and counts use
-    distinct row numbers.  Returns ``source_file, header_row, columns,
-    data_rows``; header_row is null when no row qualifies.
+    repeat a (source_file, row_no) as exact copies.  The lowest rows are found
+    by row number alone, in each task before anything is shuffled; only their
+    cells are then read.  Returns ``source_file, header_row, columns, place``
+    (1 for a header in the file's first row); all but the file are null when
+    no row qualifies.
     """
-    token_array = F.array(*[F.lit(t) for t in tokens])
+    place = F.dense_rank().over(Window.partitionBy("source_file").orderBy("row_no"))
+    lowest = rows.select("source_file", "row_no", place.alias("place")).where(F.col("place") <= max_rows).distinct()
     trimmed = F.transform("cells", lambda c: strip(c))
-    hits = F.size(F.array_intersect(trimmed, token_array))
-    # Cheap substring probe first: a row with three distinct tokens holds at
-    # least one token other than the two shortest, so only rows containing
-    # one of those pay for trimming every cell.
-    probe_tokens = sorted(tokens, key=len)[2:]
-
-    def has_probe(c):
-        cond = None
-        for t in probe_tokens:
-            hit = c.contains(t)
-            cond = hit if cond is None else cond | hit
-        return F.coalesce(cond, F.lit(False))
-
-    maybe = F.exists("cells", has_probe)
-    per_file = rows.groupBy("source_file").agg(
-        F.min(F.when(maybe, F.when(hits >= 3, F.struct(F.col("row_no"), trimmed.alias("columns"))))).alias("cand"),
-        F.count_distinct("row_no").alias("n_rows"),
-    ).select(
-        "source_file",
-        F.col("cand.row_no").alias("cand_row"),
-        F.col("cand.columns").alias("columns"),
-        "n_rows",
-    )
-    # Rank of the candidate: how many rows of the file lie before it.
-    before = (
-        rows.select("source_file", "row_no")
-        .join(per_file.select("source_file", "cand_row").where(F.col("cand_row").isNotNull()), "source_file")
-        .where(F.col("row_no") < F.col("cand_row"))
-        .groupBy("source_file")
-        .agg(F.count_distinct("row_no").alias("before"))
-    )
-    found = F.coalesce(F.col("before"), F.lit(0)) < max_rows
-    return per_file.join(before, "source_file", "left").select(
-        "source_file",
-        F.when(found, F.col("cand_row")).alias("header_row"),
-        F.when(found, F.col("columns")).alias("columns"),
-        F.when(found, F.col("n_rows") - F.coalesce(F.col("before"), F.lit(0)) - 1).alias("data_rows"),
-    )
+    hits = F.size(F.array_intersect(trimmed, F.array(*[F.lit(t) for t in tokens])))
+    header = F.min(F.when(hits >= 3, F.struct("row_no", trimmed.alias("columns"), "place"))).alias("header")
+    return rows.join(lowest, ["source_file", "row_no"]).groupBy("source_file").agg(header).select(
+        "source_file", F.col("header.row_no").alias("header_row"), "header.columns", "header.place")
 
 
 def _require_header(headers: DataFrame, what: str) -> DataFrame:
@@ -401,30 +370,26 @@ def rejected_auction_rows(auction_rows: DataFrame, preset: Preset = DEFAULT) ->
 
 def header_report(price_list_rows: DataFrame, auction_rows: DataFrame) -> DataFrame:
     """Header row, column names and data-row count of every raw file."""
-    pl = detect_headers(distinct_rows(price_list_rows.select("source_file", "row_no", "cells")), PRICE_LIST_TOKENS)
-    au = detect_headers(latest_rows(auction_rows), AUCTION_TOKENS)
-    return pl.unionByName(au).select(
-        "source_file",
-        F.col("header_row").cast("long").alias("header_row"),
-        "columns",
-        F.col("data_rows").cast("long").alias("data_rows"),
-    )
+    found = None
+    for rows, tokens in ((distinct_rows(price_list_rows.select("source_file", "row_no", "cells")), PRICE_LIST_TOKENS), (latest_rows(auction_rows), AUCTION_TOKENS)):
+        sizes = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))
+        headers = detect_headers(rows, tokens).join(sizes, "source_file")
+        found = headers if found is None else found.unionByName(headers)
+    return found.select("source_file", F.col("header_row").cast("long").alias("header_row"), "columns",
+                        (F.col("n_rows") - F.col("place")).cast("long").alias("data_rows"))
 
 
 def team_rosters(auction_rows: DataFrame, preset: Preset = DEFAULT, block_rows: int = 4096) -> DataFrame:
     """Rebuild each team of stacked workbook exports: purchases, spend, credits left.
 
-    A team-name row starts a team; its purchases follow until the next team
-    row; the next ``Crediti Residui: N`` footer below it states the credits
-    left, also when another team row comes first.  Finding each row's team is
-    a running "last team row so far" per file, and finding its footer a
-    running "next footer".  Both run in two levels so no task holds a whole
+    A team-name row has no other cell filled.  Its purchases follow until the
+    next team row; a ``Crediti Residui: N`` footer before that row states the
+    credits left.  Finding each row's team is a running "last team row so far"
+    per file, and finding its footer a running "next team or footer".  Both run in two levels so no task holds a whole
     workbook: rows are cut into blocks of ``block_rows`` row numbers, each
     block is scanned on its own, and what a block lacks comes from a scan over
-    the blocks' last team rows and first footers (one row per block).
+    the blocks' last team rows and first marks (one row per block).
     """
-    from pyspark.sql import Window
-
     rows = latest_rows(auction_rows)
     files = auction_files(rows, preset).where(F.col("source") == "rose")
     rose_rows = rows.join(files.select("source_file"), "source_file", "left_semi")
@@ -433,33 +398,34 @@ def team_rosters(auction_rows: DataFrame, preset: Preset = DEFAULT, block_rows:
     first_s = strip(first)
     footer = F.regexp_extract(first_s, CREDITS_FOOTER, 1)
     is_footer = first_s.rlike(CREDITS_FOOTER)
-    is_team = first_s.isNotNull() & (first_s != "") & ~first_s.isin(*preset.valid_roles) & ~is_footer
+    alone = F.size(F.array_compact("cells")) == 1
+    is_team = first_s.isNotNull() & (first_s != "") & ~first_s.isin(*preset.valid_roles) & ~is_footer & alone
     marked = data.select(
         "source_file", "row_no", "price",
         F.floor(F.col("row_no") / F.lit(block_rows)).alias("block"),
         F.when(is_team, F.col("row_no")).alias("team_row"),
         F.when(is_team, first).alias("team_name"),
-        F.when(is_footer, footer.cast("long")).alias("credits"),
+        F.when(is_team | is_footer, F.struct("row_no", F.when(is_footer, footer.cast("long")).alias("credits"))).alias("mark"),
         (F.col("reason").isNull()).alias("is_purchase"),
     )
     in_block = Window.partitionBy("source_file", "block").orderBy("row_no")
     blocks = Window.partitionBy("source_file").orderBy("block")
     ends = marked.groupBy("source_file", "block").agg(
         F.max("team_row").alias("last_team"),
-        F.min(F.when(F.col("credits").isNotNull(), F.struct("row_no", "credits"))).alias("first_footer"),
+        F.min("mark").alias("first_mark"),
     )
     carry = ends.select(
         "source_file", "block",
         F.last("last_team", ignorenulls=True).over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("team_before"),
-        F.first("first_footer.credits", ignorenulls=True).over(blocks.rowsBetween(1, Window.unboundedFollowing)).alias("credits_after"),
+        F.first("first_mark", ignorenulls=True).over(blocks.rowsBetween(1, Window.unboundedFollowing)).alias("mark_after"),
     )
     owned = marked.select(
         "*",
         F.last("team_row", ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("own_team"),
-        F.first("credits", ignorenulls=True).over(in_block.rowsBetween(0, Window.unboundedFollowing)).alias("own_credits"),
+        F.first("mark", ignorenulls=True).over(in_block.rowsBetween(1, Window.unboundedFollowing)).alias("own_mark"),
     ).join(carry, ["source_file", "block"], "left").withColumn("owner", F.coalesce("own_team", "team_before"))
     teams = owned.where(F.col("team_row").isNotNull()).select(
-        "source_file", "team_row", "team_name", F.coalesce("own_credits", "credits_after").alias("credits_left"))
+        "source_file", "team_row", "team_name", F.coalesce("own_mark", "mark_after")["credits"].alias("credits_left"))
     spend = (
         owned.where(F.col("is_purchase") & F.col("owner").isNotNull())
         .groupBy("source_file", F.col("owner").alias("team_row"))
