@@ -155,6 +155,24 @@ def test_linear_svr_is_locally_optimal(spark):
             assert base <= _svr_objective(x, y, beta + step * d[:2], b + step * d[2]) * (1 + 1e-3)
 
 
+def test_linear_svr_of_uneven_groups_takes_few_passes(spark):
+    rng = np.random.default_rng(4)
+    rows = [("flat", 1.0, 2.0, 5.0)] * 3 + [("one", 4.0, 2.0, 7.0)]
+    for name, n in (("small", 20), ("large", 900)):
+        a, b = rng.lognormal(2, 1.2, n), rng.integers(1, 6, n)
+        rows += [(name, *map(float, r)) for r in zip(a, b, 0.7 * a + rng.normal(0, 1 + 0.1 * a, n), strict=True)]
+    df = spark.createDataFrame([*rows, ("small", None, 1.0, 1.0)], "g string, a double, b double, y double")
+    got = {r["g"]: r for r in fit_linear_svr(df, ["g"], [F.col("a"), F.col("b")], F.col("y"), max_passes=30).collect()}
+    assert got.keys() == {"flat", "one", "small", "large"} and got["small"]["n"] == 20
+    for name, r in got.items():
+        x, y = np.array([v[1:3] for v in rows if v[0] == name]), np.array([v[3] for v in rows if v[0] == name])
+        beta, b = np.array(r["coefs"]), r["intercept"]
+        base = _svr_objective(x, y, beta, b)
+        assert r["objective"] == pytest.approx(base, rel=1e-9, abs=1e-9)
+        nearby = [_svr_objective(x, y, beta + s * d[:2], b + s * d[2]) for s in (0.3, 1e-2, 1e-3) for d in rng.normal(size=(300, 3))]
+        assert base <= min(nearby) * (1 + 1e-3) + 1e-9
+
+
 def test_raw_ridge_matches_the_centred_closed_form(spark):
     rng = np.random.default_rng(13)
     n = 45

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from valora.config import DEFAULT
+from valora.functions.columns import name_key
 from valora.operators.sparse import lasso_from_moments
 from valora.plans import jobs
 from valora.plans import legacy as lg
@@ -125,3 +126,39 @@ def test_report_tables_hold_the_reports(spark, small):
     pooled = {r.config: r.mae for r in p.validation.where("grp is null").collect()}
     assert {c: v["holdout_mae"] for c, v in report["config_comparison"].items() if v["holdout_n"]} == pytest.approx(pooled)
     assert report["best_config_name"] == row.best_config_name == "sqrt_pd_linear_ac"
+
+
+def test_website_training_trial_equals_a_row_by_row_version(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    index = jobs.load_season_index(spark, folder).toPandas()
+    rows = jobs.ingest_auctions(spark, folder).withColumn("name_key", name_key(F.col("name"))).toPandas()
+    rows["price"] = rows.price * 800 / rows.format_tag.str.split("_").str[0].astype(float)
+
+    def points(some):
+        pairs = some.merge(index, left_on=["auction_season", "role", "name_key"], right_on=["season", "role", "name_key"])
+        found = pairs.groupby(["role", "name_key", "fvm"]).agg(price=("price", "mean"), n=("price", "size"), players=("players", "first")).reset_index()
+        return found[(found.n * found.players >= 8) & (found.fvm >= found.role.map(DEFAULT.fvm_floor))]
+
+    local = points(rows[(rows.auction_season == 2024) & (rows.source == "rose")])
+    models = {}
+    for choice, sources in (("rose", ["rose"]), ("website", ["website"]), ("both", ["rose", "website"])):
+        for role, some in points(rows[(rows.auction_season == 2023) & rows.source.isin(sources)]).groupby("role"):
+            x, y = np.column_stack([np.sqrt(some.fvm), some.fvm]), some.price.to_numpy()
+            mean, std = x.mean(0), np.where(x.std(0) > 0, x.std(0), 1)
+            z = (x - mean) / std
+            models[choice, role] = mean, std, np.linalg.solve(z.T @ z + np.eye(2), z.T @ (y - y.mean())), y.mean()
+    want = {}
+    for choice in ("rose", "website", "both"):
+        pooled = []
+        for role, some in local.groupby("role"):
+            if all((c, role) in models for c in ("rose", "website", "both")):
+                mean, std, beta, level = models[choice, role]
+                error = (np.column_stack([np.sqrt(some.fvm), some.fvm]) - mean) / std @ beta + level - some.price
+                want[choice, role] = len(error), np.abs(error).mean(), np.sqrt((error**2).mean())
+                pooled += list(error)
+        if pooled:
+            want[choice, None] = len(pooled), np.abs(pooled).mean(), np.sqrt(np.square(pooled).mean())
+    got = {(r.choice, r.role): (r.n, r.mae, r.rmse) for r in jobs.website_training_trial(spark, folder).collect()}
+    assert want and got.keys() == want.keys()
+    for key, numbers in want.items():
+        assert got[key] == pytest.approx(numbers, rel=1e-8)

@@ -5,10 +5,9 @@ by :func:`valora.operators.linear.group_moments` and each group's small
 problem is solved by coordinate descent in a pandas task over the
 one-row-per-group moments table.
 
-The linear SVR loss does not reduce to moments.  It is fitted like MLlib fits
-its models: each Newton step on a smoothed loss is one distributed
-aggregation of gradients and Hessians over all groups at once, and the
-driver only solves one (p+1)x(p+1) system per group.
+The linear SVR loss does not reduce to moments.  It is fitted by cutting
+planes: a few aggregations over all groups at once describe the loss by
+planes below it, and the driver minimises over those planes.
 """
 
 from __future__ import annotations
@@ -108,31 +107,18 @@ def fit_lasso(
 # ----------------------------------------------------------------------------------------------
 # linear SVR
 
+_BLOCKS = 16
+_STEPS = (1.0, 0.5, 0.2)
 
-def _svr_aggregates(rows: DataFrame, params: DataFrame, by, p: int, eps: float):
-    """Per (group, trial): smoothed loss, its gradient and its Hessian, for the group's smoothing width."""
-    j = rows.join(params, by)
-    delta = F.col("delta")
-    f = F.col("b")
-    for k in range(p):
-        f = f + F.col("x")[k] * F.col("beta")[k]
-    r = F.col("y") - f
-    m = F.abs(r) - F.lit(eps)
-    # Smoothed hinge on m: 0 (m<=0), m^2/(2 delta) (0<m<=delta), m - delta/2 (m>delta).
-    h = F.when(m <= 0, 0.0).when(m <= delta, m * m / (2.0 * delta)).otherwise(m - delta / 2.0)
-    dh = F.when(m <= 0, 0.0).when(m <= delta, m / delta).otherwise(1.0)
-    d2 = F.when((m > 0) & (m <= delta), 1.0 / delta).otherwise(0.0)
-    sgn = F.signum(r)
-    feats = [F.col("x")[k] for k in range(p)] + [F.lit(1.0)]
+
+def _svr_cuts(rows: DataFrame, params: DataFrame, by, p: int, eps: float) -> DataFrame:
+    """Per (group, trial, block of rows): the loss and its slope at the trial point."""
+    r = F.col("y") - F.aggregate(F.zip_with("x", "point", lambda a, b: a * b), F.lit(0.0), lambda total, v: total + v)
+    excess = F.greatest(F.abs(r) - F.lit(eps), F.lit(0.0))
     # Internal names start with "_" so they never clash with the caller's group keys.
-    j = j.select(*by, "trial", h.alias("_h"), F.greatest(m, F.lit(0.0)).alias("_loss"), (dh * sgn).alias("_grad"),
-                 d2.alias("_d2"), *[v.alias(f"_f{k}") for k, v in enumerate(feats)])
-    aggs = [F.sum("_h").alias("h"), F.sum("_loss").alias("loss")]
-    for k in range(p + 1):
-        aggs.append(F.sum(F.col("_grad") * F.col(f"_f{k}")).alias(f"g{k}"))
-        for l in range(k, p + 1):
-            aggs.append(F.sum(F.col("_d2") * F.col(f"_f{k}") * F.col(f"_f{l}")).alias(f"h{k}_{l}"))
-    return j.groupBy(*by, "trial").agg(*aggs)
+    found = rows.join(params, by).select(*by, "_trial", "_block", "x", excess.alias("_loss"), F.when(excess > 0, -F.signum(r)).otherwise(0.0).alias("_side"))
+    return found.groupBy(*by, "_trial", "_block").agg(
+        F.sum("_loss").alias("_loss"), F.array(*[F.sum(F.col("_side") * F.col("x")[k]) for k in range(p + 1)]).alias("_slope"))
 
 
 def fit_linear_svr(
@@ -143,18 +129,19 @@ def fit_linear_svr(
     c: float = 1.0,
     epsilon: float = 0.1,
     tolerance: float = 2e-4,
-    max_passes: int = 600,
+    max_passes: int = 200,
 ) -> DataFrame:
     """Linear epsilon-insensitive regression per group, intercept unpenalised.
 
-    Minimises 0.5 |beta|^2 + C sum max(0, |y - x.beta - b| - epsilon).  The
-    hinge is smoothed quadratically over a width that shrinks once a group is
-    at the smoothed optimum.  Smoothing lowers the loss by at most half the
-    width a row, so a group is done when that bound is below ``tolerance`` of
-    its objective.  Steps are damped Newton steps on standardised features;
-    one aggregation a pass tries several lengths for all groups.  Raises
-    RuntimeError if a group isn't done after ``max_passes``.  Returns by, n,
-    intercept, coefs, objective (exact loss).
+    Minimises 0.5 |beta|^2 + C sum max(0, |y - x.beta - b| - epsilon) by
+    cutting planes.  The loss is convex, so the planes that touch it at the
+    points tried so far bound it from below.  Each pass is one aggregation
+    that adds planes for all groups, one for each of some blocks of rows; the
+    driver then minimises the penalty plus the highest planes, whose number
+    depends on the passes and not on the rows.  That minimum is a lower bound:
+    a group is done once the best point's objective is within ``tolerance`` of
+    it.  Raises RuntimeError if a group isn't done after ``max_passes``.  Rows
+    with a null are left out.  Returns by, n, intercept, coefs, objective.
     """
     spark = df.sparkSession
     by = list(by)
@@ -162,80 +149,102 @@ def fit_linear_svr(
     rows = df.select(*by, *[f.cast("double").alias(f"_x{k}") for k, f in enumerate(features)],
                      target.cast("double").alias("y")).dropna()
     aggs = [a for k in range(p) for a in (F.avg(f"_x{k}").alias(f"m{k}"), F.stddev_pop(f"_x{k}").alias(f"s{k}"))]
-    stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile(F.col("y"), 0.5).alias("y_med"),
-                                  F.stddev_pop("y").alias("y_std"), *aggs)
-    groups = {tuple(r[k] for k in by): _SvrGroup(r, p, c, epsilon, tolerance) for r in stats.collect()}
+    stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("y_avg"), F.min("y").alias("y_min"), F.max("y").alias("y_max"), *aggs)
+    groups = {tuple(r[k] for k in by): _Planes(r, p, c) for r in stats.collect()}
     key_schema = rows.select(*by).schema
     scale_schema = T.StructType([*key_schema.fields, T.StructField("mean", T.ArrayType(T.DoubleType())),
                                  T.StructField("std", T.ArrayType(T.DoubleType()))])
     scales = spark.createDataFrame([(*k, g.mean.tolist(), g.std.tolist()) for k, g in groups.items()], scale_schema)
+    xs = [F.col(f"_x{k}") for k in range(p)]
     rows = rows.join(broadcast_if_small(scales), by).select(
-        *by, F.array(*[(F.col(f"_x{k}") - F.col("mean")[k]) / F.col("std")[k] for k in range(p)]).alias("x"), "y")
+        *by, F.array(*[(x - F.col("mean")[k]) / F.col("std")[k] for k, x in enumerate(xs)], F.lit(1.0)).alias("x"), "y",
+        F.pmod(F.xxhash64(*xs, "y"), F.lit(_BLOCKS)).cast("int").alias("_block"))
     rows = cut_lineage(rows).cache()
-    pschema = T.StructType([*key_schema.fields, T.StructField("trial", T.IntegerType()),
-                            T.StructField("beta", T.ArrayType(T.DoubleType())), T.StructField("b", T.DoubleType()),
-                            T.StructField("delta", T.DoubleType())])
+    point_schema = T.StructType([*key_schema.fields, T.StructField("_trial", T.IntegerType()), T.StructField("point", T.ArrayType(T.DoubleType()))])
     passes = 0
-    while left := {k: g for k, g in groups.items() if not g.done}:
+    while left := {k: g for k, g in groups.items() if g.bound < g.best * (1 - tolerance) - 1e-9}:
         passes += 1
         if passes > max_passes:
             raise RuntimeError(f"no optimum after {max_passes} passes for {sorted(map(str, left))}")
-        recs = [(*k, t, th[:p].tolist(), float(th[p]), g.delta) for k, g in left.items() for t, th in enumerate(g.trials())]
-        params = spark.createDataFrame(recs, pschema)
-        params = F.broadcast(params) if len(recs) <= BROADCAST_ROW_LIMIT else params
-        found: dict = {k: {} for k in left}
-        for r in _svr_aggregates(rows, params, by, p, epsilon).collect():
-            found[tuple(r[b] for b in by)][r["trial"]] = r
-        for k, g in left.items():
-            g.advance(found[k])
+        tried = [(*k, t, point.tolist()) for k, g in left.items() for t, point in enumerate(g.trials)]
+        params = spark.createDataFrame(tried, point_schema)
+        params = F.broadcast(params) if len(tried) <= BROADCAST_ROW_LIMIT else params
+        for r in _svr_cuts(rows, params, by, p, epsilon).collect():
+            left[tuple(r[b] for b in by)].add(r["_trial"], r["_block"], r["_loss"], np.array(r["_slope"]))
+        for g in left.values():
+            g.advance()
     rows.unpersist()
     schema = T.StructType([*key_schema.fields, T.StructField("n", T.LongType()), T.StructField("intercept", T.DoubleType()),
                            T.StructField("coefs", T.ArrayType(T.DoubleType())), T.StructField("objective", T.DoubleType())])
     return spark.createDataFrame([(*k, *g.result()) for k, g in groups.items()], schema)
 
 
-class _SvrGroup:
-    """Newton iteration of one group: the current point, the next direction and the smoothing width."""
-
-    STEPS = (1.0, 0.5, 0.2, 0.05, 0.01, 1e-3, 0.0)
+class _Planes:
+    """One group's planes, its best point so far and the points to try next, in standardised features."""
 
-    def __init__(self, stats, p: int, c: float, epsilon: float, tolerance: float):
-        self.n, self.p, self.c, self.tolerance = int(stats["n"]), p, c, tolerance
+    def __init__(self, stats, p: int, c: float):
+        self.n, self.p, self.c = int(stats["n"]), p, c
         self.mean = np.array([stats[f"m{k}"] for k in range(p)])
         std = np.array([stats[f"s{k}"] for k in range(p)])
         self.std = np.where(std > 1e-12 * (1 + np.abs(self.mean)), std, 1.0)
-        self.point = np.append(np.zeros(p), float(stats["y_med"]))
-        self.direction = np.zeros(p + 1)
-        self.delta = max(float(stats["y_std"]), epsilon, 1e-6)
-        self.damping, self.done, self.objective = 1e-6, False, float("nan")
-
-    def trials(self) -> list[np.ndarray]:
-        return [self.point + s * self.direction for s in (self.STEPS if self.direction.any() else (0.0,))]
-
-    def _penalty(self, point: np.ndarray) -> float:
-        return 0.5 * float(np.sum((point[: self.p] / self.std) ** 2))
-
-    def advance(self, sums: dict) -> None:
-        """Take the best trial, then plan the next step, narrow the smoothing, or finish."""
-        points = self.trials()
-        values = [self._penalty(t) + self.c * sums[i]["h"] for i, t in enumerate(points)]
-        best = int(np.argmin(values))
-        gain = values[-1] - values[best]
-        self.damping = min(self.damping * 10, 1e6) if len(points) > 1 and best == len(points) - 1 else max(self.damping / 5, 1e-9)
-        self.point, a = points[best], sums[best]
-        self.objective = self._penalty(self.point) + self.c * a["loss"]
-        grad = np.array([-self.c * a[f"g{i}"] for i in range(self.p + 1)])
-        hess = np.array([[self.c * a[f"h{min(i, j)}_{max(i, j)}"] for j in range(self.p + 1)] for i in range(self.p + 1)])
-        grad[: self.p] += self.point[: self.p] / self.std**2
-        hess[range(self.p), range(self.p)] += 1 / self.std**2
-        hess += np.eye(self.p + 1) * self.damping * max(1.0, self.c * self.n / self.delta * 1e-3)
-        self.direction = -np.linalg.solve(hess, grad)
-        last = self.c * self.n * self.delta / 2 <= self.tolerance * max(self.objective, 1e-9) or self.delta < 1e-12
-        small = (0.1 * self.tolerance if last else 0.01) * max(values[best], 1e-12)
-        if -grad @ self.direction <= small and gain <= small and self.damping <= 1e-3:
-            self.done = last
-            self.delta /= 8
+        self.penalty = np.append(1 / self.std**2, 0.0)
+        # The planes at the extreme levels keep the intercept within the range of the target.
+        self.trials = [np.append(np.zeros(p), float(stats[y])) for y in ("y_avg", "y_min", "y_max")]
+        self.losses = np.zeros(len(self.trials))
+        self.planes: list[tuple[int, np.ndarray, float]] = []
+        self.point, self.best, self.bound = self.trials[0], np.inf, -np.inf
+
+    def add(self, trial: int, block: int, loss: float, slope: np.ndarray) -> None:
+        self.losses[trial] += loss
+        self.planes.append((block, slope, loss - float(slope @ self.trials[trial])))
+
+    def advance(self) -> None:
+        """Keep the best point tried, then look for the next ones between it and the minimum below the planes."""
+        for point, loss in zip(self.trials, self.losses, strict=True):
+            value = 0.5 * float(self.penalty @ point**2) + self.c * float(loss)
+            if value < self.best:
+                self.point, self.best = point, value
+        size = self.p + 1
+        blocks, slopes, levels = (np.array(column) for column in zip(*self.planes, strict=True))
+        # Unknowns: the point, then each block's loss, which is no lower than 0 and the block's planes.
+        above = np.zeros((len(blocks) + _BLOCKS, size + _BLOCKS))
+        above[: len(blocks), :size] = slopes
+        above[np.arange(len(blocks)), size + blocks] = -1
+        above[len(blocks):, size:] = -np.eye(_BLOCKS)
+        lowest, bound = minimise_quadratic(np.append(self.penalty, np.zeros(_BLOCKS)), np.append(np.zeros(size), np.full(_BLOCKS, self.c)),
+                                           above, np.append(-levels, np.zeros(_BLOCKS)))
+        self.bound = max(self.bound, bound)
+        self.trials = [self.point + step * (lowest[:size] - self.point) for step in _STEPS]
+        self.losses = np.zeros(len(self.trials))
 
     def result(self) -> tuple:
         beta = self.point[: self.p] / self.std
-        return self.n, float(self.point[self.p] - beta @ self.mean), beta.tolist(), self.objective
+        return self.n, float(self.point[self.p] - beta @ self.mean), beta.tolist(), self.best
+
+
+def minimise_quadratic(curve: np.ndarray, slope: np.ndarray, a: np.ndarray, b: np.ndarray, tolerance: float = 1e-9, most_steps: int = 100) -> tuple[np.ndarray, float]:
+    """Minimiser and minimum of 0.5 sum(curve * z^2) + slope.z where a @ z <= b, by a primal-dual interior-point method."""
+    scale = np.maximum(np.abs(a).max(axis=1), 1e-300)
+    a, b = a / scale[:, None], b / scale
+    z, force = np.zeros(len(slope)), np.ones(len(b))
+    room = np.maximum(b, 1.0)
+    value = lambda: 0.5 * float(curve @ z**2) + float(slope @ z)
+    reach = lambda v, step: min(1.0, 0.995 * float(np.min(-v[step < 0] / step[step < 0], initial=np.inf)))
+    for _ in range(most_steps):
+        uneven, outside, gap = curve * z + slope + a.T @ force, a @ z + room - b, float(room @ force)
+        if gap <= tolerance * (1 + abs(value())) and np.abs(outside).max() <= tolerance * (1 + np.abs(b).max()) and np.abs(uneven).max() <= tolerance * (1 + np.abs(slope).max()):
+            break
+        system = np.diag(curve) + a.T @ ((force / room)[:, None] * a)
+        system += 1e-13 * np.trace(system) / len(z) * np.eye(len(z))
+
+        def step(product: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            dz = np.linalg.solve(system, -uneven - a.T @ ((force * outside - product) / room))
+            wider = -outside - a @ dz
+            return dz, wider, (-product - force * wider) / room
+
+        _, wider, stronger = step(room * force)
+        ahead = float((room + reach(room, wider) * wider) @ (force + reach(force, stronger) * stronger))
+        dz, wider, stronger = step(room * force + wider * stronger - (ahead / gap) ** 3 * gap / len(b))
+        length = min(reach(room, wider), reach(force, stronger))
+        z, room, force = z + length * dz, room + length * wider, force + length * stronger
+    return z, value()

@@ -569,3 +569,9 @@ def auctions_redelivery_upsert(spark: SparkSession, root: str, preset: Preset =
     merge_deliveries(spark, rows.where(F.col("loaded_at") < cutoff), state, preset)
     merge_deliveries(spark, rows.where(F.col("loaded_at") >= cutoff), state, preset)
     return state.purchases(spark)
+
+
+def website_training_trial(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:
+    """Errors of price models for local leagues, trained with and without auctions from websites."""
+    p = _p(spark, root, preset)
+    return pr.website_training_trial(p.purchases, p.season_index, preset)

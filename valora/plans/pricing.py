@@ -8,12 +8,15 @@ moments-based ridge of :mod:`valora.operators.linear`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valora.config import DEFAULT, ERROR_BAND_EDGES, ERROR_BAND_LABELS, Preset
 from valora.functions.columns import band, clip, hash_fraction, lookup, name_key, round_even
 from valora.operators.linear import fit_least_squares, fit_line
+from valora.session import settle_small
 
 POINT_KEYS = ["role", "name_key", "auction_season", "fvm"]
 
@@ -142,12 +145,12 @@ def _price_features():
     return [F.sqrt(F.col("fvm").cast("double")), F.col("fvm").cast("double")]
 
 
-def price_mean_model(points: DataFrame, preset: Preset = DEFAULT, weight=None, target="price") -> DataFrame:
-    """Ridge on [sqrt(fvm), fvm] with unweighted scaling, alpha not divided by n."""
+def price_mean_model(points: DataFrame, preset: Preset = DEFAULT, weight=None, target="price", by=("role",)) -> DataFrame:
+    """Ridge on [sqrt(fvm), fvm] with unweighted scaling, alpha not divided by n; one model for each value of ``by``."""
     w = F.col("weight") if weight is None else weight
-    fit = fit_least_squares(points, ["role"], _price_features(), F.col(target), w,
+    fit = fit_least_squares(points, by, _price_features(), F.col(target), w,
                             penalty="ridge_scaled", alpha=preset.ridge_alpha)
-    return fit.select("role", F.col("n").cast("long"), "intercept",
+    return fit.select(*by, F.col("n").cast("long"), "intercept",
                       F.col("b0").alias("coef_sqrt"), F.col("b1").alias("coef_lin"))
 
 
@@ -416,3 +419,30 @@ def league_sanity_report(purchases: DataFrame, least_purchases: int = 8) -> Data
     ratio = F.try_divide(F.col("x") + k * usual, F.col("y") + k * usual)
     return out.select("auction_season", "league", "purchases", "compared", ratio.alias("spend_ratio"),
                       F.when(F.col("x_varies") & F.col("y_varies"), corr).alias("price_corr"))
+
+
+def website_training_trial(purchases: DataFrame, season_index: DataFrame, preset: Preset = DEFAULT, credits: int = 800) -> DataFrame:
+    """Whether auctions collected from websites improve price predictions for local leagues.
+
+    The last but one auction season trains three price models, on local
+    purchases (``rose``), on those of websites (``website``) and on ``both``,
+    with prices scaled to the same credits.  Each predicts the local price
+    points of the last auction season.  Returns n, mae and rmse by choice and
+    role, and with a null role over all roles.  Roles without a model in one
+    of the choices are left out, so all choices are held against the same
+    points.
+    """
+    budget = F.split("format_tag", "_")[0].try_cast("double")
+    scaled = purchases.withColumn("price", F.try_divide(F.col("price") * float(credits), budget))
+    last = preset.current_season - 1
+    choices = {"rose": ["rose"], "website": ["website"], "both": ["rose", "website"]}
+    points = reduce(DataFrame.unionByName, [
+        price_points(scaled.where((F.col("auction_season") == last - 1) & F.col("source").isin(sources)), season_index, preset).withColumn("choice", F.lit(choice))
+        for choice, sources in choices.items()])
+    models = settle_small(price_mean_model(points, preset, F.lit(1.0), by=("choice", "role")).withColumnRenamed("intercept", "m_intercept").drop("n"))
+    complete = models.groupBy("role").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == len(choices))
+    models = models.join(complete.select("role"), "role", "left_semi")
+    local = price_points(scaled.where((F.col("auction_season") == last) & (F.col("source") == "rose")), season_index, preset)
+    errors = local.join(F.broadcast(models), "role").select("choice", "role", (mean_prediction() - F.col("price")).alias("error"))
+    return errors.groupingSets([["choice", "role"], ["choice"]], "choice", "role").agg(
+        F.count(F.lit(1)).cast("long").alias("n"), F.avg(F.abs("error")).alias("mae"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))
