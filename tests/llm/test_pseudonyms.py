@@ -36,6 +36,8 @@ def test_values_next_to_other_digits_and_in_other_formats():
     values = {
         "4111 1111 1111 1111 12/27": "12/27", "4111111111111111 123": " 123", "77 4111 1111 1111 1111": "77 ", "3782 822463 10005 1234": " 1234",
         "12/31/1999": "/", "02.28.2021": ".", "078-05-1120": "-", "+49 30 1234567": "+49 3", "+33 1 23 45 67 89": "+33 1 ", "+44 (0)20 7946 0958": "+44 (0)",
+        "2021-02-28T10:00": "T10:00", "3/7/1999": "/", "3/17/1999": "/", "4155552671": "", "4111.1111.1111.1111": ".", "+14155552671": "+1",
+        "BE68 5390 0754 7034 BIC GEBABEBB": " BIC GEBABEBB", "AT61 1904 3002 3457 3201 BIC": " BIC", "ES91 2100 0418 4502 0005 1332 TEL": " TEL",
         "0044 20 7946 0958": "004", "020 7946 0958": "020 ", "01 23 45 67 89": "01 ", "(030) 1234567": "(030) ", "030/1234567": "030/"}
     for i in range(40):
         hide, back = Pseudonymizer(f"k{i}"), Pseudonymizer(f"k{i}", restore=True)
@@ -45,3 +47,23 @@ def test_values_next_to_other_digits_and_in_other_formats():
             assert _FOUND.sub(back.replace, new) == f"a {value}, b"
     for other in ("000-12-3456", "666-12-3456", "12/32/1999", "13/13/2001", "1.02.345", "0.123456789", "05 apples", "2001-02"):
         assert _FOUND.sub(hide.replace, other) == other
+
+
+def test_one_value_in_several_spellings_has_one_pseudonym():
+    # Made-up values.
+    digits = lambda text: "".join(c for c in text if c.isdigit())
+    for i in range(40):
+        hidden = lambda text: _FOUND.sub(Pseudonymizer(f"k{i}").replace, text)
+        phones = [hidden(v) for v in ("415-555-2671", "(415) 555-2671", "+1 415 555 2671", "+14155552671", "4155552671")]
+        assert len({digits(p)[-10:] for p in phones}) == 1
+        year, month, day = hidden("2024-01-25").split("-")
+        assert hidden("01/25/2024") == f"{month}/{day}/{year}" and hidden("25.1.2024") == f"{day}.{int(month)}.{year}"
+        assert hidden("AB12 4111 1111 1111 1111").startswith("AB12 ") and "4111 1111" not in hidden("AB12 4111 1111 1111 1111")
+
+
+def test_many_rows_odd_rows_and_none(spark):
+    # Made-up values: repeated ids, a long text and an empty table.
+    docs = spark.createDataFrame([(1, "x 192.0.2.17"), (1, "x 192.0.2.17"), (1, "y"), (2, "word 192.0.2.17 " * 50_000)], "doc_id long, text string")
+    got = pseudonymize(docs, "k").collect()
+    assert sorted(r.replaced for r in got) == [0, 1, 1, 50_000] and not any("192.0.2.17" in r.text for r in got)
+    assert pseudonymize(docs.limit(0), "k").collect() == []

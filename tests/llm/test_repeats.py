@@ -74,3 +74,10 @@ def test_all_copies_of_a_frequent_passage_are_found(spark):
     assert {r.id: r.repeated_words for r in got} == {i: 70 for i in range(0, 3000, 3)}
     assert [r.id for r in got if not r.later_spans] == [0]
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_phrase_repeated_very_often(spark):
+    # Made-up texts: the same phrase 40,000 times, and twice in another document.
+    phrase = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, f"{phrase} " * 40_000), (2, f"start {phrase} {phrase} end")], "doc_id long, text string")
+    assert {r.id: r.repeated_words for r in repeated_passages(docs).collect()}[2] == 80

@@ -9,36 +9,41 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from datetime import date
+from functools import cache
 from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _ROUNDS = 8
-_DAYS = (date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _FOUND = re.compile(r"""
-    (?P<iso>(?<![\w.-])\d{4}-\d\d-\d\d(?![\w-]))
-  | (?P<day>(?<![\w./-])\d\d[./]\d\d[./]\d{4}(?![\w/]))
+    (?P<iso>(?<![\w.-])\d{4}-\d\d-\d\d(?:(?![\w-])|(?=T\d)))
+  | (?P<day>(?<![\w./-])\d\d?[./]\d\d?[./]\d{4}(?![\w/]))
   | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
-  | (?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w))
+  | (?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)
+      | (?<![\w.+/-])[2-9]\d\d[2-9]\d{6}(?![\w-]|\.\d|[ ]\d))
   | (?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
   | (?P<abroad>(?<![\w+])(?:\+[1-9]\d{0,2}|00[1-9]\d{0,2}[ ./-])(?:[ ]?\(\d{1,4}\))?(?:[ ./-]?\d){6,12}(?!\w)
       | (?<![\w.+/-])(?=\(?0[1-9](?:[ ()./-]{0,2}\d){7,9}(?![ ./-]?\w))(?:\(0\d{1,4}\)[ ]?|0\d{1,4}[ ./-])\d{2,8}(?:[ .-]\d{2,5}){0,3}(?!\w))
   | (?P<iban>(?<!\w)[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
-  | (?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))
+  | (?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])|(?<![\w.-])\d{4}(?:\.\d{4}){3}(?![\w-]|\.\d))
 """, re.VERBOSE | re.ASCII)
 # How card numbers are usually written. Digits next to one, such as its expiry date, aren't part of it.
 _CARD = re.compile(r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5})(?!\d)", re.ASCII)
 _EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)(?=@[\w-]+(?:\.[\w-]+)+)", re.ASCII)
 
 
+_AMERICAN = re.compile(r"[2-9]\d\d[2-9]\d{6}", re.ASCII)
+
+
 class Pseudonymizer:
-    """Keyed permutations of each format; `restore` makes them run backwards."""
+    """Keyed permutations of each format; `restore` makes them run backwards. `replaced` counts the values replaced."""
 
     def __init__(self, key: str, restore: bool = False):
-        self.key, self.restore = hashlib.blake2b(key.encode()).digest(), restore
+        self.key, self.restore, self.replaced = hashlib.blake2b(key.encode()).digest(), restore, 0
 
     def permute(self, value: int, size: int, kind: str) -> int:
         """Another number below `size`. Values that leave the range are permuted again until they are back in it."""
@@ -71,29 +76,40 @@ class Pseudonymizer:
 
     def replace(self, found: re.Match) -> str:
         """The pseudonym of a match, or the match itself if it isn't a valid value of its format."""
-        kind, text = found.lastgroup, found[0]
-        return getattr(self, f"_{kind}")(text)
-
-    def _date(self, text: str, year: str, month: str, day: str, form: str, least_day: int = 1) -> str:
+        kind, text, rest = found.lastgroup, found[0], ""
+        if kind == "iban":  # what follows may be other words and numbers
+            end = _iban_end(text) or len(text.split(" ")[0])
+            text, rest = text[:end], text[end:]
+        new = self._iban(text, rest) if kind == "iban" else getattr(self, f"_{kind}")(text)
+        self.replaced += new != text
+        return new + _FOUND.sub(self.replace, rest)
+
+    def email(self, found: re.Match) -> str:
+        new = self.characters(found[0], "email")
+        self.replaced += new != found[0]
+        return new
+
+    def _date(self, text: str, order: str) -> str:
+        """The pseudonym of a date whose parts stand in the given order. It is the same in every spelling."""
+        parts = {c: int(v) for c, v in zip(order, re.findall(r"\d+", text), strict=True)}
         try:
-            ordinal = date(int(year), int(month), int(day)).toordinal()
+            day = date(parts["y"], parts["m"], parts["d"])
         except ValueError:
             return text
-        if not _DAYS[0] <= ordinal < _DAYS[1]:
+        days = _dates()[_spelling(day)]
+        at = bisect_left(days, day)
+        if at == len(days) or days[at] != day:
             return text
-        while True:
-            ordinal = _DAYS[0] + self.permute(ordinal - _DAYS[0], _DAYS[1] - _DAYS[0], "date")
-            if date.fromordinal(ordinal).day >= least_day:
-                return date.fromordinal(ordinal).strftime(form)
+        new = days[self.permute(at, len(days), f"date {_spelling(day)}")]
+        parts = iter([{"y": new.year, "m": new.month, "d": new.day}[c] for c in order])
+        return re.sub(r"\d+", lambda old: str(next(parts)).zfill(len(old[0])), text)
 
     def _iso(self, text: str) -> str:
-        return self._date(text, *text.split("-"), "%Y-%m-%d")
+        return self._date(text, "ymd")
 
     def _day(self, text: str) -> str:
-        """Day before month, or after it if only that is possible. The pseudonym can be read in the same way only."""
-        if int(text[3:5]) > 12:
-            return self._date(text, text[6:], text[:2], text[3:5], f"%m{text[2]}%d{text[5]}%Y", 13)
-        return self._date(text, text[6:], text[3:5], text[:2], f"%d{text[2]}%m{text[5]}%Y")
+        """Day before month, or after it if only that is possible."""
+        return self._date(text, "mdy" if int(re.findall(r"\d+", text)[1]) > 12 else "dmy")
 
     def _ip(self, text: str) -> str:
         parts = text.split(".")
@@ -103,10 +119,18 @@ class Pseudonymizer:
         return ".".join(map(str, new.to_bytes(4)))
 
     def _phone(self, text: str) -> str:
-        return _digits_into(text, self.characters("".join(re.findall(r"\d", text))[-10:], "phone"))
+        """North American numbers have the same pseudonym in every spelling."""
+        new = digits = "".join(re.findall(r"\d", text))[-10:]
+        while True:
+            new = self.characters(new, "phone")
+            if bool(_AMERICAN.fullmatch(new)) == bool(_AMERICAN.fullmatch(digits)):
+                return _digits_into(text, new)
 
     def _abroad(self, text: str) -> str:
-        return _digits_into(text, self.characters("".join(re.findall(r"\d", text))[3:], "phone"))
+        digits = "".join(re.findall(r"\d", text))
+        if re.fullmatch(r"(00)?1\d{10}", digits) and text[0] in "+0":
+            return self._phone(text)
+        return _digits_into(text, self.characters(digits[3:], "phone"))
 
     def _ssn(self, text: str) -> str:
         area, group, serial = map(int, text.split("-"))
@@ -128,13 +152,17 @@ class Pseudonymizer:
             if _card_place(text) == place:
                 return text
 
-    def _iban(self, text: str) -> str:
+    def _iban(self, text: str, rest: str = "") -> str:
         plain = text.replace(" ", "")
         if _mod97(plain) != 1:
             return text
-        body = self.characters(plain[4:], "iban")
-        new = iter(f"{plain[:2]}{98 - _mod97(f'{plain[:2]}00{body}'):02d}{body}")
-        return "".join(c if c == " " else next(new) for c in text)
+        while True:  # until the number ends at the same place again
+            body = self.characters(plain[4:], "iban")
+            plain = f"{plain[:2]}{98 - _mod97(f'{plain[:2]}00{body}'):02d}{body}"
+            new = iter(plain)
+            spaced = "".join(c if c == " " else next(new) for c in text)
+            if _iban_end(spaced + rest) == len(text):
+                return spaced
 
 
 def pseudonymize(docs: DataFrame, key: str, id_column: str = "doc_id", text_column: str = "text", restore: bool = False) -> DataFrame:
@@ -151,24 +179,38 @@ def pseudonymize(docs: DataFrame, key: str, id_column: str = "doc_id", text_colu
         for batch in batches:
             out, counts = [], []
             for text in batch["text"].to_pylist():
-                count = 0
-
-                def changed(found: re.Match) -> str:
-                    nonlocal count
-                    new = names.characters(found[0], "email") if found.re is _EMAIL else names.replace(found)
-                    count += new != found[0]
-                    return new
-
+                names.replaced = 0
                 if text:
-                    text = _FOUND.sub(changed, text)
-                    text = _EMAIL.sub(changed, text) if "@" in text else text
+                    text = _FOUND.sub(names.replace, text)
+                    text = _EMAIL.sub(names.email, text) if "@" in text else text
                 out.append(text)
-                counts.append(count)
+                counts.append(names.replaced)
             yield pa.record_batch({"id": batch["id"], "text": pa.array(out, pa.string()), "replaced": pa.array(counts, pa.int64())})
 
     return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, text string, replaced long")
 
 
+def _spelling(day: date) -> tuple[bool, int]:
+    """What decides how a date can be written and read: one digit or two, and whether the day could be a month."""
+    return day.month > 9, (day.day > 9) + (day.day > 12)
+
+
+@cache
+def _dates() -> dict[tuple[bool, int], list[date]]:
+    """The days from 1900 to 2099 by how they can be written. A date's pseudonym is another of the same kind."""
+    kinds: dict[tuple[bool, int], list[date]] = {}
+    for ordinal in range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal()):
+        day = date.fromordinal(ordinal)
+        kinds.setdefault(_spelling(day), []).append(day)
+    return kinds
+
+
+def _iban_end(text: str) -> int:
+    """Where the longest valid account number at the start of a run of letters and digits ends; 0 if there is none."""
+    ends = [len(text), *(i for i in range(len(text) - 1, 14, -1) if text[i] == " ")]
+    return next((end for end in ends if _mod97(text[:end].replace(" ", "")) == 1), 0)
+
+
 def _digits_into(text: str, digits: str) -> str:
     """Put new digits in the place of a text's last ones."""
     out = list(text)

@@ -73,8 +73,10 @@ def repeated_passage_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymous_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """All texts with personal values replaced by pseudonyms. The session's `spark.valora.pseudonymKey` is the key."""
-    key = spark.conf.get("spark.valora.pseudonymKey", "public example key")
+    """All texts with personal values replaced by pseudonyms. The session's `spark.valora.pseudonymKey` is the secret key."""
+    key = spark.conf.get("spark.valora.pseudonymKey", None)
+    if not key:
+        raise ValueError("Set spark.valora.pseudonymKey to a secret key; who knows it can restore the texts.")
     return pseudonymize(read_table(spark, folder, "documents"), key).withColumnRenamed("id", "doc_id")
 
 

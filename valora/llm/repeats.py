@@ -162,10 +162,10 @@ def _border(row: pa.RecordBatch) -> pa.RecordBatch:
 def _runs(pairs: DataFrame, window: int) -> DataFrame:
     """Join matches that follow each other at the same distance between two documents, as (id, other_id, shift, first,
     last). Within a shared passage, selected positions are at most `window` words apart."""
-    own, other = F.concat(F.array("at"), "more"), F.concat(F.array("other_at"), "other_more")
+    own = F.concat(F.array("at"), "more")
     places = F.concat(F.transform(own, lambda a: F.struct(a.alias("at"), (a - F.col("other_at")).alias("shift"))),
-                      F.transform(other, lambda b: F.struct(F.col("at").alias("at"), (F.col("at") - b).alias("shift"))))
-    rows = pairs.select("id", "other_id", F.inline(F.array_distinct(places)))
+                      F.transform("other_more", lambda b: F.struct(F.col("at").alias("at"), (F.col("at") - b).alias("shift"))))
+    rows = pairs.select("id", "other_id", F.inline(places))
     along = Window.partitionBy("id", "other_id", "shift").orderBy("at")
     rows = rows.withColumn("new", F.coalesce(F.col("at") - F.lag("at").over(along) > window, F.lit(True)).cast("int"))
     rows = rows.withColumn("run", F.sum("new").over(along))
