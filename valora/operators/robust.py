@@ -241,6 +241,8 @@ class _Search:
             self.scale = reach[-1]
             return [*(-t for t in reach), *reach]
         between = self.high - self.low
+        if between <= 1:  # also where rounding made a count fall as its trial value rose
+            return []
         return [_double(i) for i in sorted({self.low + between * k // (n + 1) for k in range(1, n + 1)} - {self.low, self.high})]
 
     def narrow(self, trials: list[float], below: list[float]) -> None:
