@@ -1,4 +1,4 @@
-"""Incremental auction loads end equal to a full ingest, whatever the split, and merges are idempotent."""
+"""Incremental auction loads end equal to a full ingest, whatever the split, and repeated deliveries change nothing."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import diff, spark_rows
 from valora.plans import jobs
 from valora.plans.pipeline import Pipeline
-from valora.streaming.auctions import AuctionState, merge_deliveries
+from valora.streaming.auctions import append_delivery, copy_latest, current_price_points, current_purchases
 
 
 @pytest.fixture(scope="module")
@@ -19,84 +19,59 @@ def dirty(data_root):
     return os.path.join(data_root, "odd")
 
 
-def test_any_cutoff_then_a_repeated_merge_equals_full_ingest(spark, dirty):
+@pytest.fixture
+def table():
+    return os.path.join(tempfile.mkdtemp(prefix="valora-upsert-"), "rows")
+
+
+def _delivery(spark, file, at, *rows):
+    frame = spark.createDataFrame([(file, *r, at) for r in rows], "source_file string, row_no bigint, cells array<string>, t string")
+    return frame.select("source_file", "row_no", "cells", F.to_timestamp_ntz("t").alias("loaded_at"))
+
+
+def _prices(spark, table):
+    return sorted((r["name"], r["price"]) for r in current_purchases(spark, table).collect())
+
+
+@pytest.mark.parametrize("share", [1 / 3, 1])
+def test_any_cutoff_then_a_repeated_merge_equals_full_ingest(spark, dirty, table, share):
     rows = spark.read.parquet(f"{dirty}/auction_rows.parquet")
     cols, want = spark_rows(jobs.ingest_auctions(spark, dirty))
     times = sorted(r[0] for r in rows.select("loaded_at").distinct().collect())
-    for cutoff in (times[len(times) // 3], times[-1]):
-        state = AuctionState(tempfile.mkdtemp(prefix="valora-upsert-"))
-        early, late = rows.where(F.col("loaded_at") < F.lit(cutoff)), rows.where(F.col("loaded_at") >= F.lit(cutoff))
-        merge_deliveries(spark, early, state)
-        merge_deliveries(spark, late, state)
-        _, once = spark_rows(state.purchases(spark).select(*cols))
-        merge_deliveries(spark, late, state)
-        _, twice = spark_rows(state.purchases(spark).select(*cols))
-        assert once == want, diff(once, want)
-        assert twice == once
-
-
-def test_redelivered_file_replaces_its_rows(spark):
-    # Made-up rows for the test: one auction file delivered twice, the second time with a new price.
-    header = ["Ruolo", "Calciatore", "Squadra", "Costo"]
-    first = [("raw/25-26/auction_test_500_25.csv", 0, header, "2024-08-01 10:00:00"),
-             ("raw/25-26/auction_test_500_25.csv", 1, ["P", "Keeper *", "Club ", "12.9"], "2024-08-01 10:00:00"),
-             ("raw/25-26/auction_test_500_25.csv", 2, ["D", "Back", "Club", "n/a"], "2024-08-01 10:00:00")]
-    second = [(f, r, c if r != 1 else ["P", "Keeper", "Club", "20"], "2024-09-01 10:00:00") for f, r, c, _ in first]
-
-    def frame(rows):
-        return spark.createDataFrame(rows, "source_file string, row_no bigint, cells array<string>, t string") \
-            .select("source_file", "row_no", "cells", F.to_timestamp_ntz("t").alias("loaded_at"))
-
-    state = AuctionState(tempfile.mkdtemp(prefix="valora-upsert-"))
-    merge_deliveries(spark, frame(first), state)
-    assert [(r["name"], r["price"]) for r in state.purchases(spark).collect()] == [("Keeper ", 12)]
-    merge_deliveries(spark, frame(second), state)
-    got = state.purchases(spark).collect()
-    assert [(r["name"], r["price"], r["auction_season"], r["format_tag"]) for r in got] == [("Keeper", 20, 2024, "500_25")]
-
-
-def test_redelivery_that_drops_every_purchase_empties_the_file(spark):
-    # Made-up rows for the test: the second delivery of the file has no valid price left.
-    def frame(price, t):
-        rows = [("raw/25-26/auction_gone_500_25.csv", 0, ["Role", "Player", "Team", "Cost"], t),
-                ("raw/25-26/auction_gone_500_25.csv", 1, ["A", "Striker", "Club", price], t)]
-        return spark.createDataFrame(rows, "source_file string, row_no bigint, cells array<string>, t string") \
-            .select("source_file", "row_no", "cells", F.to_timestamp_ntz("t").alias("loaded_at"))
-
-    state = AuctionState(tempfile.mkdtemp(prefix="valora-upsert-"))
-    merge_deliveries(spark, frame("30", "2024-08-01 10:00:00"), state)
-    assert state.purchases(spark).count() == 1
-    merge_deliveries(spark, frame("n/a", "2024-09-01 10:00:00"), state)
-    assert state.purchases(spark).count() == 0
-
-
-def test_rows_wait_for_their_header_and_a_stopped_merge_changes_nothing(spark, monkeypatch):
+    late = F.col("loaded_at") >= F.lit(times[int((len(times) - 1) * share)])
+    append_delivery(rows.where(~late), table)
+    for _ in range(2):
+        append_delivery(rows.where(late), table)
+        _, got = spark_rows(current_purchases(spark, table).select(*cols))
+        assert got == want, diff(got, want)
+
+
+def test_redelivered_rows_replace_the_old_ones_and_a_copy_leaves_those_out(spark, table):
+    # Made-up rows for the test: one auction file delivered three times, with a new price and then without a valid one.
+    file, header = "raw/25-26/auction_test_500_25.csv", (0, ["Ruolo", "Calciatore", "Squadra", "Costo"])
+    append_delivery(_delivery(spark, file, "2024-08-01 10:00:00", header, (1, ["P", "Keeper *", "Club ", "12.9"])), table)
+    assert _prices(spark, table) == [("Keeper ", 12)]
+    append_delivery(_delivery(spark, file, "2024-09-01 10:00:00", header, (1, ["P", "Keeper", "Club", "20"])), table)
+    assert _prices(spark, table) == [("Keeper", 20)]
+    copy_latest(spark, table, f"{table}-copy")
+    assert spark.read.parquet(table).count() == 4 and spark.read.parquet(f"{table}-copy").count() == 2
+    append_delivery(_delivery(spark, file, "2024-08-15 10:00:00", (1, ["P", "Keeper", "Club", "7"])), f"{table}-copy")
+    assert _prices(spark, f"{table}-copy") == [("Keeper", 20)]  # an older version that arrives late doesn't count
+    append_delivery(_delivery(spark, file, "2024-10-01 10:00:00", (1, ["P", "Keeper", "Club", "n/a"])), f"{table}-copy")
+    assert _prices(spark, f"{table}-copy") == []
+
+
+def test_rows_wait_for_their_header(spark, table):
     # Made-up rows for the test: the header of the file arrives after its data rows.
-    file = "raw/25-26/auction_late_500_25.csv"
-
-    def frame(*rows):
-        return spark.createDataFrame([(file, *r, "2024-08-01 10:00:00") for r in rows], "source_file string, row_no bigint, cells array<string>, t string") \
-            .select("source_file", "row_no", "cells", F.to_timestamp_ntz("t").alias("loaded_at"))
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    state = AuctionState(tempfile.mkdtemp(prefix="valora-upsert-"))
-    header = frame((0, ["Role", "Player", "Team", "Cost"]))
-    merge_deliveries(spark, frame((1, ["A", "Striker", "Club", "30"]), (2, ["P", "Keeper", "Club", "4"])), state)
-    assert state.purchases(spark).count() == 0
-    with monkeypatch.context() as patched:
-        patched.setattr(AuctionState, "commit", stop)
-        with pytest.raises(KeyboardInterrupt):
-            merge_deliveries(spark, header, state)
-    assert state.purchases(spark).count() == 0 and state.read(spark, "rows").count() == 2
-    merge_deliveries(spark, header, state)
-    assert sorted((r["name"], r["price"]) for r in state.purchases(spark).collect()) == [("Keeper", 4), ("Striker", 30)]
-
-
-def test_points_from_partial_sums_equal_batch_points(spark, dirty):
-    state = AuctionState(tempfile.mkdtemp(prefix="valora-points-"))
-    merge_deliveries(spark, spark.read.parquet(f"{dirty}/auction_rows.parquet"), state)
+    file, at = "raw/25-26/auction_late_500_25.csv", "2024-08-01 10:00:00"
+    append_delivery(_delivery(spark, file, at, (1, ["A", "Striker", "Club", "30"]), (2, ["P", "Keeper", "Club", "4"])), table)
+    assert _prices(spark, table) == []
+    append_delivery(_delivery(spark, file, at, (0, ["Role", "Player", "Team", "Cost"])), table)
+    assert _prices(spark, table) == [("Keeper", 4), ("Striker", 30)]
+
+
+def test_price_points_of_loaded_rows_equal_those_of_a_full_ingest(spark, dirty, table):
+    append_delivery(spark.read.parquet(f"{dirty}/auction_rows.parquet"), table)
     cols, want = spark_rows(jobs.price_points(spark, dirty))
-    _, got = spark_rows(state.price_points(spark, Pipeline(spark, dirty).season_index).select(*cols))
+    _, got = spark_rows(current_price_points(spark, table, Pipeline(spark, dirty).season_index).select(*cols))
     assert got == want, diff(got, want)

@@ -21,8 +21,9 @@ from valora.plans import rating as rt
 from valora.plans import reports
 from valora.plans.names import name_match_report as missing_names
 from valora.plans.pipeline import Pipeline
+from valora.session import new_folder
 from valora.sources import raw
-from valora.streaming.auctions import AuctionState, merge_deliveries, state_folder
+from valora.streaming.auctions import append_delivery, current_purchases
 
 
 def _p(spark, root, preset=DEFAULT) -> Pipeline:
@@ -500,7 +501,7 @@ def price_models_by_auction(spark: SparkSession, root: str, preset: Preset = DEF
 def price_from_stored_models(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:
     """Train and store the price models, then price the season's revised list with the stored ones."""
     p = _p(spark, root, preset)
-    path = state_folder(spark, "price-models")
+    path = new_folder(spark, "price-models")
     pr.store_price_models(p.price_models, preset.current_season, path)
     revised = raw.ingest_price_lists(raw.revised_list_rows(p.table("price_list_rows"), preset.current_season))
     return pr.price_revised_list(revised, p.roster, *pr.load_price_models(spark, preset.current_season, path), preset)
@@ -554,21 +555,21 @@ def stage_reports(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> D
 # ---------------------------------------------------------------- incremental auction loads
 
 def auctions_redelivery_upsert(spark: SparkSession, root: str, preset: Preset = DEFAULT, cutoff=None) -> DataFrame:
-    """Build the purchase table from deliveries before ``cutoff``, then merge the later ones.
+    """Load the deliveries before ``cutoff`` into a purchase table, then merge the later ones into it.
 
-    Deliveries at or after ``cutoff`` replace whole (source_file, row_no)
-    versions; the result equals a full ingest for any cutoff.  The default
-    cutoff is the approximate median delivery time.  State is written under
-    the session's shared checkpoint folder.
+    Later deliveries replace whole (source_file, row_no) versions; the result
+    equals a full ingest for any cutoff.  The default cutoff is the
+    approximate median delivery time.  The table is written under the
+    session's shared checkpoint folder.
     """
     rows = _p(spark, root, preset).table("auction_rows")
     if cutoff is None:
         cutoff = rows.agg(F.percentile_approx("loaded_at", 0.5).alias("m")).first()["m"]
     cutoff = F.lit(cutoff).cast(rows.schema["loaded_at"].dataType)
-    state = AuctionState(state_folder(spark, "auction-upsert"))
-    merge_deliveries(spark, rows.where(F.col("loaded_at") < cutoff), state, preset)
-    merge_deliveries(spark, rows.where(F.col("loaded_at") >= cutoff), state, preset)
-    return state.purchases(spark)
+    table = new_folder(spark, "auction-upsert")
+    append_delivery(rows.where(F.col("loaded_at") < cutoff), table)
+    append_delivery(rows.where(F.col("loaded_at") >= cutoff), table)
+    return current_purchases(spark, table, preset).select(*raw.PURCHASE_COLUMNS)
 
 
 def website_training_trial(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:

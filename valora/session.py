@@ -61,6 +61,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new sub-folder of :func:`checkpoint_dir`, for one run's tables."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write a stage output that many later steps read, and start later plans from the copy.
 
@@ -68,7 +73,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     table.  The copy survives executor loss, later plans stay small, and the
     planner sees the table's real size.
     """
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/valora-stage-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, "valora-stage")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 

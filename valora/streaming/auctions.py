@@ -1,45 +1,22 @@
-"""Incremental auction ingest: an idempotent upsert keyed by (source_file, row_no).
-
-State lives in three Parquet tables under one folder, each partitioned by
-version and by a hash bucket of ``source_file``, so a delivery writes only the
-buckets of its own files:
-
-* ``rows``: every raw (source_file, row_no) once, in its latest delivery;
-* ``purchases``: the cleaned 9-column purchase record of those rows (plus
-  ``row_no``), recomputed per touched file. A file whose header has not arrived
-  yet has no purchases; its rows wait in ``rows``;
-* ``point_parts``: per file and (role, name_key, auction_season) the price
-  sum, purchase count and first purchase, from which the weighted price
-  points are rebuilt without rereading purchases.
-
-:func:`merge_deliveries` applies one batch of raw rows.  Re-applying a batch
-changes nothing (the latest version of a key wins either way), so a
-micro-batch replayed after a failure is harmless.  A merge never changes or
-deletes files: it writes its buckets as a new version and then names the
-current version of every bucket in one new file under ``commits``.  A stop at
-any point leaves the state as it was before the merge.  Versions that the
-newest commit does not name can be deleted once nothing reads them.  One merge
-may run at a time.
+"""Incremental auction loads: deliveries are appended to one table of raw rows, readers take each row's latest version.
+
+The table is a plain Parquet folder. A delivery never changes what is stored, so a merge costs as much as its own
+rows. Each (source_file, row_no) counts in its version with the latest ``loaded_at``, which makes a repeated delivery
+harmless: a micro-batch that is written again after a failure adds equal rows and changes no result. A file whose
+header has not arrived yet has no purchases; its rows wait in the table.
+
+Superseded versions stay on disk until :func:`copy_latest` writes the current rows to a new folder, from which
+loading can go on.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from valora.config import DEFAULT, Preset
 from valora.plans import pricing as pr
 from valora.sources import raw
-from valora.functions.columns import lookup, name_key
-
-BUCKETS = 64
 
 RAW_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -49,153 +26,35 @@ RAW_SCHEMA = T.StructType([
 ])
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("source_file"), F.lit(BUCKETS)).cast("int")
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-class AuctionState:
-    """The three state tables of one incremental ingest, under ``root``."""
-
-    SCHEMAS = {
-        "rows": "source_file string, row_no bigint, cells array<string>, loaded_at timestamp_ntz",
-        "purchases": "role string, name string, team string, price int, source_file string, source string, "
-                     "league string, auction_season int, format_tag string, row_no bigint",
-        "point_parts": "source_file string, role string, name_key string, auction_season int, price_sum double, "
-                       "purchases bigint, first struct<source_file: string, row_no: bigint, name: string>",
-    }
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def versions(self, spark: SparkSession) -> dict[str, str]:
-        """The current version of each bucket, from the newest commit."""
-        fs, folder = _fs_path(spark, self.path("commits"))
-        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-        names = [n for n in names if n.endswith(".json") and not n.startswith(".")]
-        return json.loads(spark.read.text(f"{folder}/{max(names)}", wholetext=True).first()[0]) if names else {}
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The current rows of one table, with their ``bucket``."""
-        schema = f"{self.SCHEMAS[name]}, version string, bucket int"
-        buckets: dict[str, list[int]] = {}
-        for bucket, version in self.versions(spark).items():
-            buckets.setdefault(version, []).append(int(bucket))
-        if not buckets:
-            return spark.createDataFrame([], schema).drop("version")
-        current = reduce(or_, [(F.col("version") == v) & F.col("bucket").isin(b) for v, b in buckets.items()])
-        paths = [f"{self.path(name)}/version={v}" for v in buckets]
-        return spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths).where(current).drop("version")
-
-    def write(self, df: DataFrame, name: str, version: str) -> DataFrame:
-        """Write one table's buckets of a new version; returns the written rows."""
-        path = f"{self.path(name)}/version={version}"
-        df.write.partitionBy("bucket").parquet(path)
-        return df.sparkSession.read.schema(f"{self.SCHEMAS[name]}, bucket int").parquet(path)
-
-    def commit(self, spark: SparkSession, version: str, touched: list[int]) -> None:
-        """Make ``version`` the current one of the touched buckets, in one step."""
-        text = json.dumps(self.versions(spark) | {str(b): version for b in touched})
-        fs, draft = _fs_path(spark, self.path(f"commits/.{version}"))
-        out = fs.create(draft, False)
-        out.write(bytearray(text.encode()))
-        out.close()
-        if not fs.rename(draft, _fs_path(spark, self.path(f"commits/{version}.json"))[1]):
-            raise OSError(f"cannot commit version {version} under {self.root}")
-
-    def purchases(self, spark: SparkSession) -> DataFrame:
-        """The current purchase table, in the 9-column record."""
-        return self.read(spark, "purchases").select(*raw.PURCHASE_COLUMNS)
-
-    def price_points(self, spark: SparkSession, season_index: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
-        """Weighted price points rebuilt from the per-file partial sums."""
-        return points_from_parts(self.read(spark, "point_parts"), season_index, preset)
-
-
-def point_parts(purchases: DataFrame) -> DataFrame:
-    """Per file and (role, name_key, auction_season): price sum, count and first purchase."""
-    return pr.with_name_key(purchases).groupBy("bucket", "source_file", "role", "name_key", "auction_season").agg(
-        F.sum("price").cast("double").alias("price_sum"),
-        F.count(F.lit(1)).alias("purchases"),
-        F.min(F.struct("source_file", "row_no", "name")).alias("first"),
-    )
-
-
-def points_from_parts(parts: DataFrame, season_index: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
-    """The price points of :func:`valora.plans.pricing.price_points` from partial sums."""
-    newest = parts.agg(F.max("auction_season")).scalar()
-    idx = season_index.select(F.col("season").alias("auction_season"), "role", "name_key", "fvm",
-                              F.col("players").alias("pairs"))
-    pts = parts.join(idx, ["auction_season", "role", "name_key"]).groupBy(*pr.POINT_KEYS).agg(
-        (F.sum("price_sum") / F.sum("purchases")).alias("price"),
-        F.sum(F.col("purchases") * F.col("pairs")).alias("records"),
-        F.min("first").alias("first"),
-    )
-    pts = pts.where((F.col("records") >= preset.min_count) & (F.col("fvm") >= lookup(preset.fvm_floor, F.col("role"))))
-    weight = F.when(F.col("auction_season") == F.lit(newest), F.lit(1.0)).otherwise(F.lit(preset.recency_weight))
-    return pts.select(
-        "role", "name_key", F.col("auction_season").cast("int"), F.col("fvm").cast("int"),
-        F.col("price").cast("double"), F.col("records").cast("long"), weight.alias("weight"),
-        F.col("first.name").alias("name"),
-    )
-
-
-def merge_deliveries(spark: SparkSession, batch: DataFrame, state: AuctionState, preset: Preset = DEFAULT) -> None:
-    """Upsert raw auction rows into the state tables; idempotent.
-
-    Each (source_file, row_no) of ``batch`` replaces the stored version when
-    its loaded_at is at least as late; other keys keep their version.  The
-    purchases and partial sums of every touched file are then recomputed
-    from all its stored rows.
-    """
-    rows = batch.select(*RAW_SCHEMA.fieldNames()).withColumn("bucket", _bucket())
-    touched = sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
-    if not touched:
-        return
-    last = max(state.versions(spark).values(), default="0")
-    version = f"{int(last.split('-')[0]) + 1:012d}-{uuid.uuid4().hex[:8]}"
-    stored = state.read(spark, "rows").where(F.col("bucket").isin(touched))
-    merged = raw.latest_rows(stored.unionByName(rows)).withColumn("bucket", _bucket())
-    merged = state.write(merged, "rows", version).drop("bucket")
-    purchases = raw.purchases_with_order(merged, preset, await_headers=True).withColumn("bucket", _bucket())
-    purchases = state.write(purchases, "purchases", version)
-    state.write(point_parts(purchases), "point_parts", version)
-    state.commit(spark, version, touched)
-
-
-def start_ingest(spark: SparkSession, landing: str, state: AuctionState, checkpoint: str,
-                 files_per_batch: int = 1, available_now: bool = True, preset: Preset = DEFAULT):
-    """Stream raw auction row files from ``landing`` into the state tables.
+def append_delivery(batch: DataFrame, table: str) -> None:
+    """Add one delivery of raw auction rows to the table, which is created if it is not there."""
+    batch.select(*[batch[f.name].cast(f.dataType).alias(f.name) for f in RAW_SCHEMA]).write.mode("append").parquet(table)
+
+
+def current_purchases(spark: SparkSession, table: str, preset: Preset = DEFAULT) -> DataFrame:
+    """The purchases of all deliveries so far: the 9-column record and ``row_no``."""
+    return raw.purchases_with_order(spark.read.schema(RAW_SCHEMA).parquet(table), preset, await_headers=True)
+
+
+def current_price_points(spark: SparkSession, table: str, season_index: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
+    """The weighted price points of all deliveries so far."""
+    return pr.price_points(current_purchases(spark, table, preset), season_index, preset)
+
+
+def copy_latest(spark: SparkSession, table: str, new_table: str) -> None:
+    """Write the current version of every row to a new folder, leaving superseded versions behind."""
+    raw.latest_rows(spark.read.schema(RAW_SCHEMA).parquet(table)).write.parquet(new_table)
+
+
+def start_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                 files_per_batch: int = 1, available_now: bool = True):
+    """Stream raw auction row files from ``landing`` into the table.
 
     Files are taken oldest first, ``files_per_batch`` per micro-batch; the
-    checkpoint records which files are done, and a replayed batch is merged
-    idempotently, so a restart neither loses nor doubles rows.  Returns the
-    StreamingQuery.
+    checkpoint records which files are done, so a restart loses no rows, and
+    those that it delivers twice count once.  Returns the StreamingQuery.
     """
-    stream = (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, _id: merge_deliveries(spark, df, state, preset))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def state_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's state under the session's shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    append_delivery(spark.createDataFrame([], RAW_SCHEMA), table)  # readers find a table before the first file lands
+    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: append_delivery(batch, table)).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
