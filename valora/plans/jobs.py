@@ -7,6 +7,7 @@ results and reports of the end-to-end stages.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 
 from valora.config import DEFAULT, Preset
 from valora.plans import export as ex
+from valora.plans import hand_edits
 from valora.plans import legacy as lg
 from valora.plans import pricing as pr
 from valora.plans import profile as pf
 from valora.plans import rating as rt
-from valora.plans import reports
+from valora.plans import reports, squad
 from valora.plans.names import name_match_report as missing_names
 from valora.plans.pipeline import Pipeline
 from valora.session import new_folder
@@ -576,3 +578,34 @@ def website_training_trial(spark: SparkSession, root: str, preset: Preset = DEFA
     """Errors of price models for local leagues, trained with and without auctions from websites."""
     p = _p(spark, root, preset)
     return pr.website_training_trial(p.purchases, p.season_index, preset)
+
+
+def league_holdout(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:
+    """Price errors on every league in turn, with models that have never seen that league."""
+    p = _p(spark, root, preset)
+    return pr.league_holdout(p.purchases, p.season_index, preset)
+
+
+def best_squad(spark: SparkSession, root: str, preset: Preset = DEFAULT, budget: int = 800, places=squad.SQUAD_PLACES) -> DataFrame:
+    """The squad with the highest total expected score that the budget buys at the predicted prices."""
+    return squad.best_squad(_p(spark, root, preset).export, budget, places)
+
+
+def suggest_hand_entries(spark: SparkSession, root: str, preset: Preset = DEFAULT) -> DataFrame:
+    """Prepared players with suggestions for the two columns that are otherwise typed in by hand."""
+    p = _p(spark, root, preset)
+    return hand_edits.suggest_hand_entries(p.players, p.panel, p.season_rank, preset)
+
+
+def price_edited_players(spark: SparkSession, root: str, file: str, preset: Preset = DEFAULT) -> DataFrame:
+    """Rate and price the players of a file that was completed by hand, in the columns of the export.
+
+    ``file`` was written by :func:`valora.plans.hand_edits.write_players_for_editing`. Checks of the export that fail
+    are given out as a warning.
+    """
+    p = _p(spark, root, preset)
+    p.players = p.keep(hand_edits.read_edited_players(spark, file))
+    failed = [f"{r['check']} ({r['failures']})" for r in ex.check_export(p.export).where(~F.col("passed")).collect()]
+    if failed:
+        warnings.warn(f"priced players of {file} fail: {', '.join(failed)}", stacklevel=2)
+    return p.export

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from valora.config import DEFAULT, ERROR_BAND_EDGES, ERROR_BAND_LABELS, Preset
 from valora.functions.columns import band, clip, hash_fraction, lookup, name_key, round_even
-from valora.operators.linear import fit_least_squares, fit_line
-from valora.session import settle_small
+from valora.operators.linear import fit_least_squares, fit_line, solve_symmetric
+from valora.session import broadcast_if_small, settle_small
 
 POINT_KEYS = ["role", "name_key", "auction_season", "fvm"]
 
@@ -446,3 +446,73 @@ def website_training_trial(purchases: DataFrame, season_index: DataFrame, preset
     errors = local.join(F.broadcast(models), "role").select("choice", "role", (mean_prediction() - F.col("price")).alias("error"))
     return errors.groupingSets([["choice", "role"], ["choice"]], "choice", "role").agg(
         F.count(F.lit(1)).cast("long").alias("n"), F.avg(F.abs("error")).alias("mae"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))
+
+
+def league_holdout(purchases: DataFrame, season_index: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
+    """Errors of the price model on each league, trained on the purchases of all other leagues.
+
+    Returns n, mae, rmse and the mean actual and predicted price by league and
+    role, and with a null role over the league's roles.  A league's own pairs
+    of purchase and index count without threshold or floor.
+    """
+    key = ["auction_season", "role", "name_key"]
+    idx = season_index.select(F.col("season").alias("auction_season"), "role", "name_key", "fvm", F.col("players").alias("pairs"))
+    bought = with_name_key(purchases).groupBy("league", *key, "price").agg(F.count(F.lit(1)).alias("n"))
+    models = models_without_league(bought, idx, purchases.agg(F.max("auction_season")).scalar(), preset)
+    rows = bought.join(idx, key).join(broadcast_if_small(settle_small(models)), ["league", "role"])
+    n, e, actual = F.col("n") * F.col("pairs"), F.col("predicted") - F.col("price"), F.col("price")
+    mean = lambda value: F.sum(n * value) / F.sum(n)
+    return rows.withColumn("predicted", mean_prediction()).groupingSets([["league", "role"], ["league"]], "league", "role").agg(
+        F.sum(n).cast("long").alias("n"), mean(F.abs(e)).alias("mae"), F.sqrt(mean(e * e)).alias("rmse"),
+        mean(actual).alias("mean_actual"), mean(F.col("predicted")).alias("mean_predicted"))
+
+
+def models_without_league(bought: DataFrame, idx: DataFrame, newest, preset: Preset = DEFAULT) -> DataFrame:
+    """The price mean model of every (league, role) from the price points of all other leagues.
+
+    A fit needs only sums over price points.  Those of all leagues are added up
+    once; for each league, the points of players that it bought are then taken
+    out and put back without its purchases.  So the work grows with the
+    purchases, not with leagues times points.
+    """
+    key = ["auction_season", "role", "name_key"]
+    own = bought.groupBy("league", *key).agg(F.sum(F.col("price") * F.col("n")).cast("double").alias("own_sum"), F.sum("n").alias("own_n"))
+    everyone = own.groupBy(*key).agg(F.sum("own_sum").alias("all_sum"), F.sum("own_n").alias("all_n"))
+
+    def point(sign: int, total, count):
+        return F.struct(F.lit(sign).alias("sign"), F.try_divide(total, count).alias("price"), (count * F.col("pairs")).alias("records"))
+
+    whole = everyone.join(idx, key).select(F.lit(None).cast("string").alias("league"), "auction_season", "role", "fvm",
+                                           F.inline(F.array(point(1, F.col("all_sum"), F.col("all_n")))))
+    changed = own.join(everyone, key).join(idx, key).select("league", "auction_season", "role", "fvm", F.inline(F.array(
+        point(-1, F.col("all_sum"), F.col("all_n")), point(1, F.col("all_sum") - F.col("own_sum"), F.col("all_n") - F.col("own_n")))))
+    points = whole.unionByName(changed)
+    counts = (F.col("records") >= preset.min_count) & (F.col("fvm") >= lookup(preset.fvm_floor, F.col("role")))
+    weight = F.when(F.col("auction_season") == newest, 1.0).otherwise(preset.recency_weight)
+    fvm = F.col("fvm").cast("double")
+    points = points.select("league", "role", F.when(counts, F.col("sign")).otherwise(0).alias("sign"), weight.alias("w"),
+                           F.col("fvm").cast("long").alias("f"), F.sqrt(F.greatest(fvm, F.lit(0.0))).alias("x0"), fvm.alias("x1"),
+                           F.coalesce("price", F.lit(0.0)).alias("y"))
+
+    names, one = ["x0", "x1", "y"], F.lit(1.0)
+    products = {"w": one, **{f"w_{a}": F.col(a) for a in names}, **{f"w_{a}_{b}": F.col(a) * F.col(b) for i, a in enumerate(names) for b in names[i:]}}
+    plain = {"n": F.lit(1), "f": F.col("f"), "ff": F.col("f") * F.col("f")}
+    sums = points.groupBy("league", "role").agg(
+        *[F.sum(F.col("sign") * F.col("w") * v).alias(c) for c, v in products.items()],
+        *[F.sum(F.col("sign") * v).alias(c) for c, v in plain.items()], F.sum(F.col("sign") * F.col("x0")).alias("u"))
+    sums = settle_small(sums)
+    labels = [*products, *plain, "u"]
+    total = sums.where(F.col("league").isNull()).select("role", *[F.col(c).alias(f"all_{c}") for c in labels])
+    own_sums = sums.where(F.col("league").isNotNull()).join(F.broadcast(total), "role").select(
+        "league", "role", *[(F.col(c) + F.col(f"all_{c}")).alias(c) for c in labels]).where(F.col("n") > 0)
+
+    # Index values are whole numbers, so whether they are all the same shows exactly, whatever was taken out.
+    square = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+    varies = square("n", "ff") > square("f", "f")
+    around = lambda a, b: F.col(f"w_{a}_{b}") - F.col(f"w_{a}") * F.col(f"w_{b}") / F.col("w")
+    spread = [F.col("f") / F.col("n") - F.pow(F.col("u") / F.col("n"), F.lit(2.0)), F.col("ff") / F.col("n") - F.pow(F.col("f") / F.col("n"), F.lit(2.0))]
+    a = [[around("x0", "x0") + preset.ridge_alpha * spread[0], around("x0", "x1")], [around("x0", "x1"), around("x1", "x1") + preset.ridge_alpha * spread[1]]]
+    solved = solve_symmetric(own_sums, a, [around("x0", "y"), around("x1", "y")], ["b0", "b1"])
+    slope = [F.when(varies, F.col(b)).otherwise(0.0) for b in ("b0", "b1")]
+    return solved.select("league", "role", slope[0].alias("coef_sqrt"), slope[1].alias("coef_lin"),
+                         ((F.col("w_y") - slope[0] * F.col("w_x0") - slope[1] * F.col("w_x1")) / F.col("w")).alias("m_intercept"))
