@@ -64,3 +64,10 @@ def test_history_falls_back_to_the_curve_below_the_games_threshold(spark):
     got = rt.expected_score(players, panel, lines, curves, cands, tuning, Preset()).first()
     # No line and no fvm: index prediction 5.0 unscaled; history = p(age) = 5.0.
     assert got["expmf"] == pytest.approx(5.0)
+
+
+def test_history_covers_the_seasons_from_2018_to_the_last(spark):
+    players = spark.createDataFrame([(1,)], "id long")
+    stats = spark.createDataFrame([(1, s, 20, 6.0, 6.5) for s in (2017, 2018, 2024, 2025)], "id long, season int, pg int, mv double, mf double")
+    lists = spark.createDataFrame([(1, s, 9) for s in (2016, 2023, 2025)], "id long, season int, fvm int")
+    assert sorted(r.season for r in rt.build_panel(players, stats, lists).collect()) == [2018, 2023, 2024]

@@ -70,12 +70,13 @@ def check_roster(players: DataFrame) -> DataFrame:
 
 
 def build_panel(roster_df: DataFrame, season_stats: DataFrame, price_lists: DataFrame,
-                preset: Preset = DEFAULT) -> DataFrame:
-    """Long (id, season) history of current players before the current season."""
+                preset: Preset = DEFAULT, first: int = 2018) -> DataFrame:
+    """Long (id, season) history of current players from the ``first`` season to the one before the current."""
     ids = roster_df.select("id")
-    stats = season_stats.where(F.col("season") < preset.current_season).join(ids, "id", "left_semi")
+    past = F.col("season").between(first, preset.current_season - 1)
+    stats = season_stats.where(past).join(ids, "id", "left_semi")
     index = (
-        price_lists.where(F.col("season") < preset.current_season)
+        price_lists.where(past)
         .select("id", "season", "fvm").join(ids, "id", "left_semi")
     )
     return stats.join(index, ["id", "season"], "full_outer").select(
