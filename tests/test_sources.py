@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from valora.config import PRICE_LIST_TOKENS
 from valora.sources import raw
 
@@ -57,3 +59,13 @@ def test_auction_gate_counts_failures_and_passes_empty_input(spark):
     assert got == {"valid_roles": (1, False), "integer_price": (1, False), "named": (1, False)}
     empty = spark.createDataFrame([], schema)
     assert all(r["passed"] for r in pf.check_auctions(empty).collect())
+
+
+def test_cleaning_strips_each_cell_once(spark):
+    # Made-up purchases for the test.
+    rows = spark.createDataFrame([("raw/25-26/Rose_a.xlsx", 0, ["Role", "Player", "Team", "Cost"]), ("raw/25-26/Rose_a.xlsx", 1, [" P", "Bo * ", " X ", " 7.9 "])],
+                                 "source_file string, row_no long, cells array<string>").withColumn("loaded_at", F.current_timestamp())
+    cleaned = raw.purchases_with_order(rows)
+    assert [(r["role"], r["name"], r["team"], r["price"]) for r in cleaned.collect()] == [("P", "Bo ", "X", 7)]
+    # Once for the cells, and for the few rows that may be headers.
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") <= 4
