@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from valora.llm import toxicity
 from valora.llm.labelled import labelled_sample
 from valora.llm.quality import train_quality, with_statistics
 from valora.llm.toxicity import score_toxicity, train_toxicity
@@ -43,3 +44,12 @@ def test_quality_rules_find_noisy_texts(spark):
     assert scored.columns == ["doc_id", "text", "score", "s"] and scored.count() == 603
     assert accuracy(scored, labels) > 0.95
     assert train_quality(*labelled_sample(docs, labels.limit(0), "bad", F.lit(True), 300)).rules == []
+
+
+def test_toxicity_learns_from_every_labelled_row(spark, monkeypatch):
+    # Invented texts: the one word that marks toxic texts stands in the last rows only, far behind all others.
+    monkeypatch.setattr(toxicity, "BLOCK_ROWS", 500)
+    rows = [(i, int(i % 4 == 0), f"kalo mite {'zwirb' if i % 4 == 0 and i > 2900 else 'anter'} w{i % 7}") for i in range(3000)]
+    model = train_toxicity(spark.createDataFrame(rows, "id long, label int, text string"))
+    scores = {r["id"]: r["score"] for r in score_toxicity(spark.createDataFrame([(1, "kalo zwirb w3"), (2, "kalo anter w3")], "doc_id long, text string"), model).collect()}
+    assert scores[1] > 0.5 > scores[2]
