@@ -6,7 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from valora.config import PRICE_LIST_TOKENS
+from valora.config import AUCTION_TOKENS, PRICE_LIST_TOKENS
 from valora.sources import raw
 
 HEADER = ["Id", "R", "RM", "Nome", "Squadra", "Qt.A", "Qt.I", "Diff.", "FVM"]
@@ -40,6 +40,18 @@ def test_header_must_be_among_the_three_lowest_rows(spark):
         raw.ingest_price_lists(_sheet(spark, rows)).collect()
 
 
+def test_header_of_scattered_rows_counts_in_its_latest_version(spark):
+    f = "raw/25-26/Rose_test.xlsx"
+    old, new = ["Old", "Names", None, None], ["Ruolo", "Calciatore", "Squadra", "Costo"]
+    # Made-up rows for the test: numbers with gaps, one of them delivered twice.
+    rows = [(f, 5, old, 1), (f, 70, old, 1), (f, 9000, new, 2), (f, 9000, old, 1), (f, 9001, ["P", "Keeper", "Club", "3"], 1)]
+    rows = spark.createDataFrame(rows, "source_file string, row_no bigint, cells array<string>, day int").selectExpr(
+        "source_file", "row_no", "cells", "make_timestamp_ntz(2024, 8, day, 0, 0, 0) AS loaded_at")
+    head = raw.detect_headers(rows, AUCTION_TOKENS).collect()
+    assert [(r["header_row"], r["place"]) for r in head] == [(9000, 3)]
+    assert [(r["name"], r["price"]) for r in raw.ingest_auctions(rows).collect()] == [("Keeper", 3)]
+
+
 def test_bad_auction_file_name_fails(spark):
     rows = spark.createDataFrame(
         [("raw/25-26/roster_export.xlsx", 0, ["Ruolo", "Calciatore", "Squadra", "Costo"], "2024-08-01 10:00:00")],
