@@ -162,3 +162,16 @@ def test_website_training_trial_equals_a_row_by_row_version(spark, data_root):
     assert want and got.keys() == want.keys()
     for key, numbers in want.items():
         assert got[key] == pytest.approx(numbers, rel=1e-8)
+
+
+def test_league_models_add_up_purchases_once(spark, monkeypatch):
+    from valora.plans import pricing as pr
+
+    written = []
+    monkeypatch.setattr(pr, "settle_small", lambda df: pytest.fail("a table that grows with the leagues was worked out to be counted"))
+    monkeypatch.setattr(pr, "cut_lineage", lambda df: written.append(df.columns) or df)
+    # Made-up purchases and index values for the test.
+    bought = spark.createDataFrame([("a", 2024, "P", "x", 3, 9), ("b", 2024, "P", "x", 5, 9)], "league string, auction_season int, role string, name_key string, price int, n long")
+    index = spark.createDataFrame([(2024, "P", "x", 40, 1)], "auction_season int, role string, name_key string, fvm int, pairs long")
+    models = {r.league: r.m_intercept for r in pr.models_without_league(bought, index, 2024).collect()}
+    assert len(written) == 1 and models == {"a": 5.0, "b": 3.0}
