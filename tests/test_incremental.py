@@ -75,3 +75,10 @@ def test_price_points_of_loaded_rows_equal_those_of_a_full_ingest(spark, dirty,
     cols, want = spark_rows(jobs.price_points(spark, dirty))
     _, got = spark_rows(current_price_points(spark, table, Pipeline(spark, dirty).season_index).select(*cols))
     assert got == want, diff(got, want)
+
+
+def test_price_points_clean_the_deliveries_once(spark, tmp_path, data_root):
+    small, table = os.path.join(data_root, "sf0.001"), str(tmp_path / "rows")
+    append_delivery(spark.read.parquet(f"{small}/auction_rows.parquet"), table)
+    plan = current_price_points(spark, table, Pipeline(spark, small).season_index)._jdf.queryExecution().optimizedPlan().toString()
+    assert "cells" not in plan

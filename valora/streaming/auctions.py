@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from valora.config import DEFAULT, Preset
 from valora.plans import pricing as pr
+from valora.session import cut_lineage
 from valora.sources import raw
 
 RAW_SCHEMA = T.StructType([
@@ -38,7 +39,8 @@ def current_purchases(spark: SparkSession, table: str, preset: Preset = DEFAULT)
 
 def current_price_points(spark: SparkSession, table: str, season_index: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
     """The weighted price points of all deliveries so far."""
-    return pr.price_points(current_purchases(spark, table, preset), season_index, preset)
+    purchases = cut_lineage(current_purchases(spark, table, preset))  # price points read them twice
+    return pr.price_points(purchases, season_index, preset)
 
 
 def copy_latest(spark: SparkSession, table: str, new_table: str) -> None:
