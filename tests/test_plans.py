@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from valora.plans import jobs
+from valora.session import read_table
+from valora.sources import raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonMapInArrow")
 
@@ -35,3 +38,15 @@ def test_fits_do_not_shuffle_rows_by_group(spark):
     rows = spark.range(100).select((F.col("id") % 4).alias("role"), F.col("id").alias("x"), (F.col("id") * 2).alias("y"))
     plan = fit_least_squares(rows, ["role"], [F.col("x")], F.col("y"))._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and plan.count("Aggregate [role") == 1
+
+
+@pytest.mark.parametrize("table, reader", [("auction_rows", raw.ingest_auctions), ("price_list_rows", raw.price_list_records)])
+def test_cleaned_rows_are_not_shuffled_to_their_header(spark, data_root, table, reader):
+    rows = read_table(spark, os.path.join(data_root, "sf0.001"), table)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins as large tables have them
+    try:
+        nodes = [line for line in _plan(reader(rows)).splitlines() if re.match(r"[ :]*[+:]- ", line)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    below = nodes[next(i for i, node in enumerate(nodes) if "Join [source_file" in node) + 1]
+    assert "Sort [" not in below and "Exchange" not in below, below
