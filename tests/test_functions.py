@@ -19,6 +19,7 @@ def one(spark, expr, value, ddl="v string"):
 
 @pytest.mark.parametrize("text, expected", [
     ("12.9", 12), ("-3.7", -3), (" 7 ", 7), ("n/a", None), (None, None), ("", None), ("1e20", None), ("NaN", None),
+    ("007", 7), ("2147483646", 2147483646), ("2147483647", None), ("0000000000012", 12), ("12\x01", None), ("٣", None),
 ])
 def test_truncated_int(spark, text, expected):
     assert one(spark, truncated_int, text) == expected
@@ -83,3 +84,8 @@ def test_band_deviation_example(spark, price, dev):
 
 def test_dates_are_dates(spark):
     assert one(spark, safe_date, "1999-12-02") == datetime.date(1999, 12, 2)
+
+
+@pytest.mark.parametrize("text", ["", " ", "~", "a", "a b", "a\u3000", "\x85a", "é ", " é", "~a\t", "\u200b a", "\x7f", "a\x7f ", "\u2003é\u2003", "x\n"])
+def test_strip_removes_the_spaces_that_python_removes(spark, text):
+    assert one(spark, strip, text) == text.strip()

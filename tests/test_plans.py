@@ -8,6 +8,7 @@ import re
 import pytest
 
 from valora.plans import jobs
+from valora.plans.pricing import price_points
 from valora.session import read_table
 from valora.sources import raw
 
@@ -50,3 +51,11 @@ def test_cleaned_rows_are_not_shuffled_to_their_header(spark, data_root, table,
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     below = nodes[next(i for i, node in enumerate(nodes) if "Join [source_file" in node) + 1]
     assert "Sort [" not in below and "Exchange" not in below, below
+
+
+def test_rows_are_sorted_by_what_tells_them_apart_first(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    purchases = raw.purchases_with_order(read_table(spark, folder, "auction_rows"))
+    index = raw.load_season_index(raw.ingest_price_lists(read_table(spark, folder, "price_list_rows")))
+    assert "SortAggregate(key=[source_file_block" in _plan(purchases)
+    assert "SortAggregate(key=[name_key" in _plan(price_points(purchases, index))
