@@ -17,7 +17,7 @@ from valora.operators.sparse import lasso_from_moments
 from valora.plans import jobs
 from valora.plans import legacy as lg
 from valora.plans import pricing as pr
-from valora.plans.names import name_match_report
+from valora.plans.names import _bought_forms, _listed_forms, name_match_report
 from valora.plans.pipeline import Pipeline
 from valora.sources import raw
 
@@ -54,6 +54,30 @@ def test_closest_names_equal_those_of_a_full_comparison(spark):
     assert got == want
 
 
+def test_closest_names_are_found_where_short_keys_end(spark):
+    rng = random.Random(8)
+    word = lambda n: "".join(rng.choice("abcdefghé") for _ in range(n))
+    listed = sorted({word(n) for n in range(12, 22) for _ in range(3)})
+
+    def misspell(key):
+        for _ in range(rng.randrange(1, 4)):
+            i = rng.randrange(len(key))
+            key = key[:i] + rng.choice(["", "z", "z" + key[i]]) + key[i + 1:]
+        return key
+
+    bought = sorted({misspell(k) for k in listed for _ in range(5)} - set(listed))
+    purchases = spark.createDataFrame([(2024, "A", b) for b in bought], "auction_season int, role string, name string")
+    lists = spark.createDataFrame([(2024, "A", k) for k in listed], "season int, role string, name_key string")
+    near = {b: [(edits(b, k), k) for k in listed] for b in bought}
+    want = {b: [k for d, k in pairs if d == min(pairs)[0] <= 2] for b, pairs in near.items()}
+    assert {r.name_key: r.candidates for r in name_match_report(purchases, lists).collect()} == want
+
+
+def test_names_that_only_share_a_syllable_are_not_compared(spark):
+    row = spark.createDataFrame([("marbetello", "marsinucci")], "a string, b string")
+    assert row.select(F.arrays_overlap(_bought_forms("a"), _listed_forms("b"))).first()[0] is False
+
+
 def test_lasso_cross_validation_equals_fits_of_each_fold(spark):
     rng = np.random.default_rng(3)
     rows = []
