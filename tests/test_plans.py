@@ -59,3 +59,8 @@ def test_rows_are_sorted_by_what_tells_them_apart_first(spark, data_root):
     index = raw.load_season_index(raw.ingest_price_lists(read_table(spark, folder, "price_list_rows")))
     assert "SortAggregate(key=[source_file_block" in _plan(purchases)
     assert "SortAggregate(key=[name_key" in _plan(price_points(purchases, index))
+
+
+def test_price_list_files_are_found_without_sorting_all_rows(spark, data_root):
+    plan = _plan(raw.price_list_files(read_table(spark, os.path.join(data_root, "sf0.001"), "price_list_rows")))
+    assert "SortAggregate" not in plan and "HashAggregate(keys=[source_file" in plan
