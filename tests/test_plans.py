@@ -64,3 +64,8 @@ def test_rows_are_sorted_by_what_tells_them_apart_first(spark, data_root):
 def test_price_list_files_are_found_without_sorting_all_rows(spark, data_root):
     plan = _plan(raw.price_list_files(read_table(spark, os.path.join(data_root, "sf0.001"), "price_list_rows")))
     assert "SortAggregate" not in plan and "HashAggregate(keys=[source_file" in plan
+
+
+def test_prices_for_models_are_added_up_without_sorting_purchases(spark, data_root):
+    plan = _plan(jobs.standardize_features(spark, os.path.join(data_root, "sf0.001")))
+    assert "SortAggregate(key=[name_key" not in plan and "HashAggregate(keys=[name_key" in plan

@@ -106,11 +106,11 @@ def run_price_models(spark: SparkSession, root: str, out: str, preset: Preset =
     report = {
         "check_auctions": gate,
         "pairing": _records(pr.pairing_report(p.purchases, p.season_index)),
-        "baseline": _records(pr.compare_to_baseline(p.price_points, p.mean_model)),
-        "holdout": _records(pr.price_holdout_check(p.price_points, preset)),
+        "baseline": _records(pr.compare_to_baseline(p.model_points, p.mean_model)),
+        "holdout": _records(pr.price_holdout_check(p.model_points, preset)),
         "drift": _records(pr.season_drift(p.mean_prices, p.price_lists, preset)),
         "std_fit_error": _records(pr.std_fit_error(p.std_bins, p.std_model)),
-        "prediction_range": _records(pr.check_prediction_range(p.price_points, p.mean_model, p.std_model, preset)),
+        "prediction_range": _records(pr.check_prediction_range(p.model_points, p.mean_model, p.std_model, preset)),
     }
     write_report(spark, report, f"{out}/reports/price_models")
     return report
