@@ -69,3 +69,9 @@ def test_price_list_files_are_found_without_sorting_all_rows(spark, data_root):
 def test_prices_for_models_are_added_up_without_sorting_purchases(spark, data_root):
     plan = _plan(jobs.standardize_features(spark, os.path.join(data_root, "sf0.001")))
     assert "SortAggregate(key=[name_key" not in plan and "HashAggregate(keys=[name_key" in plan
+
+
+def test_ranges_before_and_after_the_floor_come_from_the_same_points(spark, data_root):
+    plan = jobs.price_point_ranges(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan()
+    points = [plan.children().apply(i).collectLeaves().head() for i in range(2)]
+    assert points[0].cacheBuilder().equals(points[1].cacheBuilder())
